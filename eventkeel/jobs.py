@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from eventkeel import schemas, session
 from eventkeel.operators import dedup, decode, rollups
-from eventkeel.plans import analytics, reports
+from eventkeel.operators import metrics as M
+from eventkeel.plans import analytics, audit, backfill, dashboards, ingest_http, reports, request_log
 from eventkeel.sources import tables
+from eventkeel.sources.store import EventStore
+from eventkeel.streaming import ingest, live_counts
+from eventkeel.streaming import sources as stream_sources
 
 
 # ---------------------------------------------------------------- inputs
@@ -165,3 +169,199 @@ def rollup_hourly_exact(spark, folder):
 
 def rollup_revenue_exact(spark, folder):
     return rollups.revenue_partials(final(spark, folder))
+
+
+# ---------------------------------------------------------------- pipeline metrics
+
+def samples(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return tables.metric_samples(spark, tables.table_path(folder, "metric_samples"))
+
+
+def log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return tables.request_log(spark, tables.table_path(folder, "request_log"))
+
+
+def counter_rate(spark, folder, metric="http_requests_total", job=None, group_labels=("path",)):
+    return M.counter_rate(samples(spark, folder), metric, job, list(group_labels))
+
+
+def histogram_quantile(spark, folder, histogram="http_request_duration_seconds", quantile=0.99,
+                       job=None, group_labels=()):
+    q = M.histogram_quantiles(samples(spark, folder), histogram, {"value": quantile}, job,
+                              list(group_labels))
+    return q.select("minute", "group_values", "value")
+
+
+def ingestion_rps_by_status(spark, folder):
+    return dashboards.ingestion_rps_by_status(samples(spark, folder))
+
+
+def ingestion_latency_quantiles(spark, folder):
+    return dashboards.ingestion_latency_quantiles(samples(spark, folder))
+
+
+def analytics_rps_by_path(spark, folder):
+    return dashboards.analytics_rps_by_path(samples(spark, folder))
+
+
+def analytics_latency_quantiles(spark, folder):
+    return dashboards.analytics_latency_quantiles(samples(spark, folder))
+
+
+def cache_hit_ratio(spark, folder):
+    return dashboards.cache_hit_ratio(samples(spark, folder))
+
+
+def worker_rows_per_second(spark, folder):
+    return dashboards.worker_rows_per_second(samples(spark, folder))
+
+
+def insert_p99_by_table(spark, folder):
+    return dashboards.insert_p99_by_table(samples(spark, folder))
+
+
+def insert_error_retry_rates(spark, folder):
+    return dashboards.insert_error_retry_rates(samples(spark, folder))
+
+
+def consumer_lag_by_topic(spark, folder):
+    return dashboards.consumer_lag_by_topic(samples(spark, folder))
+
+
+def worker_consumption_rates(spark, folder):
+    return dashboards.worker_consumption_rates(samples(spark, folder))
+
+
+def health_by_minute(spark, folder):
+    return dashboards.health_by_minute(samples(spark, folder))
+
+
+def latency_histogram(spark, folder):
+    return request_log.latency_histogram(log_lines(spark, folder))
+
+
+def percentile_index(spark, folder):
+    session.ensure_checkpoint_dir(spark)
+    return request_log.percentile_index(log_lines(spark, folder))
+
+
+def load_summary(spark, folder):
+    return request_log.load_summary(log_lines(spark, folder))
+
+
+def request_rate_by_status_log(spark, folder):
+    return request_log.request_rate_by_status(log_lines(spark, folder))
+
+
+def arrival_delay_percentiles(spark, folder):
+    session.ensure_checkpoint_dir(spark)
+    return reports.arrival_delay_percentiles(final(spark, folder))
+
+
+# ---------------------------------------------------------------- HTTP ingestion
+
+def requests(spark: SparkSession, folder: str) -> DataFrame:
+    session.configure(spark)
+    return tables.ingest_requests(spark, tables.table_path(folder, "ingest_requests"))
+
+
+def ingest_http_accept(spark, folder):
+    return ingest_http.accepted_records(ingest_http.screen(requests(spark, folder)))
+
+
+def ingest_http_rejections(spark, folder):
+    return ingest_http.rejections(ingest_http.screen(requests(spark, folder)))
+
+
+def ingest_reject_counts(spark, folder):
+    return ingest_http.reject_counts(ingest_http.screen(requests(spark, folder)))
+
+
+def stored_rule_violations(spark, folder):
+    return ingest_http.stored_rule_violations(stored(spark, folder))
+
+
+# ---------------------------------------------------------------- store and streams
+
+def _ingested_store(spark: SparkSession, folder: str) -> EventStore:
+    """Ingest the folder's event records through the stream into a fresh store."""
+    session.configure(spark)
+    ws = session.workspace(spark, "ingest")
+    store = EventStore(spark, ws + "/store")
+    stream = stream_sources.file_records(spark, folder, glob="event_records.parquet")
+    ingest.run_available(stream, store, "writer-0", ws + "/checkpoint")
+    return store
+
+
+def stream_ingest(spark, folder):
+    return _ingested_store(spark, folder).events()
+
+
+def quarantine_records(spark, folder):
+    return _ingested_store(spark, folder).quarantine().select(*schemas.QUARANTINE.fieldNames())
+
+
+def ingest_counters(spark, folder):
+    log = _ingested_store(spark, folder).batch_log()
+    parts = [log.select(F.explode(name).alias("topic", "n")).withColumn("what", F.lit(name))
+             for name in ("consumed", "stored", "quarantined", "skipped")]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return (union.groupBy("topic")
+            .agg(*[F.sum(F.when(F.col("what") == name, F.col("n")).otherwise(0)).cast("bigint").alias(name)
+                   for name in ("consumed", "stored", "quarantined", "skipped")]))
+
+
+def ingest_batch_log(spark, folder):
+    return _ingested_store(spark, folder).batch_log()
+
+
+def stream_rollup_hourly(spark, folder):
+    return rollups.merge_hourly(_ingested_store(spark, folder).hourly_partials())
+
+
+def stream_rollup_revenue(spark, folder):
+    return rollups.merge_revenue(_ingested_store(spark, folder).revenue_partials())
+
+
+def compact_month(spark, folder, month=None):
+    store = _ingested_store(spark, folder)
+    if month is None:
+        row = store.events().agg(F.max("month")).collect()
+        month = row[0][0]
+    store.compact_month(month)
+    return dedup.dedup_events(store.events().where(F.col("month") == month))
+
+
+def stream_minute_counts(spark, folder, watermark="10 minutes"):
+    session.configure(spark)
+    ws = session.workspace(spark, "minute-counts")
+    stream = stream_sources.file_records(spark, folder, glob="event_records.parquet")
+    query = live_counts.start_minute_counts(stream, ws + "/out", ws + "/checkpoint", watermark,
+                                            {"availableNow": True})
+    query.awaitTermination()
+    return spark.read.schema("minute timestamp, event_type string, events bigint").parquet(ws + "/out")
+
+
+def load_accepted_requests(spark, folder):
+    """Backfill accepted HTTP events into a fresh store; returns the loaded rows."""
+    accepted = ingest_http.accepted_events(ingest_http.screen(requests(spark, folder)))
+    ws = session.workspace(spark, "backfill")
+    backfill.load(EventStore(spark, ws + "/store"), accepted, "http-backfill")
+    return accepted
+
+
+# ---------------------------------------------------------------- audits
+
+def duplicate_counts(spark, folder):
+    return audit.duplicate_counts(stored(spark, folder))
+
+
+def reconcile(spark, folder):
+    classified = decode.classify_records(decode.distinct_records(records(spark, folder)))
+    return audit.reconcile(classified)
+
+
+def month_row_counts(spark, folder):
+    return audit.month_row_counts(stored(spark, folder))

@@ -75,3 +75,24 @@ def realtime_stats_by_minute(events: DataFrame) -> DataFrame:
     return joined.select(
         "minute", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                     for c in ("clicks", "views", "purchases")])
+
+
+def arrival_delay_percentiles(events: DataFrame) -> DataFrame:
+    """How late events arrive, per event type, in milliseconds.
+
+    delay_ms = arrival - event time (negative when the event time is ahead).
+    Nearest-index p50/p90/p99, the maximum, events from the future and events
+    more than an hour late.
+    """
+    from eventkeel.operators.percentiles import nearest_rank
+
+    delays = events.select("event_type",
+                           (F.unix_millis("arrival") - F.unix_millis("timestamp")).alias("delay_ms"))
+    ranks = nearest_rank(delays, ["event_type"], "delay_ms", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
+    extra = delays.groupBy("event_type").agg(
+        F.max("delay_ms").alias("max_ms"),
+        F.count_if(F.col("delay_ms") < 0).alias("future_events"),
+        F.count_if(F.col("delay_ms") > 3_600_000).alias("late_hour_events"))
+    return ranks.join(extra, "event_type").select(
+        "event_type", F.col("n").cast("bigint"), "p50_ms", "p90_ms", "p99_ms", "max_ms",
+        "future_events", "late_hour_events")
