@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from eventkeel import schemas
 
-_LAST_WRITE_FIRST = [F.col("arrival").desc(), F.col("partition").desc(), F.col("offset").desc()]
+
+
+def last_write_first() -> list:
+    """Sort order putting the last delivered copy first: (arrival, partition, offset) descending."""
+    return [F.col("arrival").desc(), F.col("partition").desc(), F.col("offset").desc()]
 
 
 def dedup_events(stored: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def dedup_events(stored: DataFrame) -> DataFrame:
     ``rn = 1`` lets Spark insert a partial group limit before the shuffle.
     Filters on key columns applied to the result are pushed below the window.
     """
-    window = Window.partitionBy(*schemas.DEDUP_KEY).orderBy(*_LAST_WRITE_FIRST)
+    window = Window.partitionBy(*schemas.DEDUP_KEY).orderBy(*last_write_first())
     return (stored
             .withColumn("_rn", F.row_number().over(window))
             .where(F.col("_rn") == 1)

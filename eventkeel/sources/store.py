@@ -237,6 +237,7 @@ class EventStore:
     def _dedup_keep_coordinates(rows: DataFrame) -> DataFrame:
         from pyspark.sql import Window
 
-        window = Window.partitionBy(*schemas.DEDUP_KEY).orderBy(
-            F.col("arrival").desc(), F.col("partition").desc(), F.col("offset").desc())
+        from eventkeel.operators.dedup import last_write_first
+
+        window = Window.partitionBy(*schemas.DEDUP_KEY).orderBy(*last_write_first())
         return rows.withColumn("_rn", F.row_number().over(window)).where("_rn = 1").drop("_rn")
