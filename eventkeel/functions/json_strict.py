@@ -32,14 +32,16 @@ def member(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
-def is_single_object(doc: Column) -> Column:
-    """True when the wrapped document holds exactly one JSON object."""
-    first = member(doc, "$[0]")
-    second = member(doc, "$[1]")
-    return (
-        F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-        & second.isNull()
-    )
+def is_single_object(doc: Column, text: Column) -> Column:
+    """True when ``text`` parsed (as ``doc``) into exactly one JSON object.
+
+    After a successful wrapped parse with no second element, the text is one
+    JSON value; it is an object exactly when its first non-blank character
+    is an opening brace.
+    """
+    first_char = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.coalesce(doc.isNotNull() & member(doc, "$[1]").isNull() & (first_char == "{"),
+                      F.lit(False))
 
 
 def json_type(raw: Column) -> Column:

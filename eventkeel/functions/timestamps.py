@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 RFC3339_PATTERN = (
     r"\A\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})\z"
 )
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def parse_rfc3339(text: Column) -> Column:
     """UTC instant of an RFC 3339 text, or null if it is not one.
 
-    A date-only value, a value without offset or an impossible calendar date
-    yields null.  Digits beyond nanoseconds are dropped; Spark keeps
-    microseconds.
+    The strict pattern (offset required) decides validity; Spark's native
+    string-to-timestamp cast then converts the accepted text.  A date-only
+    value, a value without offset or an impossible calendar date yields null.
+    Digits beyond microseconds are dropped.
     """
-    normal = F.upper(F.regexp_replace(text, r"(\.\d{1,9})\d*", "$1"))
-    normal = F.regexp_replace(normal, " ", "T")
-    return F.when(text.rlike(RFC3339_PATTERN), F.try_to_timestamp(normal, F.lit(_PARSE_FORMAT)))
+    normal = F.translate(text, "tz ", "TZT")
+    return F.when(text.rlike(RFC3339_PATTERN), normal.try_cast("timestamp"))
 
 
 def fraction_digits(text: Column) -> Column:

@@ -19,16 +19,24 @@ UUID_PATTERN = (
 
 
 def canonical_uuid(text: Column) -> Column:
-    """Canonical lower-case hyphenated UUID, or null when ``text`` is not a UUID."""
-    digits = F.lower(F.regexp_replace(text, r"^urn:uuid:|[{}\-]", ""))
-    canonical = F.concat_ws(
+    """Canonical lower-case hyphenated UUID, or null when ``text`` is not a UUID.
+
+    One regular expression validates the spelling; the canonical form is then
+    cut out at fixed positions (the four spellings differ in length).
+    """
+    n = F.length(text)
+    hyphenated = (F.when(n == 38, F.substring(text, 2, 36))
+                  .when(n == 45, F.substring(text, 10, 36))
+                  .otherwise(text))
+    from_plain = F.concat_ws(
         "-",
-        F.substring(digits, 1, 8),
-        F.substring(digits, 9, 4),
-        F.substring(digits, 13, 4),
-        F.substring(digits, 17, 4),
-        F.substring(digits, 21, 12),
+        F.substring(text, 1, 8),
+        F.substring(text, 9, 4),
+        F.substring(text, 13, 4),
+        F.substring(text, 17, 4),
+        F.substring(text, 21, 12),
     )
+    canonical = F.lower(F.when(n == 32, from_plain).otherwise(hyphenated))
     return F.when(text.rlike(UUID_PATTERN), canonical)
 
 

@@ -23,9 +23,21 @@ from eventkeel.streaming import sources as stream_sources
 
 # ---------------------------------------------------------------- inputs
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that was read as fewer tasks than the session has cores.
+
+    A large input already arrives as many splits and is left alone; a small
+    file read as one split would otherwise decode on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
-    return tables.event_records(spark, tables.table_path(folder, "event_records"))
+    return spread(tables.event_records(spark, tables.table_path(folder, "event_records")))
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +70,11 @@ def latest_timestamp(events: DataFrame) -> Column:
     return events.agg(F.max("timestamp")).scalar()
 
 
+def latest_stored_timestamp(spark: SparkSession, folder: str) -> Column:
+    """The greatest stored event timestamp; deduplication cannot change it, so it is skipped."""
+    return latest_timestamp(stored_with_copies(spark, folder))
+
+
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Additive hourly click rollup (what the streaming ingestion maintains)."""
     return rollups.merge_hourly(rollups.hourly_click_partials(stored(spark, folder)))
@@ -67,25 +84,25 @@ def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products(spark, folder, metric="views", period="24h", limit=10, now=None):
     events = final(spark, folder)
-    now = latest_timestamp(events) if now is None else now
+    now = latest_stored_timestamp(spark, folder) if now is None else now
     return analytics.top_products(events, metric, period, now, limit)
 
 
 def top_products_hourly(spark, folder, period="24h", limit=10, now=None):
-    now = latest_timestamp(stored_with_copies(spark, folder)) if now is None else now
+    now = latest_stored_timestamp(spark, folder) if now is None else now
     return analytics.top_products_hourly(hourly_rollup(spark, folder), period, now, limit)
 
 
 def top_products_endpoint(spark, folder, metric="clicks", period="24h", limit="10", now=None):
     events = final(spark, folder)
-    now = latest_timestamp(events) if now is None else now
+    now = latest_stored_timestamp(spark, folder) if now is None else now
     return analytics.top_products_endpoint(events, hourly_rollup(spark, folder), metric, period,
                                            now, limit)
 
 
 def top_products_all_windows(spark, folder, limit=10, now=None):
     events = final(spark, folder)
-    now = latest_timestamp(events) if now is None else now
+    now = latest_stored_timestamp(spark, folder) if now is None else now
     return analytics.top_products_all_windows(events, hourly_rollup(spark, folder), now, limit)
 
 
@@ -264,7 +281,7 @@ def arrival_delay_percentiles(spark, folder):
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
-    return tables.ingest_requests(spark, tables.table_path(folder, "ingest_requests"))
+    return spread(tables.ingest_requests(spark, tables.table_path(folder, "ingest_requests")))
 
 
 def ingest_http_accept(spark, folder):

@@ -92,11 +92,12 @@ def decode_frame(df: DataFrame, kind: Column, text: Column, id_seed: list[Column
     """
     keep = df.columns
     seeds = [c.alias(f"_seed{i}") for i, c in enumerate(id_seed)]
-    parsed = df.select(*keep, kind.alias("_kind"), parse_document(text).alias("_doc"), *seeds)
+    parsed = df.select(*keep, kind.alias("_kind"), text.alias("_text"),
+                       parse_document(text).alias("_doc"), *seeds)
     seed_cols = [F.col(f"_seed{i}") for i in range(len(id_seed))]
     members = parsed.select(
         *keep, "_kind", *seed_cols,
-        is_single_object(F.col("_doc")).alias("_single"),
+        is_single_object(F.col("_doc"), F.col("_text")).alias("_single"),
         *[member(F.col("_doc"), path).alias(_slot(n)) for n, path in _MEMBERS.items()])
     typed = members.select(
         "*", *[json_type(F.col(_slot(n))).alias(_slot(n) + "_t") for n in _MEMBERS])
