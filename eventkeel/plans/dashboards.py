@@ -132,3 +132,31 @@ def health_by_minute(samples: DataFrame) -> DataFrame:
         "ingest_p99",
         F.coalesce("consumed_per_second", F.lit(0.0)).alias("consumed_per_second"),
         "total_lag")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# what two of the panels return; the test suite compares both.
+
+INGESTION_RPS_BY_STATUS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM metric_samples
+           WHERE metric = 'http_requests_total' AND job = 'ingestion-api'),
+w AS (SELECT *, lag(value) OVER (PARTITION BY job, instance, metric, labels ORDER BY scraped_at) AS prev
+      FROM s)
+SELECT date_trunc('minute', scraped_at AT TIME ZONE 'UTC') AS minute,
+       regexp_extract(labels, '[{,]status="([^"]*)"', 1) AS status,
+       sum(CASE WHEN value >= prev THEN value - prev ELSE value END) / 60.0 AS rps
+FROM w WHERE prev IS NOT NULL GROUP BY ALL
+"""
+
+CONSUMER_LAG_BY_TOPIC_SQL = """
+WITH s AS (SELECT DISTINCT * FROM metric_samples
+           WHERE metric = 'kafka_consumergroup_lag'
+             AND regexp_extract(labels, '[{,]consumergroup="([^"]*)"', 1) = 'events-workers'),
+t AS (SELECT date_trunc('minute', scraped_at AT TIME ZONE 'UTC') AS minute,
+             regexp_extract(labels, '[{,]topic="([^"]*)"', 1) AS topic,
+             regexp_extract(labels, '[{,]partition="([^"]*)"', 1) AS part,
+             scraped_at, value
+      FROM s),
+last AS (SELECT minute, topic, part, arg_max(value, scraped_at) AS value FROM t GROUP BY ALL)
+SELECT minute, topic, sum(greatest(value, 0)) AS lag FROM last GROUP BY ALL
+"""

@@ -58,3 +58,44 @@ def request_rate_by_status(log: DataFrame) -> DataFrame:
     return (distinct_lines(log)
             .groupBy(F.date_trunc("minute", "ts").alias("minute"), "service", "status")
             .agg((F.count(F.lit(1)) / 60.0).alias("rps")))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# what the reports above return; the test suite compares both.
+
+LOAD_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id) * FROM request_log)
+SELECT service,
+       count(*) AS requests,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS span_seconds,
+       CASE WHEN max(ts) = min(ts) THEN NULL
+            ELSE count(*) / ((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6) END AS rps,
+       avg(CASE WHEN status BETWEEN 200 AND 299 THEN 1.0 ELSE 0.0 END) AS success_share
+FROM l GROUP BY service
+"""
+
+REQUEST_RATE_BY_STATUS_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id) * FROM request_log)
+SELECT date_trunc('minute', ts AT TIME ZONE 'UTC') AS minute, service, status, count(*) / 60.0 AS rps
+FROM l GROUP BY ALL
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id) * FROM request_log WHERE seconds IS NOT NULL),
+b(le) AS (VALUES (0.0005::DOUBLE), (0.001), (0.0025), (0.005), (0.01), (0.025), (0.05), (0.1),
+                 (0.25), (0.5), (1.0), (2.5), ('Infinity'::DOUBLE))
+SELECT service, path, le, count(*) FILTER (WHERE seconds <= le) AS count, sum(seconds) AS sum_seconds
+FROM l, b GROUP BY service, path, le
+"""
+
+PERCENTILE_INDEX_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id) * FROM request_log WHERE seconds IS NOT NULL),
+r AS (SELECT service, path, seconds,
+             row_number() OVER (PARTITION BY service, path ORDER BY seconds) - 1 AS i,
+             count(*) OVER (PARTITION BY service, path) AS n
+      FROM l)
+SELECT service, path, any_value(n) AS n,
+       max(seconds) FILTER (WHERE i = least(floor(n * 0.5), n - 1)) AS p50,
+       max(seconds) FILTER (WHERE i = least(floor(n * 0.99), n - 1)) AS p99
+FROM r GROUP BY service, path
+"""
