@@ -28,7 +28,7 @@ def dedup_events(stored: DataFrame) -> DataFrame:
     ``rn = 1`` lets Spark insert a partial group limit before the shuffle.
     Filters on key columns applied to the result are pushed below the window.
     """
-    window = Window.partitionBy(*schemas.DEDUP_KEY).orderBy(*last_write_first())
+    window = Window.partitionBy(*partition_key(stored)).orderBy(*last_write_first())
     return (stored
             .withColumn("_rn", F.row_number().over(window))
             .where(F.col("_rn") == 1)
@@ -41,4 +41,14 @@ def dedup_keys(stored: DataFrame) -> DataFrame:
     A hash aggregate with map-side combine, cheaper than :func:`dedup_events`
     because it needs no sort and moves only key columns.
     """
-    return stored.select(*schemas.DEDUP_KEY).distinct()
+    return stored.select(*partition_key(stored)).distinct()
+
+
+def partition_key(stored: DataFrame) -> list[str]:
+    """The dedup key, plus ``month`` when present.
+
+    ``month`` is a function of ``timestamp``, so adding it changes no result,
+    but it lets filters on ``month`` pass below the deduplication and prune
+    whole month partitions of the store.
+    """
+    return schemas.DEDUP_KEY + (["month"] if "month" in stored.columns else [])

@@ -20,6 +20,31 @@ from eventkeel.plans.ranking import top_k
 from eventkeel.functions.timestamps import as_utc
 
 
+def in_months(events: DataFrame, lo=None, hi=None) -> Column:
+    """Month-partition bounds implied by literal time bounds (true when not derivable).
+
+    Redundant with the timestamp predicate, but it prunes whole month
+    partitions when ``events`` comes from the store.
+    """
+    cond = F.lit(True)
+    if "month" not in events.columns:
+        return cond
+    for value, op in ((lo, "ge"), (hi, "le")):
+        if value is None or isinstance(value, Column):
+            continue
+        t = as_utc(value)
+        m = F.lit(t.year * 100 + t.month)
+        cond = cond & ((F.col("month") >= m) if op == "ge" else (F.col("month") <= m))
+    return cond
+
+
+def _since_value(now, period: str):
+    """(now - period) truncated to the second as a datetime, or None for Column bounds."""
+    if isinstance(now, Column):
+        return None
+    return (as_utc(now) - params.PERIODS[period]).replace(microsecond=0)
+
+
 def _since(now, period: str) -> Column:
     """(now - period), truncated down to the whole second."""
     length = params.PERIODS[period]
@@ -38,7 +63,8 @@ def top_products(events: DataFrame, metric: str, period: str, now, limit: int =
     kind = params.METRICS[params.metric(metric)]
     since = _since(now, params.period(period))
     counts = (events
-              .where((F.col("event_type") == kind) & (F.col("timestamp") >= since))
+              .where((F.col("event_type") == kind) & (F.col("timestamp") >= since)
+                     & in_months(events, _since_value(now, period)))
               .groupBy("product_id")
               .agg(F.count(F.lit(1)).alias("metric_value")))
     ranked = top_k(counts, [F.col("metric_value").desc(), F.col("product_id")], limit)
@@ -95,7 +121,7 @@ def top_products_all_windows(events: DataFrame, hourly: DataFrame, now, limit: i
     widest = _since(now, "7d")
     flags = {p: F.col("timestamp") >= _since(now, p) for p in params.PERIODS}
     raw = (events
-           .where(F.col("timestamp") >= widest)
+           .where((F.col("timestamp") >= widest) & in_months(events, _since_value(now, "7d")))
            .groupBy("event_type", "product_id")
            .agg(*[F.count_if(flags[p]).alias("n_" + p) for p in params.PERIODS]))
     metric_of_kind = F.create_map(*[F.lit(x) for m, k in params.METRICS.items() for x in (k, m)])
@@ -137,7 +163,8 @@ def user_activity(events: DataFrame, user_id: str, start, end, limit: int = 50,
     offset = params.unsigned("offset", offset, 0)
     lo, hi = bound(start), bound(end)
     rows = (events
-            .where((F.col("user_id") == user) & F.col("timestamp").between(lo, hi))
+            .where((F.col("user_id") == user) & F.col("timestamp").between(lo, hi)
+                   & in_months(events, start, end))
             .select("event_type", "event_id", "product_id", "timestamp"))
     ordered = rows.orderBy(F.col("timestamp").desc(), "event_type", "event_id")
     if offset > 0:
@@ -177,7 +204,7 @@ def conversion_rate(events: DataFrame, start, end) -> DataFrame:
     lo, hi = bound(start), bound(end)
     counts = (events
               .where(F.col("event_type").isin("view", "purchase")
-                     & F.col("timestamp").between(lo, hi))
+                     & F.col("timestamp").between(lo, hi) & in_months(events, start, end))
               .agg(F.count_if(F.col("event_type") == "view").alias("views"),
                    F.count_if(F.col("event_type") == "purchase").alias("purchases")))
     return counts.select(
@@ -196,8 +223,9 @@ def realtime_stats(events: DataFrame, now) -> DataFrame:
         since = F.date_trunc("second", now) - F.expr("INTERVAL 5 MINUTES")
     else:
         since = F.lit(as_utc(now).replace(microsecond=0) - timedelta(minutes=5))
+    since_value = None if isinstance(now, Column) else as_utc(now) - timedelta(minutes=5)
     return (events
-            .where(F.col("timestamp") >= since)
+            .where((F.col("timestamp") >= since) & in_months(events, since_value))
             .agg(*[F.count_if(F.col("event_type") == k).alias(m)
                    for m, k in params.METRICS.items()]))
 

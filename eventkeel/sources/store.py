@@ -237,7 +237,7 @@ class EventStore:
     def _dedup_keep_coordinates(rows: DataFrame) -> DataFrame:
         from pyspark.sql import Window
 
-        from eventkeel.operators.dedup import last_write_first
+        from eventkeel.operators.dedup import last_write_first, partition_key
 
-        window = Window.partitionBy(*schemas.DEDUP_KEY).orderBy(*last_write_first())
+        window = Window.partitionBy(*partition_key(rows)).orderBy(*last_write_first())
         return rows.withColumn("_rn", F.row_number().over(window)).where("_rn = 1").drop("_rn")
