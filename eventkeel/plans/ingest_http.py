@@ -114,3 +114,21 @@ def stored_rule_violations(stored: DataFrame) -> DataFrame:
     checked = rules.with_first_failure(stored, F.col("event_type"), F.col("timestamp"), F.col("arrival"))
     return (checked.where(F.col("field").isNotNull())
             .groupBy("event_type", "field").agg(F.count(F.lit(1)).alias("records")))
+
+
+def publish(records: DataFrame, kafka_servers: str | None = None, path: str | None = None) -> None:
+    """Publish accepted topic records (topic, key, value).
+
+    To Kafka when ``kafka_servers`` is given (needs the Kafka connector), and/or
+    as Parquet of the same shape under ``path`` partitioned by topic, which the
+    file stream source of the ingestion reads.
+    """
+    shaped = records.select("topic", "key", "value")
+    if kafka_servers:
+        (shaped.write.format("kafka")
+         .option("kafka.bootstrap.servers", kafka_servers)
+         .option("kafka.acks", "all")
+         .option("kafka.compression.type", "lz4")
+         .save())
+    if path:
+        shaped.write.mode("append").partitionBy("topic").parquet(path)

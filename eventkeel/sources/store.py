@@ -6,7 +6,7 @@ Layout under one root folder::
     quarantine/                    writer_id=<w>/batch_id=<b>/
     rollup_hourly/                 month=<yyyymm>/writer_id=<w>/batch_id=<b>/
     rollup_revenue/                writer_id=<w>/batch_id=<b>/
-    offsets/                       writer_id=<w>/batch_id=<b>/   (max offset per topic partition)
+    offsets/                       writer_id=<w>/batch_id=<b>/   (cumulative max offset per topic partition)
     batch_log/                     writer_id=<w>/batch_id=<b>/
     compacted/<table>/month=<m>/gen=<g>/           deduplicated generations
     compacted/_coverage/table=<t>/month=<m>/gen=<g>/   batches a generation covers
@@ -89,18 +89,28 @@ class EventStore:
         """
         tagged = rows.withColumn("writer_id", F.lit(writer_id)).withColumn("batch_id", F.lit(batch_id))
         for kind, table in EVENT_TABLES.items():
+            # Range partitioning keeps files month-clustered, spreads a large
+            # month over many tasks, and lets adaptive execution merge a small
+            # batch into few files.
             part = (tagged.where(F.col("event_type") == kind)
                     .select(*[f.name for f in TABLE_SCHEMA.fields])
-                    .repartition("month")
+                    .repartitionByRange("month", "user_id", "timestamp")
                     .sortWithinPartitions("month", "user_id", "timestamp", "event_id"))
             self._overwrite(part, table, ["month", "writer_id", "batch_id"])
 
     def write_batch_table(self, df: DataFrame, table: str, writer_id: str, batch_id: int,
-                          by_month: bool = False) -> None:
-        """Write one batch's rows of a bookkeeping table (quarantine, partials, offsets, log)."""
+                          by_month: bool = False, order: list[str] | None = None) -> None:
+        """Write one batch's rows of a bookkeeping table (quarantine, partials, offsets, log).
+
+        ``order`` range-partitions rows that may be many (spread over tasks,
+        merged by adaptive execution when few); without it the rows are known
+        to be few and go to one file.
+        """
         tagged = df.withColumn("writer_id", F.lit(writer_id)).withColumn("batch_id", F.lit(batch_id))
         parts = (["month"] if by_month else []) + ["writer_id", "batch_id"]
-        self._overwrite(tagged.coalesce(1) if not by_month else tagged.repartition("month"), table, parts)
+        keys = (["month"] if by_month else []) + (order or [])
+        laid_out = tagged.repartitionByRange(*keys) if keys else tagged.coalesce(1)
+        self._overwrite(laid_out, table, parts)
 
     # ------------------------------------------------------------ reads
 
@@ -175,6 +185,34 @@ class EventStore:
     def offsets(self) -> DataFrame:
         return self._read("offsets", OFFSETS_SCHEMA)
 
+    def latest_offsets(self, writer_id: str, before_batch: int) -> DataFrame:
+        """Offset high-water marks as of the latest batch of every writer.
+
+        Each batch stores cumulative marks, so only one batch per writer is
+        read: for ``writer_id`` the newest batch before ``before_batch``, for
+        other writers their newest.  The result has one row per topic
+        partition.
+        """
+        base = self.path("offsets")
+        picks = []
+        for wdir in self.list_dirs(base):
+            if not wdir.startswith("writer_id="):
+                continue
+            writer = wdir.split("=", 1)[1]
+            ids = [int(b.split("=", 1)[1]) for b in self.list_dirs(f"{base}/{wdir}")
+                   if b.startswith("batch_id=")]
+            if writer == writer_id:
+                ids = [i for i in ids if i < before_batch]
+            if ids:
+                picks.append((writer, max(ids)))
+        if not picks:
+            return self.spark.createDataFrame([], "topic string, partition int, max_offset bigint")
+        cond = F.lit(False)
+        for writer, batch in picks:
+            cond = cond | ((F.col("writer_id") == writer) & (F.col("batch_id") == batch))
+        return (self.offsets().where(cond)
+                .groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset")))
+
     def batch_log(self) -> DataFrame:
         from eventkeel.streaming.ingest import BATCH_LOG_SCHEMA
 

@@ -46,13 +46,11 @@ BATCH_LOG_SCHEMA = StructType([
 ])
 
 
-def _new_records(batch: DataFrame, store: EventStore, writer_id: str, batch_id: int) -> DataFrame:
+def _new_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
     """Records of the batch not stored before: above each partition's high-water mark."""
-    earlier = store.offsets().where(
-        ~((F.col("writer_id") == writer_id) & (F.col("batch_id") >= batch_id)))
     # One row per topic partition: bounded by the partition count, safe to broadcast.
-    marks = earlier.groupBy("topic", "partition").agg(F.max("max_offset").alias("_mark"))
-    fresh = (batch.join(F.broadcast(marks), ["topic", "partition"], "left")
+    fresh = (batch.join(F.broadcast(marks.withColumnRenamed("max_offset", "_mark")),
+                        ["topic", "partition"], "left")
              .where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark")))
              .drop("_mark"))
     return decode.distinct_records(fresh)
@@ -61,17 +59,24 @@ def _new_records(batch: DataFrame, store: EventStore, writer_id: str, batch_id:
 def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
     """Ingest one micro-batch of records (see the module description)."""
     started = time.time()
-    records = _new_records(batch, store, writer_id, batch_id)
+    marks = store.latest_offsets(writer_id, batch_id)
+    records = _new_records(batch, marks)
     classified = decode.classify_records(records).persist()
     try:
         stored = decode.stored_rows(classified)
         store.write_events(stored, writer_id, batch_id)
-        store.write_batch_table(decode.quarantine_rows(classified), "quarantine", writer_id, batch_id)
+        store.write_batch_table(decode.quarantine_rows(classified), "quarantine", writer_id, batch_id,
+                                order=["topic", "partition", "offset"])
         store.write_batch_table(rollups.hourly_click_partials(stored), "rollup_hourly",
-                                writer_id, batch_id, by_month=True)
-        store.write_batch_table(rollups.revenue_partials(stored), "rollup_revenue", writer_id, batch_id)
+                                writer_id, batch_id, by_month=True, order=["hour", "product_id"])
+        store.write_batch_table(rollups.revenue_partials(stored), "rollup_revenue", writer_id, batch_id,
+                                order=["product_id", "currency"])
+        # Cumulative marks: this batch's maxima merged with the earlier marks,
+        # so the next batch reads one small partition per writer.
+        batch_marks = classified.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
         store.write_batch_table(
-            classified.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")),
+            batch_marks.unionByName(marks).groupBy("topic", "partition")
+            .agg(F.max("max_offset").alias("max_offset")),
             "offsets", writer_id, batch_id)
         counts = (classified.groupBy("topic").agg(
             F.count(F.lit(1)).alias("consumed"),

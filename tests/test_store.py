@@ -81,3 +81,27 @@ def test_streaming_ingest_end_to_end(spark, tmp_path):
     ingest.run_available(spark.readStream.schema(batch_a(spark).schema).parquet(str(src / "part1")),
                          store, "w1", str(tmp_path / "ckpt"))
     assert store.events().count() == 3
+
+
+def test_failure_between_table_writes_then_rerun(spark):
+    store = fresh_store(spark)
+    calls = {"n": 0}
+    original = store.write_batch_table
+
+    def failing(df, table, *args, **kwargs):
+        calls["n"] += 1
+        if table == "rollup_hourly" and calls["n"] < 10:
+            raise RuntimeError("injected failure after the event tables were written")
+        return original(df, table, *args, **kwargs)
+
+    store.write_batch_table = failing
+    try:
+        ingest.process_batch(batch_a(spark), 0, store, "w1")
+    except RuntimeError:
+        pass
+    assert store.events().count() == 3          # first writes landed
+    calls["n"] = 100                              # the re-run succeeds
+    ingest.process_batch(batch_a(spark), 0, store, "w1")
+    assert store.events().count() == 3
+    assert store.hourly_partials().agg(F.sum("clicks")).collect()[0][0] == 1
+    assert store.batch_log().count() == 1
