@@ -2,7 +2,7 @@
 
 ``from_json`` is lenient (it coerces numbers to strings, rounds fractions into
 integer columns, ignores trailing text and keeps the last of repeated keys).
-The event contract is strict, so a payload is parsed once into a VARIANT and
+The event format is strict, so a payload is parsed once into a VARIANT and
 every field is checked for presence, null and exact JSON type before its value
 is taken.  All checks are built-in expressions.
 """

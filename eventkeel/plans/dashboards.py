@@ -134,7 +134,7 @@ def health_by_minute(samples: DataFrame) -> DataFrame:
         "total_lag")
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# Expected-result SQL (DuckDB dialect, tables registered under their names) stating
 # what two of the panels return; the test suite compares both.
 
 INGESTION_RPS_BY_STATUS_SQL = """

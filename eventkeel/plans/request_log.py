@@ -60,7 +60,7 @@ def request_rate_by_status(log: DataFrame) -> DataFrame:
             .agg((F.count(F.lit(1)) / 60.0).alias("rps")))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# Expected-result SQL (DuckDB dialect, tables registered under their names) stating
 # what the reports above return; the test suite compares both.
 
 LOAD_SUMMARY_SQL = """

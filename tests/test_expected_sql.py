@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with SQL stating their expected result, run by DuckDB over the same tables."""
 
 import math
 
@@ -32,7 +32,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_matches_expected_sql(spark, data_dir, job, sql, scale):
     folder = f"{data_dir}/{scale}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
