@@ -1,4 +1,7 @@
-"""Small builders of record DataFrames for tests."""
+"""Small builders of record DataFrames for tests.
+
+All ids, users and payloads here are made up for the tests.
+"""
 
 import json
 from datetime import datetime, timezone

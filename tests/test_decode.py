@@ -45,6 +45,7 @@ def test_payment_methods(spark, method, stored):
     assert (r["decode_error"] is None) == (stored is not None)
 
 
+# Deliberately broken payloads, made up for this test.
 @pytest.mark.parametrize("value", [
     "not json", "", '{"a":1} x', '{"user_id":"x"}{"a":2}', "[1]", '{"a":1,"a":2}', '{"a":02}', "null"])
 def test_not_one_object_fails(spark, value):

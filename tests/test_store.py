@@ -15,6 +15,7 @@ def fresh_store(spark):
 
 
 def batch_a(spark):
+    # Made-up records, including a broken payload and an unknown topic.
     return records(spark, [
         ("events.clicks", click(), 0, 1),
         ("events.clicks", click(), 0, 1),                      # re-delivered copy
