@@ -180,12 +180,6 @@ def realtime_stats_by_minute(spark, folder):
     return reports.realtime_stats_by_minute(final_keys(spark, folder))
 
 
-def rollup_hourly_exact(spark, folder):
-    return rollups.hourly_click_partials(final(spark, folder)).select("hour", "product_id", "clicks")
-
-
-def rollup_revenue_exact(spark, folder):
-    return rollups.revenue_partials(final(spark, folder))
 
 
 # ---------------------------------------------------------------- pipeline metrics
@@ -342,6 +336,18 @@ def stream_rollup_revenue(spark, folder):
     return rollups.merge_revenue(_ingested_store(spark, folder).revenue_partials())
 
 
+def rollup_hourly_exact(spark, folder):
+    store = _ingested_store(spark, folder)
+    store.rebuild_exact_rollups()
+    return store.exact_hourly().select("hour", "product_id", "clicks")
+
+
+def rollup_revenue_exact(spark, folder):
+    store = _ingested_store(spark, folder)
+    store.rebuild_exact_rollups()
+    return store.exact_revenue()
+
+
 def compact_month(spark, folder, month=None):
     store = _ingested_store(spark, folder)
     if month is None:

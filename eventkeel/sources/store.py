@@ -218,6 +218,34 @@ class EventStore:
 
         return self._read("batch_log", StructType(list(BATCH_LOG_SCHEMA.fields) + BATCH_COLUMNS))
 
+    # ------------------------------------------------------------ exact rollups
+
+    def rebuild_exact_rollups(self, months: list[int] | None = None) -> None:
+        """Rebuild the exact rollups from deduplicated events.
+
+        The hourly click rollup is written partitioned by month with dynamic
+        overwrite, so only rebuilt months are replaced (all months when
+        ``months`` is None).  The revenue rollup has no time key and is
+        rebuilt whole, replacing the previous rebuild.
+        """
+        from eventkeel.operators.dedup import dedup_events
+        from eventkeel.operators.rollups import hourly_click_partials, revenue_partials
+
+        events = self.events()
+        final = dedup_events(events)
+        hourly_source = final if months is None else final.where(F.col("month").isin(*months))
+        hourly = hourly_click_partials(hourly_source).repartitionByRange("month", "hour", "product_id")
+        (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(self.path("exact_hourly")))
+        (revenue_partials(final).repartitionByRange("product_id", "currency")
+         .write.mode("overwrite").parquet(self.path("exact_revenue")))
+
+    def exact_hourly(self) -> DataFrame:
+        return self._read("exact_hourly", StructType(list(schemas.HOURLY_PARTIAL.fields) + MONTH_COLUMN))
+
+    def exact_revenue(self) -> DataFrame:
+        return self._read("exact_revenue", schemas.REVENUE_PARTIAL)
+
     # ------------------------------------------------------------ compaction
 
     def compact_month(self, month: int) -> dict[str, int]:

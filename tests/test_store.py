@@ -106,3 +106,15 @@ def test_failure_between_table_writes_then_rerun(spark):
     assert store.events().count() == 3
     assert store.hourly_partials().agg(F.sum("clicks")).collect()[0][0] == 1
     assert store.batch_log().count() == 1
+
+
+def test_exact_rollups_rebuild_replaces_months(spark):
+    store = fresh_store(spark)
+    ingest.process_batch(batch_a(spark), 0, store, "w1")
+    retry = records(spark, [("events.clicks", click(), 0, 2)])   # client retry: same event again
+    ingest.process_batch(retry, 1, store, "w1")
+    store.rebuild_exact_rollups()
+    store.rebuild_exact_rollups([202607])
+    assert [r["clicks"] for r in store.exact_hourly().collect()] == [1]
+    assert store.hourly_partials().agg(F.sum("clicks")).collect()[0][0] == 2
+    assert [int(r["revenue_cents"]) for r in store.exact_revenue().collect()] == [4999]
