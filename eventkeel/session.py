@@ -22,16 +22,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    jsc = spark.sparkContext._jsc
-    current = jsc.getCheckpointDir()
-    if current.isPresent():
-        return current.get()
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The session's active checkpoint folder, if one is set."""
+    current = spark.sparkContext._jsc.getCheckpointDir()
+    return current.get() if current.isPresent() else None
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback_parent: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting a local one only if unset.
+    """Return the session's checkpoint folder, setting one only if none is active.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that one is
     always used.  Only a session without one (a local test) gets a fresh
@@ -39,8 +36,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_parent: str | None = Non
     """
     current = checkpoint_dir(spark)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        return checkpoint_dir(spark) or configured
     parent = fallback_parent or tempfile.gettempdir()
     os.makedirs(parent, exist_ok=True)
     folder = tempfile.mkdtemp(prefix="eventkeel-ckpt-", dir=parent)
