@@ -135,7 +135,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(texts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Links within the rows of each (tile, block) of ``tiles`` (tile, block, id)."""
-    rows = tiles.join(texts, "id").select("tile", "block", "id", "text")
+    # Tiles grow with the corpus: a merge join at every size, never a broadcast.
+    rows = tiles.hint("merge").join(texts, "id").select("tile", "block", "id", "text")
     rows = rows.repartition("tile", "block").sortWithinPartitions("tile", "block", "id")
     return rows.mapInArrow(_link_tiles, "a long, b long")
 
@@ -154,7 +155,8 @@ def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         _describe, "id long, n_shingles long, sum_1 long, sum_2 long, keys array<long>"), "sets")
     filled = sets.filter("n_shingles > 0 and id is not null")
     same = ["n_shingles", "sum_1", "sum_2"]
-    leaders = filled.groupBy(*same).agg(F.min("id").alias("leader"))
+    # Written first, so that the join below can split a set that very many documents have.
+    leaders = materialise(filled.groupBy(*same).agg(F.min("id").alias("leader")), "leaders")
     members = materialise(filled.select("id", *same).join(leaders, same).select("id", "leader", "n_shingles"), "members")
     leading = members.filter("id = leader").select("id", "n_shingles").distinct()
 
