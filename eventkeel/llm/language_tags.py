@@ -104,11 +104,13 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, with_pairs: bo
     return labels, pairs
 
 
-def word_probabilities(model: Model, data: np.ndarray, at: words.Words) -> np.ndarray:
-    """Probability of every language for every word of some rows' bytes."""
-    scores = model.scores(data, at)
-    length = np.diff(at.first)
+def label_texts(scores: np.ndarray, length: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Probabilities of the labels of each word of texts that follow one another; ``length``: words of each text.
+
+    Texts of similar length run side by side.
+    """
     result = np.zeros_like(scores)
+    first = np.cumsum(length) - length
     order = np.argsort(length, kind="stable")
     order = order[length[order] > 0]
     while len(order):
@@ -118,8 +120,8 @@ def word_probabilities(model: Model, data: np.ndarray, at: words.Words) -> np.nd
         order = order[:len(order) - len(group)]
         place = np.arange(longest)[:, None]
         inside = place < length[group]
-        index = np.where(inside, at.first[group] + place, 0)
-        labels, _ = forward_backward(np.where(inside[:, :, None], scores[index], 0.0), model.transitions)
+        index = np.where(inside, first[group] + place, 0)
+        labels, _ = forward_backward(np.where(inside[:, :, None], scores[index], 0), transitions)
         result[index[inside]] = labels[inside]
     return result
 
@@ -202,7 +204,8 @@ def examples(docs: DataFrame) -> list[tuple[str, str]]:
     chosen = (known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
               .filter(F.col("rank") <= EXAMPLES_PER_LANGUAGE).select("doc_id").distinct())
     start = F.substring("text", 1, 16 * EXAMPLE_WORDS)
-    return [(r.text, r.lang) for r in known.join(chosen, "doc_id").select("doc_id", start.alias("text"), "lang")
+    # At most EXAMPLES_PER_LANGUAGE ids of each language.
+    return [(r.text, r.lang) for r in known.join(F.broadcast(chosen), "doc_id").select("doc_id", start.alias("text"), "lang")
             .orderBy("doc_id", "lang").collect()]
 
 
@@ -217,8 +220,8 @@ def tag_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = []
-            for row, data, offsets in words.chunks(batch.column(1), 8 * words.CHUNK_BYTES):
+            scores, counted, length = [np.zeros((0, len(model.languages)), np.float32)], [], []
+            for row, data, offsets in words.chunks(batch.column(1)):
                 at = words.find(data, offsets)
                 letters = np.concatenate(([0], np.cumsum(_LETTER[data])))
                 plain = np.concatenate(([0], np.cumsum(_LETTER[data] & (data < 128))))
@@ -226,11 +229,15 @@ def tag_documents(docs: DataFrame, model: Model) -> DataFrame:
                 for k in np.flatnonzero(plain[offsets[1:]] == plain[offsets[:-1]]):  # perhaps only signs beyond ASCII
                     if not any(c.isalpha() for c in batch.column(1)[row + int(k)].as_py() or ""):
                         wordy[at.first[k]:at.first[k + 1]] = 0
-                found = word_probabilities(model, data, at) * wordy[:, None]
-                owner = np.repeat(np.arange(len(offsets) - 1), np.diff(at.first))
-                shares.append(np.stack([np.bincount(owner, found[:, k], len(offsets) - 1)
-                                        for k in range(found.shape[1])], axis=1))
-            shares = np.concatenate(shares) if shares else np.zeros((0, len(model.languages)))
+                scores.append(model.scores(data, at).astype(np.float32))
+                counted.append(wordy)
+                length.append(np.diff(at.first))
+            length = np.concatenate(length) if length else np.zeros(0, np.int64)
+            found = label_texts(np.concatenate(scores), length, model.transitions)
+            owner = np.repeat(np.arange(len(length)), length)
+            counted = np.concatenate(counted) if counted else np.zeros(0)
+            shares = np.stack([np.bincount(owner, found[:, k] * counted, len(length))
+                               for k in range(found.shape[1])], axis=1)
             total = shares.sum(axis=1)
             shares /= np.where(total > 0, total, 1)[:, None]
             best = np.where(total > 0, shares.argmax(axis=1), len(model.languages))
