@@ -35,47 +35,53 @@ _ORDINARY_WORDS, _WORD_BYTES, _SHORT, _LINES = 30, 5.0, 0.3, 0.03
 _SHARES = np.array([0.025, 0.001, 0.025, 0.0, 0.0])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: id, number of words, and the transformed statistics."""
+def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text, and its transformed statistics (one row a text)."""
+    found, counts = [], []
+    for _, data, offsets in words.chunks(texts):
+        at = words.find(data, offsets)
+        n = np.diff(at.first)
+        size, more = np.diff(offsets), _ORDINARY_WORDS * (_WORD_BYTES + 1)
+        shares = []
+        for kind, usual in zip(_BYTES, _SHARES):
+            sums = np.concatenate(([0], np.cumsum(kind[data])))
+            shares.append((sums[offsets[1:]] - sums[offsets[:-1]] + usual * more) / (size + more))
+        row = np.repeat(np.arange(len(n)), n)
+        code = at.code
+        again = np.zeros(len(code), bool)
+        again[1:] = (code[1:] == code[:-1]) & (row[1:] == row[:-1])
+        short = at.end - at.start <= 2
+        distinct = np.array([len(np.unique(code[a:b])) for a, b in zip(at.first[:-1], at.first[1:])])
+        lines = np.concatenate(([0], np.cumsum(data == 10)))
+        lines = lines[offsets[1:]] - lines[offsets[:-1]]
+
+        def per_word(count: np.ndarray, usual: float) -> np.ndarray:
+            return (count + usual * _ORDINARY_WORDS) / (n + _ORDINARY_WORDS)
+
+        columns = [np.log(per_word(np.bincount(row, at.end - at.start, len(n)), _WORD_BYTES)),
+                   np.sqrt(per_word(np.bincount(row, again, len(n)), 0)),
+                   np.sqrt(per_word(np.bincount(row, short, len(n)), _SHORT)),
+                   np.log(per_word(distinct, 1)), np.sqrt(per_word(lines, _LINES)), *np.sqrt(shares)]
+        found.append(np.stack(columns, axis=1))
+        counts.append(n)
+    if not found:
+        return np.zeros(0, np.int64), np.zeros((0, FEATURES))
+    return np.concatenate(counts), np.concatenate(found)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, counts = [], []
-        for _, data, offsets in words.chunks(batch.column(1)):
-            at = words.find(data, offsets)
-            n = np.diff(at.first)
-            size, more = np.diff(offsets), _ORDINARY_WORDS * (_WORD_BYTES + 1)
-            shares = []
-            for kind, usual in zip(_BYTES, _SHARES):
-                sums = np.concatenate(([0], np.cumsum(kind[data])))
-                shares.append((sums[offsets[1:]] - sums[offsets[:-1]] + usual * more) / (size + more))
-            row = np.repeat(np.arange(len(n)), n)
-            code = at.code
-            again = np.zeros(len(code), bool)
-            again[1:] = (code[1:] == code[:-1]) & (row[1:] == row[:-1])
-            short = at.end - at.start <= 2
-            distinct = np.array([len(np.unique(code[a:b])) for a, b in zip(at.first[:-1], at.first[1:])])
-            lines = np.concatenate(([0], np.cumsum(data == 10)))
-            lines = lines[offsets[1:]] - lines[offsets[:-1]]
-
-            def per_word(count: np.ndarray, usual: float) -> np.ndarray:
-                return (count + usual * _ORDINARY_WORDS) / (n + _ORDINARY_WORDS)
-
-            columns = [np.log(per_word(np.bincount(row, at.end - at.start, len(n)), _WORD_BYTES)),
-                       np.sqrt(per_word(np.bincount(row, again, len(n)), 0)),
-                       np.sqrt(per_word(np.bincount(row, short, len(n)), _SHORT)),
-                       np.log(per_word(distinct, 1)), np.sqrt(per_word(lines, _LINES)), *np.sqrt(shares)]
-            found.append(np.stack(columns, axis=1))
-            counts.append(n)
-        values = np.concatenate(found).ravel() if found else np.zeros(0)
+        counts, found = text_features(batch.column(1))
         starts = np.arange(len(batch) + 1, dtype=np.int32) * FEATURES
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.concatenate(counts) if counts else np.zeros(0), pa.int64()),
-             pa.ListArray.from_arrays(pa.array(starts), pa.array(values))], ["doc_id", "n_words", "features"])
+            [batch.column(0), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(starts), pa.array(found.ravel()))],
+            ["doc_id", "n_words", "features"])
 
 
 def statistics(docs: DataFrame) -> DataFrame:
-    """Transformed text statistics of every row of ``docs`` (doc_id, text)."""
+    """Number of words and transformed statistics of every row of ``docs`` (doc_id, text)."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _features, "doc_id long, n_words long, features array<double>")
+        _describe, "doc_id long, n_words long, features array<double>")
 
 
 class Model(NamedTuple):
@@ -91,6 +97,15 @@ class Model(NamedTuple):
         density = [c - 0.5 * d.sum(axis=1) for c, d in zip(self.constants, distance)]
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -50, 50)))
 
+    def of_texts(self, text: Column) -> Column:
+        """Score of a text column; a text without words scores 0."""
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            counts, found = text_features(texts)
+            return pa.array(np.where(counts > 0, self.score(found), 0.0))
+
+        return score(text)
+
 
 def fit(examples: DataFrame, shrinkage: float = SHRINKAGE) -> Model:
     """Fit on all rows of ``examples`` (features, label 0 or 1); only sums reach the driver."""
@@ -120,32 +135,43 @@ def fit(examples: DataFrame, shrinkage: float = SHRINKAGE) -> Model:
     return Model(np.array(means), np.array(factors), np.array(constants))
 
 
-def scored(rows: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` to rows with features; a text without words scores 0."""
-    @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack(features.to_numpy())) if len(features) else [], dtype="float64")
-
-    return rows.withColumn("score", F.when(F.col("n_words") > 0, score("features")).otherwise(F.lit(0.0)))
-
-
 def is_held_out(doc_id: Column) -> Column:
     """The quarter of documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def learn(rows: DataFrame, labels: DataFrame) -> Model:
+    """Fit to the described documents ``rows`` that ``labels`` (doc_id, quality) covers and that aren't held out.
+
+    Null labels are ignored; a document labelled more than once has its lowest label.
+    """
+    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    return fit(rows.filter(~is_held_out(F.col("doc_id")) & (F.col("n_words") > 0)).join(known, "doc_id"))
+
+
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``docs`` (doc_id, text) with a model learned from ``labels`` (doc_id, quality).
 
     Returns doc_id, held_out, score (0 to 1) and predicted (1 from a score of
-    0.7).  Null quality labels are ignored, a document labelled more than once
-    counts once with its lowest label, and repeated documents are scored each
-    time.  Null, empty and blank texts score 0.
+    0.7).  Repeated documents are scored each time.  Null, empty and blank texts
+    score 0.  Other columns are not read.
     """
-    rows = materialise(statistics(docs), "features").withColumn("held_out", is_held_out(F.col("doc_id")))
-    known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    model = fit(rows.filter("not held_out and n_words > 0").join(known, "doc_id"))
-    return scored(rows, model).select("doc_id", "held_out", "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+    rows = materialise(statistics(docs), "features")
+    model = learn(rows, labels)
+
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack(features.to_numpy())) if len(features) else [], dtype="float64")
+
+    rows = rows.withColumn("score", F.when(F.col("n_words") > 0, score("features")).otherwise(F.lit(0.0)))
+    return rows.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                       (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those whose score is below 0.7; all columns stay."""
+    model = learn(statistics(docs), labels)
+    return docs.filter(model.of_texts(F.col("text")) >= ACCEPTED)
 
 
 def classified_documents(spark, folder: str) -> DataFrame:
