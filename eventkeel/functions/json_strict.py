@@ -18,13 +18,14 @@ _I64_MAX = 9223372036854775807
 
 
 def parse_document(text: Column) -> Column:
-    """Parse ``text`` wrapped as a one-element JSON array (VARIANT), or null.
+    """Parse ``text`` as the first element of a JSON array (VARIANT), or null.
 
-    Wrapping in brackets lets one check reject trailing text, a second
-    document, an empty payload and non-object payloads; repeated keys make the
-    parser return null.
+    The array's second element is the text's own checksum.  The parser stops at
+    the first closing bracket, so the checksum is in its place only if the text
+    is one JSON value with nothing after it; repeated keys make the parser
+    return null.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]')))
 
 
 def member(doc: Column, path: str) -> Column:
@@ -35,13 +36,12 @@ def member(doc: Column, path: str) -> Column:
 def is_single_object(doc: Column, text: Column) -> Column:
     """True when ``text`` parsed (as ``doc``) into exactly one JSON object.
 
-    After a successful wrapped parse with no second element, the text is one
-    JSON value; it is an object exactly when its first non-blank character
-    is an opening brace.
+    With its checksum as second and last element, the text is one JSON value; it
+    is an object exactly when its first non-blank character is an opening brace.
     """
     first_char = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    return F.coalesce(doc.isNotNull() & member(doc, "$[1]").isNull() & (first_char == "{"),
-                      F.lit(False))
+    complete = (F.try_variant_get(doc, "$[1]", "string") == F.sha2(text, 256)) & member(doc, "$[2]").isNull()
+    return F.coalesce(complete & (first_char == "{"), F.lit(False))
 
 
 def json_type(raw: Column) -> Column:
@@ -82,16 +82,19 @@ class Field:
         """The value when it is a JSON string, else null."""
         return F.when(self.is_type("STRING"), F.try_variant_get(self.raw, "$", "string"))
 
-    def unsigned(self, maximum: int) -> Column:
+    def unsigned(self, maximum: int, text: Column | None = None) -> Column:
         """Integer value in 0..maximum when the member is a JSON integer, else null.
 
         A fraction (``2.5``, ``2.0``), an exponent (``1e3``), a quoted number,
-        a boolean or a negative number gives null.
+        a boolean or a negative number gives null.  The parser drops the zero
+        fraction of numbers beyond 64 signed bits, so these are also looked up as
+        written in the payload's ``text``.
         """
         if maximum > _I64_MAX:
             value = F.try_variant_get(self.raw, "$", "decimal(20,0)")
             plain = self.is_type(*_INTEGER_TYPES) | (
-                self.is_type(*_WIDE_INTEGER_TYPES) & (value > F.lit(_I64_MAX)))
+                self.is_type(*_WIDE_INTEGER_TYPES) & (value > F.lit(_I64_MAX))
+                & text.rlike(rf'"{self.name}"\s*:\s*[0-9]{{19,20}}\s*[,}}]'))
             upper = F.lit(str(maximum)).cast("decimal(20,0)")
         else:
             value = F.try_variant_get(self.raw, "$", "bigint")

@@ -11,20 +11,26 @@ from pyspark.sql import functions as F
 
 # RFC 3339 date-time with a mandatory offset; the fraction may be any length.
 RFC3339_PATTERN = (
-    r"\A\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})\z"
+    r"\A\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 )
 
 
 def parse_rfc3339(text: Column) -> Column:
     """UTC instant of an RFC 3339 text, or null if it is not one.
 
-    The strict pattern (offset required) decides validity; Spark's native
-    string-to-timestamp cast then converts the accepted text.  A date-only
-    value, a value without offset or an impossible calendar date yields null.
-    Digits beyond microseconds are dropped.
+    The strict pattern (offset required, up to 23:59) decides validity; Spark's
+    native string-to-timestamp cast then converts the local time, from which the
+    offset is taken off, since the cast itself accepts offsets up to 18 hours
+    only.  A date-only value, a value without offset or an impossible calendar
+    date yields null.  Digits beyond microseconds are dropped.
     """
     normal = F.translate(text, "tz ", "TZT")
-    return F.when(text.rlike(RFC3339_PATTERN), normal.try_cast("timestamp"))
+    local = F.concat(F.substr(normal, F.lit(1), F.length(normal) - 6), F.lit("Z")).try_cast("timestamp")
+    ahead = F.substring(normal, -5, 2).try_cast("int") * 60 + F.substring(normal, -2, 2).try_cast("int")
+    ahead = F.when(F.substring(normal, -6, 1) == "-", -ahead).otherwise(ahead)
+    shifted = F.timestamp_micros(F.unix_micros(local) - ahead.cast("long") * 60_000_000)
+    instant = F.when(normal.endswith("Z"), normal.try_cast("timestamp")).otherwise(shifted)
+    return F.when(text.rlike(RFC3339_PATTERN), instant)
 
 
 def fraction_digits(text: Column) -> Column:

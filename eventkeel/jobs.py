@@ -6,6 +6,10 @@ stored events from ``event_records`` with the same decoder the streaming
 ingestion uses, so their answers equal those over the ingested store.  Where a
 query needs a reference time and none is given, ``now`` is the greatest
 stored event timestamp (a scalar subquery, evaluated inside the plan).
+
+Jobs over events also take an :class:`~eventkeel.sources.store.EventStore` in
+place of the folder: events are then read from the ingested tables, and the
+additive rollups from the partials the ingestion keeps.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from eventkeel import schemas, session
 from eventkeel.operators import dedup, decode, rollups
 from eventkeel.operators import metrics as M
-from eventkeel.plans import analytics, audit, backfill, dashboards, ingest_http, reports, request_log
+from eventkeel.plans import analytics, audit, backfill, behaviour, dashboards, ingest_http, reports, request_log
 from eventkeel.sources import tables
 from eventkeel.sources.store import EventStore
 from eventkeel.streaming import ingest, live_counts
@@ -40,100 +44,106 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return spread(tables.event_records(spark, tables.table_path(folder, "event_records")))
 
 
-def stored(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored event rows: one per decodable record of an event topic."""
-    return decode.decode_records(records(spark, folder))
-
-
-def stored_with_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Decodable rows before removing re-delivered copies of a record.
+def stored_with_copies(spark: SparkSession, source: str | EventStore) -> DataFrame:
+    """Event rows before removing re-delivered copies of a record.
 
     Deduplication on the event key removes record copies as well, so queries
     over deduplicated events skip the separate copy removal and its shuffle.
     """
+    if isinstance(source, EventStore):
+        return source.events()
     return decode.stored_rows(decode.classify_records(
-        decode.event_topic_records(records(spark, folder))))
+        decode.event_topic_records(records(spark, source))))
+
 
+def stored(spark: SparkSession, source: str | EventStore) -> DataFrame:
+    """Stored event rows: one per decodable record of an event topic."""
+    return decode.distinct_records(stored_with_copies(spark, source))
 
-def final(spark: SparkSession, folder: str) -> DataFrame:
+
+def decoded_once(spark: SparkSession, source: str | EventStore) -> DataFrame:
+    """:func:`stored_with_copies` for jobs that pass over it more than once: typed columns, decoded one time."""
+    rows = stored_with_copies(spark, source)
+    return rows if isinstance(source, EventStore) else session.written(rows, "events")
+
+
+def final(spark: SparkSession, source: str | EventStore) -> DataFrame:
     """Deduplicated events."""
-    return dedup.dedup_events(stored_with_copies(spark, folder))
+    return dedup.dedup_events(stored_with_copies(spark, source))
 
 
-def final_keys(spark: SparkSession, folder: str) -> DataFrame:
+def final_keys(spark: SparkSession, source: str | EventStore) -> DataFrame:
     """Distinct event keys, for counts over key columns."""
-    return dedup.dedup_keys(stored_with_copies(spark, folder))
+    return dedup.dedup_keys(stored_with_copies(spark, source))
 
 
 def latest_timestamp(events: DataFrame) -> Column:
-    """The greatest event timestamp, as a scalar subquery column."""
+    """The greatest event timestamp, as a scalar subquery column; copies don't change it."""
     return events.agg(F.max("timestamp")).scalar()
 
 
-def latest_stored_timestamp(spark: SparkSession, folder: str) -> Column:
-    """The greatest stored event timestamp; deduplication cannot change it, so it is skipped."""
-    return latest_timestamp(stored_with_copies(spark, folder))
-
-
-def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Additive hourly click rollup (what the streaming ingestion maintains)."""
-    return rollups.merge_hourly(rollups.hourly_click_partials(stored(spark, folder)))
+def hourly_rollup(source: str | EventStore, rows: DataFrame) -> DataFrame:
+    """Additive hourly click rollup: the store's own, or that of ``rows``."""
+    if isinstance(source, EventStore):
+        return rollups.merge_hourly(source.hourly_partials())
+    return rollups.merge_hourly(rollups.hourly_click_partials(decode.distinct_records(rows)))
 
 
 # ---------------------------------------------------------------- analytics
 
 def top_products(spark, folder, metric="views", period="24h", limit=10, now=None):
-    events = final(spark, folder)
-    now = latest_stored_timestamp(spark, folder) if now is None else now
-    return analytics.top_products(events, metric, period, now, limit)
+    rows = decoded_once(spark, folder)
+    now = latest_timestamp(rows) if now is None else now
+    return analytics.top_products(dedup.dedup_events(rows), metric, period, now, limit)
 
 
 def top_products_hourly(spark, folder, period="24h", limit=10, now=None):
-    now = latest_stored_timestamp(spark, folder) if now is None else now
-    return analytics.top_products_hourly(hourly_rollup(spark, folder), period, now, limit)
+    rows = decoded_once(spark, folder)
+    now = latest_timestamp(rows) if now is None else now
+    return analytics.top_products_hourly(hourly_rollup(folder, rows), period, now, limit)
 
 
 def top_products_endpoint(spark, folder, metric="clicks", period="24h", limit="10", now=None):
-    events = final(spark, folder)
-    now = latest_stored_timestamp(spark, folder) if now is None else now
-    return analytics.top_products_endpoint(events, hourly_rollup(spark, folder), metric, period,
+    rows = decoded_once(spark, folder)
+    now = latest_timestamp(rows) if now is None else now
+    return analytics.top_products_endpoint(dedup.dedup_events(rows), hourly_rollup(folder, rows), metric, period,
                                            now, limit)
 
 
 def top_products_all_windows(spark, folder, limit=10, now=None):
-    events = final(spark, folder)
-    now = latest_stored_timestamp(spark, folder) if now is None else now
-    return analytics.top_products_all_windows(events, hourly_rollup(spark, folder), now, limit)
+    rows = decoded_once(spark, folder)
+    now = latest_timestamp(rows) if now is None else now
+    return analytics.top_products_all_windows(dedup.dedup_events(rows), hourly_rollup(folder, rows), now, limit)
 
 
 def _busiest_user(events: DataFrame) -> str:
     """The user with the most deduplicated events (ties: smallest id)."""
-    row = (events.groupBy("user_id").count()
+    row = (dedup.dedup_keys(events).groupBy("user_id").count()
            .orderBy(F.col("count").desc(), "user_id").limit(1).collect())
     return row[0]["user_id"] if row else "00000000-0000-0000-0000-000000000000"
 
 
-def user_activity(spark, folder, user_id=None, start="1970-01-01T00:00:00Z",
+def user_activity(spark, folder, user_id=None, start="0001-01-03T00:00:00Z",
                   end="9999-12-31T23:59:59Z", limit=50, offset=0):
-    events = final(spark, folder)
-    user_id = _busiest_user(events) if user_id is None else user_id
-    return analytics.user_activity(events, user_id, start, end, limit, offset)
+    rows = decoded_once(spark, folder) if user_id is None else stored_with_copies(spark, folder)
+    user_id = _busiest_user(rows) if user_id is None else user_id
+    return analytics.user_activity(dedup.dedup_events(rows), user_id, start, end, limit, offset)
 
 
-def user_activity_json(spark, folder, user_id=None, start="1970-01-01T00:00:00Z",
+def user_activity_json(spark, folder, user_id=None, start="0001-01-03T00:00:00Z",
                        end="9999-12-31T23:59:59Z", limit=50, offset=0):
     return analytics.activity_json(
         user_activity(spark, folder, user_id, start, end, limit, offset))
 
 
-def conversion_rate(spark, folder, start="1970-01-01T00:00:00Z", end="9999-12-31T23:59:59Z"):
+def conversion_rate(spark, folder, start="0001-01-03T00:00:00Z", end="9999-12-31T23:59:59Z"):
     return analytics.conversion_rate(final_keys(spark, folder), start, end)
 
 
 def realtime_stats(spark, folder, now=None):
-    keys = final_keys(spark, folder)
-    now = latest_timestamp(keys) if now is None else now
-    return analytics.realtime_stats(keys, now)
+    rows = decoded_once(spark, folder)
+    now = latest_timestamp(rows) if now is None else now
+    return analytics.realtime_stats(dedup.dedup_keys(rows), now)
 
 
 def product_revenue(spark, folder, limit=10):
@@ -142,16 +152,16 @@ def product_revenue(spark, folder, limit=10):
 
 
 def product_revenue_additive(spark, folder, limit=10):
-    additive = rollups.revenue_partials(stored(spark, folder))
-    return analytics.product_revenue(additive, limit)
+    additive = (folder.revenue_partials() if isinstance(folder, EventStore)
+                else rollups.revenue_partials(stored(spark, folder)))
+    return analytics.product_revenue(rollups.merge_revenue(additive), limit)
 
 
 def lookup_event(spark, folder, event_id=None):
-    events = final(spark, folder)
+    rows = decoded_once(spark, folder) if event_id is None else stored_with_copies(spark, folder)
     if event_id is None:
-        row = events.select("event_id").orderBy("event_id").limit(1).collect()
-        event_id = row[0][0] if row else "00000000-0000-0000-0000-000000000000"
-    return analytics.lookup_event(events, event_id)
+        event_id = rows.agg(F.min("event_id")).first()[0] or "00000000-0000-0000-0000-000000000000"
+    return analytics.lookup_event(dedup.dedup_events(rows), event_id)
 
 
 # ---------------------------------------------------------------- reports
@@ -177,9 +187,19 @@ def latest_activity_per_user(spark, folder, limit=50):
 
 
 def realtime_stats_by_minute(spark, folder):
-    return reports.realtime_stats_by_minute(final_keys(spark, folder))
+    return reports.realtime_stats_by_minute(dedup.dedup_keys(decoded_once(spark, folder)))
 
 
+def session_summary(spark, folder):
+    return behaviour.session_summary(final(spark, folder))
+
+
+def weekly_retention(spark, folder):
+    return behaviour.weekly_retention(stored_with_copies(spark, folder))
+
+
+def revenue_by_click_source(spark, folder):
+    return behaviour.revenue_by_click_source(final(spark, folder))
 
 
 # ---------------------------------------------------------------- pipeline metrics
@@ -268,7 +288,7 @@ def request_rate_by_status_log(spark, folder):
 
 def arrival_delay_percentiles(spark, folder):
     session.ensure_checkpoint_dir(spark)
-    return reports.arrival_delay_percentiles(final(spark, folder))
+    return reports.arrival_delay_percentiles(dedup.dedup_events(decoded_once(spark, folder)))
 
 
 # ---------------------------------------------------------------- HTTP ingestion
@@ -301,7 +321,7 @@ def _ingested_store(spark: SparkSession, folder: str) -> EventStore:
     session.configure(spark)
     ws = session.workspace(spark, "ingest")
     store = EventStore(spark, ws + "/store")
-    stream = stream_sources.file_records(spark, folder, glob="event_records.parquet")
+    stream = stream_sources.file_records(spark, folder, table="event_records")
     ingest.run_available(stream, store, "writer-0", ws + "/checkpoint")
     return store
 
@@ -349,10 +369,12 @@ def rollup_revenue_exact(spark, folder):
 
 
 def compact_month(spark, folder, month=None):
+    """Compact a month (that with the most stored rows if none is given) and return what readers then see of it."""
     store = _ingested_store(spark, folder)
     if month is None:
-        row = store.events().agg(F.max("month")).collect()
-        month = row[0][0]
+        row = (store.stored_rows().groupBy("month").count()
+               .orderBy(F.col("count").desc(), F.col("month").desc()).first())
+        month = row["month"] if row else 197001
     store.compact_month(month)
     return dedup.dedup_events(store.events().where(F.col("month") == month))
 
@@ -360,7 +382,7 @@ def compact_month(spark, folder, month=None):
 def stream_minute_counts(spark, folder, watermark="10 minutes"):
     session.configure(spark)
     ws = session.workspace(spark, "minute-counts")
-    stream = stream_sources.file_records(spark, folder, glob="event_records.parquet")
+    stream = stream_sources.file_records(spark, folder, table="event_records")
     query = live_counts.start_minute_counts(stream, ws + "/out", ws + "/checkpoint", watermark,
                                             {"availableNow": True})
     query.awaitTermination()
@@ -375,16 +397,30 @@ def load_accepted_requests(spark, folder):
     return accepted
 
 
+def requests_to_store(spark, folder):
+    """Validate HTTP events, publish them as topic records, ingest those and return the stored events."""
+    session.configure(spark)
+    ws = session.workspace(spark, "requests")
+    ingest_http.publish_to_files(stream_sources.file_requests(spark, folder, "ingest_requests"), ws, ws + "/published")
+    store = EventStore(spark, ws + "/store")
+    ingest.run_available(stream_sources.file_records(spark, ws + "/records"), store, "writer-0", ws + "/ingested")
+    return store.events().drop("partition", "offset")
+
+
 # ---------------------------------------------------------------- audits
 
+def offset_audit(spark, folder):
+    return audit.offset_audit(records(spark, folder))
+
+
 def duplicate_counts(spark, folder):
-    return audit.duplicate_counts(stored(spark, folder))
+    return audit.duplicate_counts(decode.distinct_records(decoded_once(spark, folder)))
 
 
 def reconcile(spark, folder):
     classified = decode.classify_records(decode.distinct_records(records(spark, folder)))
-    return audit.reconcile(classified)
+    return audit.reconcile(session.written(classified.drop("raw"), "classified"))
 
 
 def month_row_counts(spark, folder):
-    return audit.month_row_counts(stored(spark, folder))
+    return audit.month_row_counts(decode.distinct_records(decoded_once(spark, folder)))

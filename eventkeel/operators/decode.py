@@ -96,7 +96,7 @@ def decode_frame(df: DataFrame, kind: Column, text: Column, id_seed: list[Column
                        parse_document(text).alias("_doc"), *seeds)
     seed_cols = [F.col(f"_seed{i}") for i in range(len(id_seed))]
     members = parsed.select(
-        *keep, "_kind", *seed_cols,
+        *keep, "_kind", "_text", *seed_cols,
         is_single_object(F.col("_doc"), F.col("_text")).alias("_single"),
         *[member(F.col("_doc"), path).alias(_slot(n)) for n, path in _MEMBERS.items()])
     typed = members.select(
@@ -115,10 +115,10 @@ def decode_frame(df: DataFrame, kind: Column, text: Column, id_seed: list[Column
         f["metadata.source"].string.alias("source"),
         f["metadata.position"].unsigned(U32_MAX).alias("position"),
         f["metadata.category"].string.alias("category"),
-        f["duration_ms"].unsigned(U64_MAX).alias("duration_ms"),
+        f["duration_ms"].unsigned(U64_MAX, F.col("_text")).alias("duration_ms"),
         f["referrer"].string.alias("referrer"),
         f["quantity"].unsigned(U32_MAX).alias("quantity"),
-        f["unit_price_cents"].unsigned(U64_MAX).alias("unit_price_cents"),
+        f["unit_price_cents"].unsigned(U64_MAX, F.col("_text")).alias("unit_price_cents"),
         f["currency"].string.alias("currency"),
         _payment(f["payment_method"].string).alias("payment_method"),
     )

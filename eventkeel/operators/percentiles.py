@@ -4,19 +4,16 @@ Percentile p of n sorted values is the element at zero-based index
 min(floor(n * p), n - 1): never interpolated, so it is always an observed
 value (on 1..100: p50 = 51, p99 = 100).
 
-Rows are range-partitioned on (group, value) and sorted, so every task holds
-one contiguous slice of the global order and no group, however large, has to
-fit in one task.  Per-task counts give each task's offset inside its groups;
-the wanted indices are then picked from their tasks.  The ordered data is
-checkpointed once so both passes see the same partitioning.
+Rows are counted per (group, value) first, so a very common value costs no more
+than a rare one.  The counts are range-partitioned on (group, value); the sums of
+the partitions before give each partition its offset inside its groups, and no
+group, however large, has to fit in one task.  The partitioned counts are
+checkpointed once so both passes see the same partitions.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-_BROADCAST_TARGETS = 200_000
-
 
 def nearest_rank(df: DataFrame, groups: list[str], value: str,
                  percentiles: dict[str, float]) -> DataFrame:
@@ -25,32 +22,22 @@ def nearest_rank(df: DataFrame, groups: list[str], value: str,
     Null values are left out; groups without values do not appear.
     """
     base = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (base.repartitionByRange(*[F.col(g) for g in groups], F.col("_v"))
-               .sortWithinPartitions(*groups, "_v")
-               .withColumn("_id", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_pid", F.shiftright(F.col("_id"), _ROW_BITS)).checkpoint(eager=True)
+    counts = base.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = (counts.repartitionByRange(*[F.col(g) for g in groups], F.col("_v"))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
 
-    stats = ordered.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_c"),
-                                                 F.min("_id").alias("_first"))
     by_group = Window.partitionBy(*groups)
-    stats = (stats
-             .withColumn("_before", F.coalesce(
-                 F.sum("_c").over(by_group.orderBy("_pid")
-                                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .withColumn("_n", F.sum("_c").over(by_group)))
-    wanted = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("name"),
-                 F.least(F.floor(F.col("_n") * F.lit(float(p))).cast("bigint"),
-                         F.col("_n") - 1).alias("t"))
-        for name, p in percentiles.items()])).alias("w")
-    targets = (stats.select(*groups, "_pid", "_c", "_first", "_before", "_n", wanted)
-               .where((F.col("w.t") >= F.col("_before"))
-                      & (F.col("w.t") < F.col("_before") + F.col("_c")))
-               .select(*groups, "_n", F.col("w.name").alias("_name"), "_pid",
-                       (F.col("_first") + F.col("w.t") - F.col("_before")).alias("_id")))
-    small = targets.count() <= _BROADCAST_TARGETS
-    picked = ordered.join(F.broadcast(targets) if small else targets, ["_pid", "_id", *groups])
-    return (picked.groupBy(*groups)
-            .agg(F.max("_n").alias("n"),
-                 *[F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name)
-                   for name in percentiles]))
+    slices = counts.groupBy("_pid", *groups).agg(F.sum("_c").alias("_s"))
+    slices = (slices
+              .withColumn("_before", F.coalesce(
+                  F.sum("_s").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("n", F.sum("_s").over(by_group)).drop("_s"))
+    within = F.sum("_c").over(Window.partitionBy("_pid", *groups).orderBy("_v"))
+    placed = (counts.withColumn("_within", within).join(slices, ["_pid", *groups])
+              .withColumn("_upto", F.col("_before") + F.col("_within")))
+
+    def at(p: float):
+        index = F.least(F.floor(F.col("n") * F.lit(float(p))).cast("bigint"), F.col("n") - 1)
+        return F.max(F.when((index < F.col("_upto")) & (index >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    return placed.groupBy(*groups).agg(F.max("n").alias("n"), *[at(p).alias(name) for name, p in percentiles.items()])

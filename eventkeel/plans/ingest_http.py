@@ -78,12 +78,12 @@ def _wire_value(kind: Column) -> Column:
             .when(kind == "purchase", purchase))
 
 
-def accepted_records(screened: DataFrame) -> DataFrame:
+def accepted_records(screened: DataFrame, *more: str) -> DataFrame:
     """Accepted events as topic records: request_id, topic, key (user_id), event_id, value."""
     topic = F.create_map(*[F.lit(x) for k, t in KIND_TOPICS.items() for x in (k, t)])[F.col("event_type")]
     return (screened.where(F.col("outcome") == "pass")
             .select("request_id", topic.alias("topic"), F.col("user_id").alias("key"), "event_id",
-                    _wire_value(F.col("event_type")).alias("value")))
+                    _wire_value(F.col("event_type")).alias("value"), *more))
 
 
 def rejections(screened: DataFrame) -> DataFrame:
@@ -116,19 +116,36 @@ def stored_rule_violations(stored: DataFrame) -> DataFrame:
             .groupBy("event_type", "field").agg(F.count(F.lit(1)).alias("records")))
 
 
-def publish(records: DataFrame, kafka_servers: str | None = None, path: str | None = None) -> None:
-    """Publish accepted topic records (topic, key, value).
+def topic_records(screened: DataFrame, partitions: int = 12) -> DataFrame:
+    """Accepted events as complete records of their topics.
 
-    To Kafka when ``kafka_servers`` is given (needs the Kafka connector), and/or
-    as Parquet of the same shape under ``path`` partitioned by topic, which the
-    file stream source of the ingestion reads.
+    The key decides the partition, so one user's records on a topic stay
+    together; the request id is the offset, so no coordinates are given twice.
     """
-    shaped = records.select("topic", "key", "value")
-    if kafka_servers:
-        (shaped.write.format("kafka")
-         .option("kafka.bootstrap.servers", kafka_servers)
-         .option("kafka.acks", "all")
-         .option("kafka.compression.type", "lz4")
-         .save())
-    if path:
-        shaped.write.mode("append").partitionBy("topic").parquet(path)
+    return accepted_records(screened, "received_at").select(
+        "topic", "key", "value",
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        F.col("request_id").alias("offset"), F.col("received_at").alias("timestamp"))
+
+
+def publish_to_kafka(records: DataFrame, servers: str) -> None:
+    """Publish topic records to Kafka, which gives them its own coordinates (needs the Kafka connector)."""
+    (records.select("topic", "key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers)
+     .option("kafka.acks", "all")
+     .option("kafka.compression.type", "lz4")
+     .save())
+
+
+def publish_to_files(requests: DataFrame, folder: str, checkpoint: str) -> None:
+    """Screen a stream of requests; append accepted ones as records and rejected ones with their error.
+
+    ``folder``/records is what the ingestion's file source reads and
+    ``folder``/rejected the list of refusals.  Handles what is available now;
+    after a stop the next call goes on where this one ended.
+    """
+    screened = screen(requests)
+    for name, rows in (("records", topic_records(screened)), ("rejected", rejections(screened))):
+        query = (rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+                 .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+        query.awaitTermination()

@@ -70,7 +70,11 @@ def realtime_stats_by_minute(events: DataFrame) -> DataFrame:
               .groupBy("minute")
               .agg(*[F.sum(c).alias(c) for c in ("clicks", "views", "purchases")]))
     span = per_minute.agg(F.min("f").alias("lo"), F.max("f").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    # Days first, then the minutes of each day: no row holds the whole span.
+    days = span.select("lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day"))
+    grid = (days.repartition("day").select("lo", "hi", F.explode(F.sequence(
+        F.col("day").cast("timestamp"), F.col("day").cast("timestamp") + F.expr("INTERVAL 1439 MINUTES"),
+        F.expr("INTERVAL 1 MINUTE"))).alias("minute")).where("minute between lo and hi").select("minute"))
     joined = grid.join(spread, "minute", "left")
     return joined.select(
         "minute", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

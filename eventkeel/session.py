@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,8 +32,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_parent: str | None = Non
     """Return the session's checkpoint folder, setting one only if none is active.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that one is
-    always used.  Only a session without one (a local test) gets a fresh
-    folder under ``fallback_parent`` or the system temporary folder.
+    always used.  Only a local session without one gets a fresh folder under
+    ``fallback_parent`` or the system temporary folder; elsewhere executors
+    would each write to their own disk, so that is an error.
     """
     current = checkpoint_dir(spark)
     if current:
@@ -41,6 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback_parent: str | None = Non
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return checkpoint_dir(spark) or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     parent = fallback_parent or tempfile.gettempdir()
     os.makedirs(parent, exist_ok=True)
     folder = tempfile.mkdtemp(prefix="eventkeel-ckpt-", dir=parent)
@@ -54,7 +58,12 @@ def workspace(spark: SparkSession, name: str) -> str:
     It lies inside the session's checkpoint folder, which on a cluster is
     shared by all executors.
     """
-    import uuid
-
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df, name: str):
+    """Write ``df`` once to the shared workspace and return the written table."""
+    path = workspace(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

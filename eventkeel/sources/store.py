@@ -6,7 +6,7 @@ Layout under one root folder::
     quarantine/                    writer_id=<w>/batch_id=<b>/
     rollup_hourly/                 month=<yyyymm>/writer_id=<w>/batch_id=<b>/
     rollup_revenue/                writer_id=<w>/batch_id=<b>/
-    offsets/                       writer_id=<w>/batch_id=<b>/   (cumulative max offset per topic partition)
+    offsets/                       writer_id=<w>/slot=<0|1>/   (consumed offset ranges per topic partition)
     batch_log/                     writer_id=<w>/batch_id=<b>/
     compacted/<table>/month=<m>/gen=<g>/           deduplicated generations
     compacted/_coverage/table=<t>/month=<m>/gen=<g>/   batches a generation covers
@@ -39,7 +39,9 @@ TABLE_SCHEMA = StructType(_TABLE_FIELDS + MONTH_COLUMN + BATCH_COLUMNS)
 COMPACTED_SCHEMA = StructType(_TABLE_FIELDS + MONTH_COLUMN)
 COVERAGE_SCHEMA = StructType([StructField("writer_id", StringType()), StructField("batch_id", LongType())])
 OFFSETS_SCHEMA = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
-                             StructField("max_offset", LongType())] + BATCH_COLUMNS)
+                             StructField("first", LongType()), StructField("last", LongType()),
+                             StructField("batch_id", LongType()), StructField("writer_id", StringType()),
+                             StructField("slot", IntegerType())])
 HOURLY_SCHEMA = StructType(list(schemas.HOURLY_PARTIAL.fields) + MONTH_COLUMN + BATCH_COLUMNS)
 REVENUE_SCHEMA = StructType(list(schemas.REVENUE_PARTIAL.fields) + BATCH_COLUMNS)
 QUARANTINE_SCHEMA = StructType(list(schemas.QUARANTINE.fields) + BATCH_COLUMNS)
@@ -145,26 +147,32 @@ class EventStore:
         :data:`eventkeel.schemas.STORED_COLUMNS`.
         """
         cols = schemas.STORED_COLUMNS
+        compacted = {month: gens[-1] for month in self.compacted_months(table)
+                     if (gens := self.complete_generations(table, month))}
         batches = self.batch_rows(table)
-        parts = []
-        covered_months = []
-        for month in self.compacted_months(table):
-            gens = self.complete_generations(table, month)
-            if not gens:
-                continue
-            gen = gens[-1]
-            covered_months.append(month)
-            gen_rows = self.spark.read.schema(COMPACTED_SCHEMA).parquet(
+        out = (batches.where(~F.col("month").isin(*compacted)) if compacted else batches).select(*cols)
+        for month, gen in compacted.items():
+            rows = self.spark.read.schema(COMPACTED_SCHEMA).parquet(
                 self.path("compacted", table, f"month={month}", f"gen={gen}")).withColumn("month", F.lit(month))
-            newer = (batches.where(F.col("month") == month)
-                     .join(self.coverage(table, month, gen), ["writer_id", "batch_id"], "left_anti"))
-            parts += [gen_rows.select(*cols), newer.select(*cols)]
-        rest = batches.where(~F.col("month").isin(*covered_months)) if covered_months else batches
-        out = rest.select(*cols)
-        for p in parts:
-            out = out.unionByName(p)
+            out = out.unionByName(rows.select(*cols))
+            newer = self._uncovered_batches(table, month, gen)
+            if newer:
+                rows = self.spark.read.schema(TABLE_SCHEMA).option("basePath", self.path(table)).parquet(*newer)
+                out = out.unionByName(rows.select(*cols))
         return out
 
+    def _uncovered_batches(self, table: str, month: int, gen: int) -> list[str]:
+        """Folders of a month's batches that came after a generation, so that only these are scanned."""
+        covered = {(r.writer_id, r.batch_id) for r in self.coverage(table, month, gen).collect()}
+        base = self.path(table, f"month={month}")
+        return [f"{base}/{writer}/{batch}" for writer in self.list_dirs(base) for batch in self.list_dirs(f"{base}/{writer}")
+                if (writer.split("=", 1)[1], int(batch.split("=", 1)[1])) not in covered]
+
+    def stored_rows(self) -> DataFrame:
+        """Every row the ingestion stored, copies included, whether compacted since or not."""
+        tables = [self.batch_rows(table).select(*schemas.STORED_COLUMNS) for table in EVENT_TABLES.values()]
+        return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
     def events(self) -> DataFrame:
         """Stored event rows of all three tables."""
         out = None
@@ -185,33 +193,25 @@ class EventStore:
     def offsets(self) -> DataFrame:
         return self._read("offsets", OFFSETS_SCHEMA)
 
-    def latest_offsets(self, writer_id: str, before_batch: int) -> DataFrame:
-        """Offset high-water marks as of the latest batch of every writer.
+    def consumed_offsets(self, writer_id: str, before_batch: int) -> DataFrame:
+        """Offset ranges that all writers have consumed: topic, partition, first, last.
+
+        For ``writer_id`` as of the batch before ``before_batch``, so that a batch
+        which runs again finds its own records new.
+        """
+        states = self.offsets().where((F.col("writer_id") != writer_id) | (F.col("batch_id") < before_batch))
+        newest = states.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id"))
+        return states.join(newest, ["writer_id", "batch_id"]).select("topic", "partition", "first", "last")
+
+    def write_consumed_offsets(self, ranges: DataFrame, writer_id: str, batch_id: int) -> None:
+        """Keep the ranges consumed up to ``batch_id``.
 
-        Each batch stores cumulative marks, so only one batch per writer is
-        read: for ``writer_id`` the newest batch before ``before_batch``, for
-        other writers their newest.  The result has one row per topic
-        partition.
+        Two slots per writer take turns, so the state of the batch before stays
+        until the next one is complete and the folder doesn't grow.
         """
-        base = self.path("offsets")
-        picks = []
-        for wdir in self.list_dirs(base):
-            if not wdir.startswith("writer_id="):
-                continue
-            writer = wdir.split("=", 1)[1]
-            ids = [int(b.split("=", 1)[1]) for b in self.list_dirs(f"{base}/{wdir}")
-                   if b.startswith("batch_id=")]
-            if writer == writer_id:
-                ids = [i for i in ids if i < before_batch]
-            if ids:
-                picks.append((writer, max(ids)))
-        if not picks:
-            return self.spark.createDataFrame([], "topic string, partition int, max_offset bigint")
-        cond = F.lit(False)
-        for writer, batch in picks:
-            cond = cond | ((F.col("writer_id") == writer) & (F.col("batch_id") == batch))
-        return (self.offsets().where(cond)
-                .groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset")))
+        tagged = (ranges.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                  .withColumn("writer_id", F.lit(writer_id)).withColumn("slot", F.lit(batch_id % 2)))
+        self._overwrite(tagged.coalesce(1), "offsets", ["writer_id", "slot"])
 
     def batch_log(self) -> DataFrame:
         from eventkeel.streaming.ingest import BATCH_LOG_SCHEMA

@@ -2,10 +2,10 @@
 
 Each micro-batch, in ``foreachBatch``:
 
-1. drops records already stored by an earlier batch (offset at or below the
-   high-water mark of its topic partition; a consumer restart re-reads from
-   the last committed offset) and copies inside the batch (equal topic,
-   partition, offset);
+1. drops records that an earlier batch consumed (their offset lies in a consumed
+   range of their topic partition; a consumer restart re-reads from the last
+   committed offset) and copies inside the batch (equal topic, partition,
+   offset).  Batches may come in any order of offsets;
 2. decodes the rest in one pass into stored rows, quarantined records and
    records of other topics (counted, skipped);
 3. writes the event tables, quarantine, the two additive rollup partials, the
@@ -33,6 +33,7 @@ from pyspark.sql.types import (DoubleType, LongType, MapType, StringType, Struct
 from eventkeel import schemas
 from eventkeel.operators import decode, rollups
 from eventkeel.sources.store import EventStore
+from eventkeel.streaming import consumed
 
 BATCH_LOG_SCHEMA = StructType([
     StructField("logged_at", TimestampType()),
@@ -46,21 +47,11 @@ BATCH_LOG_SCHEMA = StructType([
 ])
 
 
-def _new_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
-    """Records of the batch not stored before: above each partition's high-water mark."""
-    # One row per topic partition: bounded by the partition count, safe to broadcast.
-    fresh = (batch.join(F.broadcast(marks.withColumnRenamed("max_offset", "_mark")),
-                        ["topic", "partition"], "left")
-             .where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark")))
-             .drop("_mark"))
-    return decode.distinct_records(fresh)
-
-
 def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
     """Ingest one micro-batch of records (see the module description)."""
     started = time.time()
-    marks = store.latest_offsets(writer_id, batch_id)
-    records = _new_records(batch, marks)
+    before = store.consumed_offsets(writer_id, batch_id)
+    records = decode.distinct_records(consumed.not_consumed(batch, before))
     classified = decode.classify_records(records).persist()
     try:
         stored = decode.stored_rows(classified)
@@ -71,13 +62,8 @@ def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id:
                                 writer_id, batch_id, by_month=True, order=["hour", "product_id"])
         store.write_batch_table(rollups.revenue_partials(stored), "rollup_revenue", writer_id, batch_id,
                                 order=["product_id", "currency"])
-        # Cumulative marks: this batch's maxima merged with the earlier marks,
-        # so the next batch reads one small partition per writer.
-        batch_marks = classified.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-        store.write_batch_table(
-            batch_marks.unionByName(marks).groupBy("topic", "partition")
-            .agg(F.max("max_offset").alias("max_offset")),
-            "offsets", writer_id, batch_id)
+        store.write_consumed_offsets(
+            consumed.merged(consumed.ranges_of(classified).unionByName(before)), writer_id, batch_id)
         counts = (classified.groupBy("topic").agg(
             F.count(F.lit(1)).alias("consumed"),
             F.count_if(F.col("event_type").isNotNull() & F.col("decode_error").isNull()).alias("stored"),

@@ -2,7 +2,8 @@
 
 Unlike the store path, this view trades completeness for bounded state: events
 are deduplicated only within a watermark on event time, and events arriving
-later than the watermark are dropped.  Each (minute, event_type) count is
+later than the watermark are dropped, as are events dated more than five minutes
+after their arrival.  Each (minute, event_type) count is
 emitted once, when the watermark passes the end of its minute.
 """
 
@@ -17,7 +18,9 @@ from eventkeel.operators import decode
 def minute_counts(records: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Streaming per-minute counts by event type: minute, event_type, events."""
     events = decode.stored_rows(decode.classify_records(decode.event_topic_records(records)))
+    # An event far ahead of its arrival would move the watermark past everything that follows.
     return (events
+            .where(F.col("timestamp") <= F.col("arrival") + F.expr("INTERVAL 5 MINUTES"))
             .withWatermark("timestamp", watermark)
             .dropDuplicatesWithinWatermark(schemas.DEDUP_KEY)
             .groupBy(F.window("timestamp", "1 minute"), "event_type")

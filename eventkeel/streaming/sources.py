@@ -11,13 +11,23 @@ from eventkeel import schemas
 from eventkeel.operators.decode import TOPIC_KINDS
 
 
-def file_records(spark: SparkSession, folder: str, glob: str = "*.parquet",
+def file_records(spark: SparkSession, folder: str, table: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records landed as Parquet files in ``folder`` (explicit schema, no inference)."""
-    reader = spark.readStream.schema(schemas.EVENT_RECORDS).option("pathGlobFilter", glob)
+    """Records landed as Parquet files in ``folder`` (explicit schema, no inference).
+
+    With ``table``, those of the Parquet table of this name in ``folder``, be it
+    one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schemas.EVENT_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern the path may name a file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}.parquet}}" if table else folder)
+
+
+def file_requests(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """HTTP request bodies of a Parquet table, one file or a folder of part files."""
+    return spark.readStream.schema(schemas.INGEST_REQUESTS).parquet(f"{folder.rstrip('/')}/{{{table}.parquet}}")
 
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topics=tuple(TOPIC_KINDS),

@@ -14,7 +14,7 @@ def classify(spark, topic, value):
 def test_canonical_click_is_flat(spark):
     r = classify(spark, "events.clicks", click())
     assert r["decode_error"] is None
-    assert (r["source"], r["position"], r["category"]) == ("search", 3, "electronics")
+    assert (r["source"], r["position"], r["category"]) == ("campaign", 7, "garden")
     assert r["timestamp"].isoformat().startswith("2026-07-06T13:59:00.123")
     assert r["duration_ms"] is None and r["order_id"] is None
 
@@ -32,7 +32,7 @@ def test_missing_event_id_is_generated_per_record(spark):
 
 
 def test_supplied_event_id_is_kept_and_null_fails(spark):
-    assert classify(spark, "events.clicks", click())["event_id"] == "0d922c7d-f385-4afe-97e5-d478951c00f1"
+    assert classify(spark, "events.clicks", click())["event_id"] == "a5a5a5a5-0000-4000-8000-000000000005"
     assert classify(spark, "events.clicks", click(event_id=None))["decode_error"] is not None
 
 
@@ -66,7 +66,7 @@ def test_unknown_topic_is_skipped(spark):
     ("2", False), ("2.0", False), ("2.5", False), ("1e3", False), ("-1", False), ("true", False),
     ("4294967295", True), ("4294967296", False), ("0", True)])
 def test_u32_exact_types(spark, number, ok):
-    body = '{"event_id":"0d922c7d-f385-4afe-97e5-d478951c00f1","user_id":"%s","product_id":"%s",' \
+    body = '{"event_id":"a5a5a5a5-0000-4000-8000-000000000005","user_id":"%s","product_id":"%s",' \
            '"session_id":"%s","timestamp":"2026-07-06T13:59:00Z","order_id":"%s","quantity":%s,' \
            '"unit_price_cents":1,"currency":"USD","payment_method":"card"}' % (
                USER, USER, USER, USER, '"2"' if number == "2" else number)
@@ -103,13 +103,13 @@ def test_timestamps(spark, ts, ok, iso):
 
 
 @pytest.mark.parametrize("uuid,ok", [
-    ("6C58358A-F813-4182-BF03-BAFB952BEFA4", True),
-    ("6c58358af8134182bf03bafb952befa4", True),
-    ("{6c58358a-f813-4182-bf03-bafb952befa4}", True),
-    ("urn:uuid:6c58358a-f813-4182-bf03-bafb952befa4", True),
-    ("{6c58358af8134182bf03bafb952befa4}", False),
-    ("6c58358a-f813-4182-bf03-bafb952befa", False),
-    ("g-c58358a-f813-4182-bf03-bafb952befa4", False)])
+    ("A1A1A1A1-0000-4000-8000-000000000001", True),
+    ("a1a1a1a1000040008000000000000001", True),
+    ("{a1a1a1a1-0000-4000-8000-000000000001}", True),
+    ("urn:uuid:a1a1a1a1-0000-4000-8000-000000000001", True),
+    ("{a1a1a1a1000040008000000000000001}", False),
+    ("a1a1a1a1-0000-4000-8000-00000000000", False),
+    ("g-1a1a1a1-0000-4000-8000-000000000001", False)])
 def test_uuid_forms(spark, uuid, ok):
     r = classify(spark, "events.clicks", click(user_id=uuid))
     assert (r["decode_error"] is None) == ok

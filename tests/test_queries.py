@@ -30,7 +30,7 @@ def test_dedup_last_write_wins_and_laws(spark):
         ("events.clicks", other_time, 0, 3, T0)])
     final = dedup.dedup_events(rows)
     got = sorted((r["timestamp"], r["source"]) for r in final.collect())
-    assert [s for _, s in got] == ["later", "search"]
+    assert [s for _, s in got] == ["later", "campaign"]
     assert sorted(map(tuple, dedup.dedup_events(rows.unionByName(rows)).collect())) == \
         sorted(map(tuple, final.collect()))
     assert dedup.dedup_events(final.withColumn("topic", final.event_type).withColumn("partition", final.month)

@@ -36,7 +36,7 @@ CASES = [
     (PURCHASE, purchase(unit_price_cents=0), "pass"),
     (PURCHASE, purchase(currency="EUR"), "pass"),
     *[(PURCHASE, purchase(currency=c), "currency")
-      for c in ["", "US", "USDD", "usd", "Usd", "U$D", "US1", "ЕВР", "€€€", "USD\n"]],
+      for c in ["", "EU", "EURO", "eur", "gBP", "G8P", "E.R", "£££", "ÅÄÖ", " EU"]],
     (PURCHASE, purchase(quantity=0, currency="usd"), "quantity"),
     (PURCHASE, "not json", "malformed"),
     (PURCHASE, click(), "malformed"),
@@ -72,21 +72,21 @@ def test_errors_and_content_type(spark):
 def test_accepted_wire_value(spark):
     import json
 
-    body = purchase(payment_method="pay_pal", user_id="6C58358AF8134182BF03BAFB952BEFA4",
+    body = purchase(payment_method="pay_pal", user_id="A1A1A1A1000040008000000000000001",
                     timestamp="2026-07-06T15:59:00.123456789+02:00")
     del body["event_id"]
     df = requests(spark, [(7, PURCHASE, body), (8, VIEW, view(referrer=None)), (9, CLICK, click())])
     rows = {r["request_id"]: r for r in ingest_http.accepted_records(ingest_http.screen(df)).collect()}
     p = json.loads(rows[7]["value"])
     assert rows[7]["topic"] == "events.purchases"
-    assert rows[7]["key"] == "6c58358a-f813-4182-bf03-bafb952befa4" == p["user_id"]
+    assert rows[7]["key"] == "a1a1a1a1-0000-4000-8000-000000000001" == p["user_id"]
     assert p["payment_method"] == "paypal" and p["event_id"] == rows[7]["event_id"]
     assert p["timestamp"] == "2026-07-06T13:59:00.123456789Z"
     assert p["unit_price_cents"] == 4999 and p["quantity"] == 1
     v = json.loads(rows[8]["value"])
     assert "referrer" in v and v["referrer"] is None and v["duration_ms"] == 1113
     c = json.loads(rows[9]["value"])
-    assert c["metadata"] == {"source": "search", "position": 3, "category": "electronics"}
+    assert c["metadata"] == {"source": "campaign", "position": 7, "category": "garden"}
     assert c["timestamp"] == "2026-07-06T13:59:00.123Z"
 
 

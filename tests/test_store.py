@@ -118,3 +118,27 @@ def test_exact_rollups_rebuild_replaces_months(spark):
     assert [r["clicks"] for r in store.exact_hourly().collect()] == [1]
     assert store.hourly_partials().agg(F.sum("clicks")).collect()[0][0] == 2
     assert [int(r["revenue_cents"]) for r in store.exact_revenue().collect()] == [4999]
+
+
+def test_reads_skip_what_a_compaction_covers(spark):
+    store = fresh_store(spark)
+    ingest.process_batch(batch_a(spark), 0, store, "w1")
+    ingest.process_batch(records(spark, [("events.clicks", click(), 0, 2)]), 1, store, "w1")
+    stored = store.stored_rows().count()
+    store.compact_month(202607)
+    ingest.process_batch(records(spark, [("events.clicks", click(), 0, 3)]), 2, store, "w1")
+    newer = store._uncovered_batches("clicks", 202607, 1)
+    assert len(newer) == 1 and newer[0].endswith("month=202607/writer_id=w1/batch_id=2")
+    read = {r[0] for r in store.table("clicks").select(F.input_file_name()).collect()}
+    assert len(read) == 2 and not any("batch_id=0" in f or "batch_id=1" in f for f in read)
+    assert store.stored_rows().count() == stored + 1
+
+
+def test_jobs_answer_alike_from_a_folder_and_from_its_store(spark, data_dir):
+    from eventkeel import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    store = jobs._ingested_store(spark, folder)
+    for job in (jobs.top_products, jobs.top_products_hourly, jobs.top_products_all_windows, jobs.user_activity,
+                jobs.realtime_stats, jobs.product_revenue, jobs.product_revenue_additive, jobs.conversion_rate):
+        assert sorted(map(str, job(spark, folder).collect())) == sorted(map(str, job(spark, store).collect())), job.__name__
