@@ -48,7 +48,7 @@ def test_hourly_window_never_shorter(spark, data_dir):
     raw = {r["product_id"]: r["metric_value"]
            for r in analytics.top_products(events, "clicks", "24h", now, 10**6).collect()}
     rolled = {r["product_id"]: r["metric_value"]
-              for r in analytics.top_products_hourly(jobs.hourly_rollup(spark, d), "24h", now, 10**6).collect()}
+              for r in analytics.top_products_hourly(jobs.hourly_rollup(d, jobs.stored(spark, d)), "24h", now, 10**6).collect()}
     assert all(rolled.get(p, 0) >= n for p, n in raw.items())
 
 
@@ -67,4 +67,4 @@ def test_dedup_is_idempotent_on_real_data(spark, data_dir):
     stored = jobs.stored(spark, folder(data_dir))
     once = dedup.dedup_events(stored)
     twice = dedup.dedup_events(stored.unionByName(stored))
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert not once.exceptAll(twice).collect() and not twice.exceptAll(once).collect()
