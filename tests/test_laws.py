@@ -1,5 +1,7 @@
 """Laws between queries, checked over the sf0.01 tables."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from eventkeel import jobs
@@ -67,4 +69,4 @@ def test_dedup_is_idempotent_on_real_data(spark, data_dir):
     stored = jobs.stored(spark, folder(data_dir))
     once = dedup.dedup_events(stored)
     twice = dedup.dedup_events(stored.unionByName(stored))
-    assert not once.exceptAll(twice).collect() and not twice.exceptAll(once).collect()
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
