@@ -4,7 +4,7 @@ The join works in three steps.
 
 1. Every document becomes a set of hashed word n-grams.  Documents with equal
    sets are linked at once and only the one with the smallest id goes on.
-2. Sixty-odd keys per set bring similar sets together: each key combines the
+2. Forty-eight keys per set bring similar sets together: each key combines the
    minima of a few random orders of the set, so that a pair at the threshold
    misses all keys with a probability below one in a million, while sets that
    merely share a passage rarely meet.  All sets under one key form a tile,
@@ -165,8 +165,8 @@ def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared = (postings.groupBy("key").agg(F.min("id").alias("tile"), F.max("id").alias("last"))
               .filter("tile <> last").select("key", "tile"))
     tiles = materialise(postings.join(shared, "key").select("tile", "id").distinct().join(leading, "id"), "tiles")
-    blocks = tiles.groupBy("tile").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    blocks = materialise(tiles.groupBy("tile").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
     tiles = tiles.join(blocks, "tile").withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
     everywhere = F.explode(F.expr("sequence(0, blocks - 1)"))
     first = (tiles.filter("id <> tile").select("tile", F.col("own").alias("block"), "id")
