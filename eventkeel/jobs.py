@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from eventkeel import schemas, session
 from eventkeel.operators import dedup, decode, rollups
 from eventkeel.operators import metrics as M
-from eventkeel.plans import analytics, audit, backfill, behaviour, dashboards, ingest_http, reports, request_log
-from eventkeel.sources import tables
+from eventkeel.plans import (analytics, audit, backfill, behaviour, dashboards, ingest_http, reports, request_log,
+                             serving)
+from eventkeel.sources import erasure, tables
 from eventkeel.sources.store import EventStore
 from eventkeel.streaming import ingest, live_counts
 from eventkeel.streaming import sources as stream_sources
@@ -379,6 +380,34 @@ def compact_month(spark, folder, month=None):
     return dedup.dedup_events(store.events().where(F.col("month") == month))
 
 
+def compact_rollups(spark, source):
+    """Merge the partials of both streaming rollups and return the merged rows, one table for both."""
+    store = source if isinstance(source, EventStore) else _ingested_store(spark, source)
+    store.compact_rollups()
+    clicks = rollups.merge_hourly(store.hourly_partials()).withColumn("rollup", F.lit("clicks"))
+    revenue = rollups.merge_revenue(store.revenue_partials()).withColumn("rollup", F.lit("revenue"))
+    return clicks.unionByName(revenue, allowMissingColumns=True).select(
+        "rollup", "hour", "product_id", "currency", "clicks", "revenue_cents")
+
+
+def erase_users(spark, source, user_ids=None):
+    """Erase users (the one with the most events if none is given); returns the stored rows that are left."""
+    store = source if isinstance(source, EventStore) else _ingested_store(spark, source)
+    user_ids = [_busiest_user(store.events())] if user_ids is None else user_ids
+    return erasure.without_users(store, user_ids, session.workspace(spark, "erased")).stored_rows()
+
+
+def serving_table(spark, source, now=None, limit=10):
+    """Write the answers of all analytics endpoints, taken from the ingested tables, as one table."""
+    store = source if isinstance(source, EventStore) else _ingested_store(spark, source)
+    # Every answer passes over the deduplicated events, so they are written once.
+    events = session.written(dedup.dedup_events(store.events()).select(
+        *schemas.DEDUP_KEY, "product_id", "month"), "distinct-events")
+    now = latest_timestamp(events) if now is None else now
+    hourly = rollups.merge_hourly(store.hourly_partials())
+    return session.written(serving.answers(events, hourly, store.revenue_partials(), now, limit), "answers")
+
+
 def stream_minute_counts(spark, folder, watermark="10 minutes"):
     session.configure(spark)
     ws = session.workspace(spark, "minute-counts")

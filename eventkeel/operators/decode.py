@@ -189,13 +189,13 @@ def decode_frame(df: DataFrame, kind: Column, text: Column, id_seed: list[Column
 def classify_records(records: DataFrame) -> DataFrame:
     """Decode every record of the event topics in one pass.
 
-    Output columns: the record coordinates, ``raw`` (the value text),
+    Output columns: the record coordinates and key, ``raw`` (the value text),
     ``arrival`` (the record timestamp), ``event_type`` (null for topics that
     carry no events), the decoded event columns and ``decode_error``.
     Copies of a record (equal coordinates) are not removed here.
     """
     base = records.select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", "key",
         F.col("value").alias("raw"),
         F.col("timestamp").alias("arrival"),
         topic_kind(F.col("topic")).alias("event_type"),
@@ -217,7 +217,7 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     return (classified
             .where(F.col("event_type").isNotNull() & F.col("decode_error").isNotNull())
             .select("topic", "partition", "offset", "raw", "arrival",
-                    F.col("decode_error").alias("reason")))
+                    F.col("decode_error").alias("reason"), "key"))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from eventkeel.sources.store import EventStore
 
 
 def load(store: EventStore, accepted: DataFrame, writer_id: str, batch_id: int = 0) -> None:
-    """Write accepted events (with request_id) into the event tables.
+    """Write accepted events (with request_id) into the event tables and the additive rollups.
 
     The load is one batch of ``writer_id``: running it again replaces its own
     month partitions instead of appending.  Backfilled rows carry the topic of
@@ -21,3 +21,4 @@ def load(store: EventStore, accepted: DataFrame, writer_id: str, batch_id: int =
             .withColumn("partition", F.lit(-1))
             .withColumn("offset", F.col("request_id")))
     store.write_events(rows, writer_id, batch_id)
+    store.write_partials(rows, writer_id, batch_id)

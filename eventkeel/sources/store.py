@@ -10,6 +10,8 @@ Layout under one root folder::
     batch_log/                     writer_id=<w>/batch_id=<b>/
     compacted/<table>/month=<m>/gen=<g>/           deduplicated generations
     compacted/_coverage/table=<t>/month=<m>/gen=<g>/   batches a generation covers
+    merged/<rollup>/gen=<g>/                       rollup partials merged to one row per key
+    merged/_coverage/table=<t>/gen=<g>/            batches a merged rollup covers
 
 Every batch writes its own ``(writer_id, batch_id)`` partitions with dynamic
 partition overwrite, so a batch that runs again replaces its own output and
@@ -44,7 +46,10 @@ OFFSETS_SCHEMA = StructType([StructField("topic", StringType()), StructField("pa
                              StructField("slot", IntegerType())])
 HOURLY_SCHEMA = StructType(list(schemas.HOURLY_PARTIAL.fields) + MONTH_COLUMN + BATCH_COLUMNS)
 REVENUE_SCHEMA = StructType(list(schemas.REVENUE_PARTIAL.fields) + BATCH_COLUMNS)
-QUARANTINE_SCHEMA = StructType(list(schemas.QUARANTINE.fields) + BATCH_COLUMNS)
+QUARANTINE_SCHEMA = StructType(list(schemas.QUARANTINE.fields) + [StructField("key", StringType())] + BATCH_COLUMNS)
+# Additive rollups: the schema of each one's partials, and the columns that name a row.
+ROLLUPS = {"rollup_hourly": (HOURLY_SCHEMA, ["month", "hour", "product_id"]),
+           "rollup_revenue": (REVENUE_SCHEMA, ["product_id", "currency"])}
 
 
 class EventStore:
@@ -114,6 +119,15 @@ class EventStore:
         laid_out = tagged.repartitionByRange(*keys) if keys else tagged.coalesce(1)
         self._overwrite(laid_out, table, parts)
 
+    def write_partials(self, rows: DataFrame, writer_id: str, batch_id: int) -> None:
+        """Write what one batch of stored rows adds to both additive rollups."""
+        from eventkeel.operators.rollups import hourly_click_partials, revenue_partials
+
+        self.write_batch_table(hourly_click_partials(rows), "rollup_hourly", writer_id, batch_id,
+                               by_month=True, order=["hour", "product_id"])
+        self.write_batch_table(revenue_partials(rows), "rollup_revenue", writer_id, batch_id,
+                               order=["product_id", "currency"])
+
     # ------------------------------------------------------------ reads
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
@@ -131,9 +145,19 @@ class EventStore:
         gens = [int(d.split("=", 1)[1]) for d in self.list_dirs(base) if d.startswith("gen=")]
         return sorted(g for g in gens if self.exists(f"{base}/gen={g}/_SUCCESS"))
 
+    def coverage_path(self, table: str, month: int, gen: int) -> str:
+        return self.path("compacted", "_coverage", f"table={table}", f"month={month}", f"gen={gen}")
+
+    def generation_path(self, table: str, month: int, gen: int) -> str:
+        return self.path("compacted", table, f"month={month}", f"gen={gen}")
+
     def coverage(self, table: str, month: int, gen: int) -> DataFrame:
-        return self.spark.read.schema(COVERAGE_SCHEMA).parquet(
-            self.path("compacted", "_coverage", f"table={table}", f"month={month}", f"gen={gen}"))
+        return self.spark.read.schema(COVERAGE_SCHEMA).parquet(self.coverage_path(table, month, gen))
+
+    def generation(self, table: str, month: int, gen: int) -> DataFrame:
+        """Rows of one compacted generation, columns as :data:`eventkeel.schemas.STORED_COLUMNS`."""
+        rows = self.spark.read.schema(COMPACTED_SCHEMA).parquet(self.generation_path(table, month, gen))
+        return rows.withColumn("month", F.lit(month)).select(*schemas.STORED_COLUMNS)
 
     def compacted_months(self, table: str) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in self.list_dirs(self.path("compacted", table))
@@ -152,9 +176,7 @@ class EventStore:
         batches = self.batch_rows(table)
         out = (batches.where(~F.col("month").isin(*compacted)) if compacted else batches).select(*cols)
         for month, gen in compacted.items():
-            rows = self.spark.read.schema(COMPACTED_SCHEMA).parquet(
-                self.path("compacted", table, f"month={month}", f"gen={gen}")).withColumn("month", F.lit(month))
-            out = out.unionByName(rows.select(*cols))
+            out = out.unionByName(self.generation(table, month, gen))
             newer = self._uncovered_batches(table, month, gen)
             if newer:
                 rows = self.spark.read.schema(TABLE_SCHEMA).option("basePath", self.path(table)).parquet(*newer)
@@ -185,10 +207,12 @@ class EventStore:
         return self._read("quarantine", QUARANTINE_SCHEMA)
 
     def hourly_partials(self) -> DataFrame:
-        return self._read("rollup_hourly", HOURLY_SCHEMA)
+        """Clicks per hour and product, still to be summed over the rows of a key."""
+        return self._partials("rollup_hourly", self.merged_generations("rollup_hourly"))
 
     def revenue_partials(self) -> DataFrame:
-        return self._read("rollup_revenue", REVENUE_SCHEMA)
+        """Revenue per product and currency, still to be summed over the rows of a key."""
+        return self._partials("rollup_revenue", self.merged_generations("rollup_revenue"))
 
     def offsets(self) -> DataFrame:
         return self._read("offsets", OFFSETS_SCHEMA)
@@ -218,6 +242,67 @@ class EventStore:
 
         return self._read("batch_log", StructType(list(BATCH_LOG_SCHEMA.fields) + BATCH_COLUMNS))
 
+    # ------------------------------------------------------------ merged rollups
+
+    def merged_generations(self, rollup: str) -> list[int]:
+        """Merged generations of a rollup whose write completed, oldest first."""
+        base = self.path("merged", rollup)
+        return sorted(int(d.split("=", 1)[1]) for d in self.list_dirs(base)
+                      if d.startswith("gen=") and self.exists(f"{base}/{d}/_SUCCESS"))
+
+    def _merged_coverage(self, rollup: str, gen: int) -> set[tuple[str, int]]:
+        rows = self.spark.read.schema(COVERAGE_SCHEMA).parquet(
+            self.path("merged", "_coverage", f"table={rollup}", f"gen={gen}"))
+        return {(r.writer_id, r.batch_id) for r in rows.collect()}
+
+    def _partials(self, rollup: str, generations: list[int], only: set[tuple[str, int]] | None = None) -> DataFrame:
+        """The newest of ``generations`` and the partials it does not cover (of the batches ``only``, if given)."""
+        schema, _ = ROLLUPS[rollup]
+        columns = [f for f in schema.fields if f not in BATCH_COLUMNS]
+        names = [f.name for f in columns]
+        if not generations and only is None:
+            return self._read(rollup, schema).select(*names)
+        covered = self._merged_coverage(rollup, generations[-1]) if generations else set()
+        root = self.path(rollup)
+        months = [f"{root}/{d}" for d in self.list_dirs(root) if d.startswith("month=")] if "month" in names else [root]
+        folders = [(writer, batch, f"{month}/{writer}/{batch}") for month in months
+                   for writer in self.list_dirs(month) if writer.startswith("writer_id=")
+                   for batch in self.list_dirs(f"{month}/{writer}") if batch.startswith("batch_id=")]
+        newer = [path for writer, batch, path in folders
+                 if (key := (writer.split("=", 1)[1], int(batch.split("=", 1)[1]))) not in covered
+                 and (only is None or key in only)]
+        out = self.spark.createDataFrame([], StructType(columns))
+        if generations:
+            out = self.spark.read.schema(StructType(columns)).parquet(self.path("merged", rollup, f"gen={generations[-1]}"))
+        if newer:
+            out = out.unionByName(self.spark.read.schema(schema).option("basePath", root).parquet(*newer).select(*names))
+        return out
+
+    def compact_rollups(self) -> dict[str, int]:
+        """Merge the partials of both additive rollups to one row per key.
+
+        Only batches with a log row are merged: the log is a batch's last write, so
+        its partials are complete.  The list of covered batches is written first
+        and the merged rows count once their ``_SUCCESS`` marker exists; from then
+        on readers leave the covered partials out.  These stay until an operator
+        removes them.  Returns the new generation number per rollup.
+        """
+        complete = self.batch_log().select("writer_id", "batch_id").distinct()
+        made = {}
+        for rollup, (schema, keys) in ROLLUPS.items():
+            old = self.merged_generations(rollup)
+            coverage = self.path("merged", "_coverage", f"table={rollup}")
+            # Failed attempts have left their coverage behind: their numbers are not used again.
+            gen = max([int(d.split("=", 1)[1]) for d in self.list_dirs(coverage)], default=0) + 1
+            complete.coalesce(1).write.parquet(f"{coverage}/gen={gen}")
+            partials = self._partials(rollup, old, self._merged_coverage(rollup, gen))
+            value = next(name for name in partials.columns if name not in keys)
+            merged = partials.groupBy(*keys).agg(F.sum(value).cast(schema[value].dataType).alias(value))
+            writer = merged.repartitionByRange(*keys).write
+            (writer.partitionBy("month") if "month" in keys else writer).parquet(self.path("merged", rollup, f"gen={gen}"))
+            made[rollup] = gen
+        return made
+
     # ------------------------------------------------------------ exact rollups
 
     def rebuild_exact_rollups(self, months: list[int] | None = None) -> None:
@@ -272,16 +357,13 @@ class EventStore:
             gen = (max(all_gens) + 1) if all_gens else 1
             if gens:
                 old_cov = self.coverage(table, month, gens[-1])
-                old_rows = (self.spark.read.schema(COMPACTED_SCHEMA)
-                            .parquet(self.path("compacted", table, f"month={month}", f"gen={gens[-1]}"))
-                            .withColumn("month", F.lit(month)).select(*schemas.STORED_COLUMNS))
+                old_rows = self.generation(table, month, gens[-1])
                 coverage = old_cov.unionByName(read_now).distinct()
             else:
                 coverage = read_now
             # Freeze the batch list first: batches landing meanwhile stay uncovered.
             coverage = coverage.coalesce(1)
-            coverage.write.mode("overwrite").parquet(
-                self.path("compacted", "_coverage", f"table={table}", f"month={month}", f"gen={gen}"))
+            coverage.write.mode("overwrite").parquet(self.coverage_path(table, month, gen))
             frozen = self.coverage(table, month, gen)
             if gens:
                 uncovered_now = batches.join(old_cov, ["writer_id", "batch_id"], "left_anti") \
@@ -294,8 +376,7 @@ class EventStore:
             (kept.repartitionByRange("user_id", "timestamp", "event_id")
              .sortWithinPartitions("user_id", "timestamp", "event_id")
              .select(*[f.name for f in COMPACTED_SCHEMA.fields if f.name != "month"])
-             .write.mode("overwrite")
-             .parquet(self.path("compacted", table, f"month={month}", f"gen={gen}")))
+             .write.mode("overwrite").parquet(self.generation_path(table, month, gen)))
             made[table] = gen
         return made
 

@@ -23,6 +23,7 @@ batch produces exactly the same rows.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pyspark.sql.types import (DoubleType, LongType, MapType, StringType, Struct
                                TimestampType)
 
 from eventkeel import schemas
-from eventkeel.operators import decode, rollups
+from eventkeel.operators import decode
 from eventkeel.sources.store import EventStore
 from eventkeel.streaming import consumed
 
@@ -49,21 +50,29 @@ BATCH_LOG_SCHEMA = StructType([
 
 def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
     """Ingest one micro-batch of records (see the module description)."""
-    started = time.time()
     before = store.consumed_offsets(writer_id, batch_id)
     records = decode.distinct_records(consumed.not_consumed(batch, before))
-    classified = decode.classify_records(records).persist()
+    write_batch(decode.classify_records(records), batch_id, store, writer_id, before)
+
+
+def write_batch(classified: DataFrame, batch_id: int, store: EventStore, writer_id: str,
+                before: DataFrame | None = None) -> None:
+    """Write one batch of decoded records (as of :func:`decode.classify_records`) into all tables of the store.
+
+    ``before`` holds the offset ranges consumed earlier; without it the records
+    come from no topic and no offsets are kept.
+    """
+    started = time.time()
+    classified = classified.persist()
     try:
         stored = decode.stored_rows(classified)
         store.write_events(stored, writer_id, batch_id)
         store.write_batch_table(decode.quarantine_rows(classified), "quarantine", writer_id, batch_id,
                                 order=["topic", "partition", "offset"])
-        store.write_batch_table(rollups.hourly_click_partials(stored), "rollup_hourly",
-                                writer_id, batch_id, by_month=True, order=["hour", "product_id"])
-        store.write_batch_table(rollups.revenue_partials(stored), "rollup_revenue", writer_id, batch_id,
-                                order=["product_id", "currency"])
-        store.write_consumed_offsets(
-            consumed.merged(consumed.ranges_of(classified).unionByName(before)), writer_id, batch_id)
+        store.write_partials(stored, writer_id, batch_id)
+        if before is not None:
+            store.write_consumed_offsets(
+                consumed.merged(consumed.ranges_of(classified).unionByName(before)), writer_id, batch_id)
         counts = (classified.groupBy("topic").agg(
             F.count(F.lit(1)).alias("consumed"),
             F.count_if(F.col("event_type").isNotNull() & F.col("decode_error").isNull()).alias("stored"),
@@ -84,25 +93,26 @@ def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id:
 
 
 def start_ingest(records: DataFrame, store: EventStore, writer_id: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, process: Callable = process_batch) -> StreamingQuery:
     """Start ingesting a streaming DataFrame of records into ``store``.
 
     ``writer_id`` must be new for a new ``checkpoint`` folder.  ``trigger``
     defaults to a micro-batch every 5 seconds; ``{"availableNow": True}``
-    drains what is available and stops.
+    drains what is available and stops.  ``process`` handles a batch.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
     return (records.writeStream
             .queryName(f"ingest-{writer_id}")
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, store, writer_id))
+            .foreachBatch(lambda df, batch_id: process(df, batch_id, store, writer_id))
             .start())
 
 
-def run_available(records: DataFrame, store: EventStore, writer_id: str, checkpoint: str) -> None:
+def run_available(records: DataFrame, store: EventStore, writer_id: str, checkpoint: str,
+                  process: Callable = process_batch) -> None:
     """Ingest everything available now, then stop (a drain or a scheduled run)."""
-    query = start_ingest(records, store, writer_id, checkpoint, {"availableNow": True})
+    query = start_ingest(records, store, writer_id, checkpoint, {"availableNow": True}, process)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
