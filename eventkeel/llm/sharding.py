@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from eventkeel import session
 from eventkeel.llm.tables import materialise, read
 
 SHARDS = 16
 MOST_OLD_SHARDS = 256
 ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_FILE = 20_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[float]]) -> dict[tuple[int, int], int]:
@@ -116,36 +118,68 @@ def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     return _running(placed.union(rest), ["shard"], buckets, F.lit(1), "slot")
 
 
+def _size_and_checksum() -> list[Column]:
+    """Bytes of a document in its shard and the checksum of its text."""
+    return [(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")]
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``file`` and ``row``, the place of each row of a file table: unlike an id it is never null or repeated."""
+    return docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def with_present_shard(docs: DataFrame) -> DataFrame:
-    """Sizes and checksums of a file table's documents, with the number of the file each lies in.
+    """Row keys, sizes and checksums of documents (``with_row_key``), with the number of the file each lies in.
 
     Tables of more than MOST_OLD_SHARDS files have several files to a shard.
     """
-    rows = materialise(docs.select(
-        F.col("doc_id").cast("long"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.col("_metadata.file_path").alias("file")), "sizes")
+    rows = materialise(docs.select(F.col("doc_id").cast("long"), *_size_and_checksum(), "file", "row"), "sizes")
     files = rows.select("file").distinct()
     files = files.select("file", ((F.row_number().over(Window.orderBy("file")) - 1) % MOST_OLD_SHARDS).alias("old_shard"))
-    return rows.join(files, "file").drop("file")
+    return rows.join(files, "file")
 
 
 def rewrite(docs: DataFrame, placed: DataFrame, target: str) -> DataFrame:
     """Write the shards whose rows change, as folders shard=N of ``target``; leave the others where they are.
 
-    ``placed`` is what ``reshard`` returned for ``docs``.  Returns (shard, rows, written).
+    ``placed`` is what ``reshard`` returned for ``docs``, written once; both have
+    ``file`` and ``row``.  Returns (shard, rows, written).
     """
     changed = placed.filter("old_shard <> shard")
     affected = changed.select("shard").union(changed.select("old_shard")).distinct()
-    rows = placed.join(affected, "shard", "left_semi").select("doc_id", "shard", "slot")
-    (docs.join(rows, "doc_id").repartition("shard", F.floor(F.col("slot") / ROWS_PER_BUCKET))
+    rows = placed.join(affected, "shard", "left_semi").select("file", "row", "shard", "slot")
+    # Documents are joined with their places alike at every size, so by merging.
+    (docs.join(rows.hint("merge"), ["file", "row"]).drop("file", "row")
+     .repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE))
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target))
     return (placed.groupBy("shard").agg(F.count("*").alias("rows"))
             .join(affected.withColumn("written", F.lit(True)), "shard", "left").fillna(False, ["written"]))
 
 
+def read_back(docs: DataFrame, placed: DataFrame, report: DataFrame, target: str) -> DataFrame:
+    """Documents as they lie after ``rewrite``: doc_id, size, text_crc32, shard, slot, old_shard.
+
+    Sizes and checksums come from the texts in the new shards, and from the old
+    files where a shard was left as it is.
+    """
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), *_size_and_checksum()]
+    schema = docs.drop("file", "row").schema.add("slot", "long").add("shard", "integer")
+    new = docs.sparkSession.read.schema(schema).parquet(target).select(*columns, "shard", "slot")
+    found = new.join(placed.select("shard", "slot", "old_shard"), ["shard", "slot"])
+    left = placed.join(report.filter("not written"), "shard", "left_semi")
+    files = [r.file for r in left.select("file").distinct().collect()]
+    if files:
+        old = docs.filter(F.col("file").isin(files)).select(*columns, "file", "row")
+        found = found.unionByName(old.join(left.select("file", "row", "shard", "slot", "old_shard"), ["file", "row"]).drop("file", "row"))
+    return found
+
+
 def sharded_documents(spark, folder: str) -> DataFrame:
-    """Place the ``documents`` table, sharded as its files are now, into sixteen even shards."""
-    placed = reshard(with_present_shard(read(spark, folder, "documents")))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    """Move the ``documents`` table, sharded as its files are now, into sixteen even shards and read these back."""
+    docs = with_row_key(read(spark, folder, "documents"))
+    placed = materialise(reshard(with_present_shard(docs)), "placed")
+    target = session.workspace(spark, "shards") + "/table"
+    now = read_back(docs, placed, rewrite(docs, placed, target), target)
+    return now.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                      F.lit(None).cast("int").alias("grown_shard"), "old_shard")
