@@ -1,7 +1,7 @@
 """Find credentials in texts and blank them out.
 
-Long strings of letters and digits, and whatever is assigned to a name such as
-"password", are candidates.  A random forest tells credentials from checksums,
+Long strings of letters and digits, whatever is assigned to a name such as
+"password", and passwords in URLs are candidates, however many a word has.  A random forest tells credentials from checksums,
 identifiers, addresses and file names by the candidate's length, by how often
 its characters change kind, by how much of it is made of dictionary words, by
 path signs in it and by the words before it.  It learns from labelled findings.
@@ -23,7 +23,7 @@ TREES, DEPTH = 20, 6
 MASK = "[credential]"
 
 # Words near a credential, and words near strings that only look like one.
-_SECRET_WORDS = r"(?i)(passw|passwd|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private.?key|client.?key)"
+_SECRET_WORDS = r"(?i)(?:passw|passwd|pwd|secret|token|api.?key|access.?key|auth|bearer|credential|private.?key|client.?key)"
 _OTHER_WORDS = (r"(?i)(commit|sha\d*|md5|hash|checksum|digest|etag|uuid|guid|revision|version|build|order|invoice|isbn|phone|"
                 r"tracking|image|file|path|see|visit|mail|integrity|fingerprint|example|placeholder)\W*\S{0,3}$")
 # Everyday words and word parts of identifiers and placeholders.
@@ -36,8 +36,16 @@ _DICTIONARY = ("about account address after archive article before build change
 
 _RUN = r"[A-Za-z0-9+/_.~-]"
 # A digit within a long run, or a telling name: texts without either have no candidate.
-_PERHAPS = rf"[0-9]{_RUN}{{9,}}|{_RUN}{{9,}}[0-9]|(?i:passw|pwd|secret|token|api.?key|bearer|private.?key)"
-_VALUE = rf"^(?:.*[=:\"'(])?({_RUN}{{8,}}+={{0,2}})(?!@)"
+_PERHAPS = (rf"[0-9]{_RUN}{{9,}}|{_RUN}{{9,}}[0-9]|://[^\s/@]+@|"
+            r"(?i:passw|pwd|secret|token|api.?key|access.?key|client.?key|private.?key|credential|auth|bearer)")
+# A whole run with its padding; neither a name that something is assigned to nor a part of a mail address.
+_VALUE = rf"(?<!{_RUN})(?!(?<=@)[\w-]+\.\w)({_RUN}{{8,}}+(?:={{1,2}}(?![=\"'`]?{_RUN}))?+)(?![@=])"
+_URL_PASSWORD = r"://(?:[^\s/:@]*+:)?+([^\s/@]{4,}+)@"
+_IN_URL = r"://[^\s/:@]*:$"
+# From a telling name to what is assigned to it.
+_ASSIGN = r"[\w.-]{0,40}[\"'`\])]*\s*(?:[=:>]{1,3}|\bis\b)\s*[\"'`(]*"
+# What is assigned may have any signs; it ends at a quote, a tag or the next assignment.
+_ANY = r"((?:(?![&,;][\"']?[\w.-]{1,40}[\"']?[=:])(?![.,;)\]}]+(?:[\s\"'`<>]|$))[^\s\"'`<>]){8,}+)"
 
 FEATURES = ["length", "changes", "digits", "vowels", "dictionary", "path", "near_secret", "near_other", "assigned"]
 
@@ -49,10 +57,17 @@ def candidates(docs: DataFrame) -> DataFrame:
                  word.alias("word"), F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"))),
                  lambda one: F.length(one["word"]) >= 8).alias("words")))
     # The outer form: for the plain one Spark adds a filter that splits the text anew for every word.
-    found = words.select("doc_id", F.explode_outer("words").alias("one")).select(
-        "doc_id", "one.before", "one.word", F.regexp_extract("one.word", _VALUE, 1).alias("value"))
-    lead = F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)"))
-    named = F.col("lead").rlike(_SECRET_WORDS + r"\S*\s*([=:]|\bis\b)\s*[\"'(]?\s*$")
+    words = words.select("doc_id", F.explode_outer("words").alias("one")).select("doc_id", "one.before", "one.word")
+    every = lambda pattern: F.regexp_extract_all("word", F.lit(pattern), F.lit(1))
+    assigned = F.when(F.col("before").rlike(_SECRET_WORDS + _ASSIGN + "$"), every(r"^[\"'`(]*" + _ANY)).otherwise(
+        every(_SECRET_WORDS + _ASSIGN + _ANY))
+    # Those without other signs are runs, which the first pattern finds.
+    assigned = F.filter(assigned, lambda value: value.rlike(rf"(?!=+$)(?!{_RUN})."))
+    found = words.select("doc_id", "before", "word", F.explode_outer(
+        F.concat(every(_VALUE), F.array_union(every(_URL_PASSWORD), assigned))).alias("value"))
+    # Of several assignments in a word only the value's own tells about it.
+    lead = F.regexp_replace(F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)")), r"^.*[&,;?{](?=[^&,;?{]*[=:])", "")
+    named = lead.rlike(_SECRET_WORDS + _ASSIGN + r"\s*$") | lead.rlike(_IN_URL)
     return (found.filter("value <> ''").select("doc_id", "value", lead.alias("lead"))
             .filter(named | ((F.length("value") >= 16) & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))))
 
@@ -69,9 +84,9 @@ def describe(found: DataFrame) -> DataFrame:
     return found.withColumns({
         "length": F.least(size, F.lit(200)).cast("double"), "changes": changes, "digits": share("[0-9]"),
         "vowels": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])"), "dictionary": known, "path": share("[/.~]|-(?=[a-z]+-)"),
-        "near_secret": F.col("lead").rlike(_SECRET_WORDS).cast("double"),
+        "near_secret": (F.col("lead").rlike(_SECRET_WORDS) | F.col("lead").rlike(_IN_URL)).cast("double"),
         "near_other": F.col("lead").rlike(_OTHER_WORDS).cast("double"),
-        "assigned": F.col("lead").rlike(r"[=:]\s*[\"'(]?$").cast("double")})
+        "assigned": F.col("lead").rlike(r"[=:>]\s*[\"'`(]?$").cast("double")})
 
 
 def labelled_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
@@ -91,6 +106,13 @@ def labelled_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
         (1, text(name, join, F.substr(mixed, F.lit(1), size.cast("int")))), (1, text(F.lit("use AKIA"), F.upper(F.substring(mixed, 1, 16)))),
         (1, text(F.lit("with ghp_"), F.substring(mixed, 1, 36))), (1, text(F.lit("Authorization: Bearer "), F.substring(mixed, 1, 60))),
         (1, text(F.lit("then sk_live_"), F.substring(mixed, 1, 24))), (1, text(name, join, F.substring(mixed, 1, 12))),
+        (1, text(F.lit('{"access_key":"'), F.upper(F.substring(mixed, 1, 20)), F.lit('","secret_key":"'), F.substring(mixed, 21, 40), F.lit('"}'))),
+        (1, text(F.lit("postgres://admin:"), F.substring(mixed, 1, 12), F.lit("@db.internal:5432/prod"))),
+        (1, text(name, join, F.substring(mixed, 1, 4), F.lit("$"), F.substring(mixed, 5, 4), F.lit("!"), F.substring(mixed, 9, 4))),
+        (1, text(F.lit("<"), name, F.lit(">"), F.substring(hexa, 1, 32), F.lit("</"), name, F.lit(">"))),
+        (1, text(F.lit("run it with `"), F.substring(hexa, 1, 40), F.lit("`"))),
+        (0, text(F.lit("https://www.example.com/login?next=/account/"), word, F.lit("/page-"), F.substring(hexa, 1, 2), F.lit("&from=/"), word, F.lit("/list-20"))),
+        (0, text(name, join, F.lit("${"), word, F.lit("_password}"))), (0, text(F.lit("mysql://user:password@"), word, F.lit(".example.com/"), word)),
         (0, text(some("commit ", "sha1: ", "md5 = ", "checksum ", "digest: ", "revision "), F.substring(hexa, 1, 40))),
         (0, text(some("uuid ", "id: ", "order ", "see "), F.regexp_replace(F.substring(hexa, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"))),
         (0, text(name, join, F.lit("your_"), word, F.lit("_key_here"))), (0, text(name, join, F.lit("example-"), word, F.lit("-placeholder"))),
@@ -127,7 +149,8 @@ def findings(docs: DataFrame, model: RandomForestClassificationModel) -> DataFra
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with every value of ``found`` (doc_id, value) replaced by a mask; all columns stay, n_chars follows."""
-    values = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
+    # Longer values first: a short one can be part of a long one.
+    values = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False)["value"].alias("_values"))
     clean = F.when(F.col("_values").isNull(), F.col("text")).otherwise(
         F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK))))
     rows = docs.join(values.hint("merge"), "doc_id", "left").withColumn("text", clean)
