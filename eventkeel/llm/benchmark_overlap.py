@@ -48,7 +48,7 @@ def _blocks(fingerprint: str) -> Column:
 
 
 def _overlaps(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """Matches of ``items`` (item_id, codes) with n-grams of ``width`` words."""
+    """Matches of ``items`` (item_id, codes, weighted) with n-grams of ``width`` words."""
     places = items.select("item_id", F.size("codes").alias("size"), F.posexplode("codes").alias("place", "code"))
     found = (docs.select("doc_id", _words(F.col("text")).alias("words"))
              .select("doc_id", F.posexplode_outer(_codes("words", width)).alias("at", "code"))
@@ -67,11 +67,7 @@ def _overlaps(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
         "doc_id", "window.start", "window.size", F.slice("all", F.col("window.start") + 1, F.col("window.length")).alias("codes"))
     windows = materialise(windows.withColumn("print", _fingerprint("codes")), "fingerprints")
 
-    weights = places.select("item_id", "code").distinct().groupBy("code").agg((1 / F.count("*")).alias("weight"))
-    weighted = (places.select("item_id", "code").distinct().join(weights, "code").groupBy("item_id")
-                .agg(F.collect_list(F.struct("code", "weight")).alias("weighted")))
-    index = (items.select("item_id", F.size("codes").alias("size"), _fingerprint("codes").alias("item_print"))
-             .join(weighted, "item_id"))
+    index = items.select("item_id", F.size("codes").alias("size"), _fingerprint("codes").alias("item_print"), "weighted")
     candidates = (windows.select("doc_id", "start", "size", "print", _blocks("print").alias("block"))
                   .join(index.select("item_id", "size", "item_print", _blocks("item_print").alias("block")), ["size", "block"])
                   .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
@@ -80,32 +76,45 @@ def _overlaps(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     pairs = (candidates.join(windows.select("doc_id", "start", "size", F.array_distinct("codes").alias("codes")).distinct(),
                              ["doc_id", "start", "size"]).join(index.select("item_id", "weighted"), "item_id")
              .withColumn("common", F.filter("weighted", lambda pair: F.array_contains("codes", pair["code"]))))
-    # A run that the item lacks weighs 1.
-    union = total(F.col("weighted")) + F.size("codes") - F.size("common")
-    return (pairs.withColumn("similarity", total(F.col("common")) / union).filter(F.col("similarity") >= SIMILARITY)
+    # A run that the item lacks weighs as much as the item's own do on average.
+    common, extra = F.size("common"), F.size("codes") - F.size("common")
+    weighted = total(F.col("common")) / (total(F.col("weighted")) * (1 + extra / F.size("weighted")))
+    plain = common / (F.size("weighted") + extra)
+    return (pairs.withColumn("similarity", F.greatest(weighted, plain)).filter(F.col("similarity") >= SIMILARITY)
             .select("doc_id", "item_id", F.col("start").cast("long"), (F.col("size") + width - 1).cast("long").alias("n_words"),
                     "similarity"))
 
 
+def _weighted(items: DataFrame) -> DataFrame:
+    """Add ``weighted`` to ``items`` (item_id, codes): its distinct codes, each with 1 / the number of items that have it."""
+    codes = items.select("item_id", F.explode(F.array_distinct("codes")).alias("code"))
+    weights = codes.groupBy("code").agg((1 / F.count("*")).alias("weight"))
+    return items.join(codes.join(weights, "code").groupBy("item_id").agg(
+        F.collect_list(F.struct("code", "weight")).alias("weighted")), "item_id")
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents contain: doc_id, item_id, start, n_words, similarity.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  One row per
     document and item, for the most similar place (the first of equals);
     ``start`` counts the words before it.  A run that several items share weighs
-    less.  Items with fewer than five words are compared as one run; null and
+    less, but a place whose plain similarity suffices always counts.  Items with fewer than five words are compared as one run; null and
     blank texts and rows without an id match nothing.  Repeated rows count once.
     """
     items = (benchmark.filter("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
              .select("item_id", _words(F.col("text")).alias("words")).filter(F.size("words") > 0))
     parts = items.count() // ITEMS_PER_BLOCK + 1
-    items = materialise(items.select("*", F.least(F.size("words"), F.lit(WIDTH)).alias("width"),
-                                     F.pmod(F.xxhash64("item_id"), F.lit(parts)).alias("part")), "items")
+    width = F.least(F.size("words"), F.lit(WIDTH))
+    codes = F.coalesce(*(F.when(width == n, _codes("words", n)) for n in range(1, WIDTH + 1)))
+    # Weighed over all items, so that the division into parts changes no result.
+    items = materialise(_weighted(items.select("item_id", width.alias("width"), codes.alias("codes"),
+                                               F.pmod(F.xxhash64("item_id"), F.lit(parts)).alias("part"))), "items")
     docs = docs.filter("doc_id is not null")
     found = None
     for group in items.select("width", "part").distinct().orderBy("width", "part").collect():
         own = items.filter((F.col("width") == group.width) & (F.col("part") == group.part))
-        matches = _overlaps(docs, own.select("item_id", _codes("words", group.width).alias("codes")), group.width)
+        matches = _overlaps(docs, own.select("item_id", "codes", "weighted"), group.width)
         found = matches if found is None else found.union(matches)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start long, n_words long, similarity double")
