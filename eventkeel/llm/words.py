@@ -73,9 +73,8 @@ def _power(n: int, inverse: bool) -> np.ndarray:
     return _powers[inverse][:n]
 
 
-def find(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Words of some rows' bytes with a 64-bit code each; ``fold_case`` lower-cases A-Z."""
-    inside = ~IS_SPACE[data]
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are ``inside``; a row's edge ends a run."""
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -84,7 +83,12 @@ def find(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Word
     begins[edge] = inside[edge]
     edge = offsets[1:][filled] - 1
     ends[edge] = inside[edge]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def find(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+    """Words of some rows' bytes with a 64-bit code each; ``fold_case`` lower-cases A-Z."""
+    start, end = runs(~IS_SPACE[data], offsets)
     first = np.searchsorted(start, offsets)
     if not len(start):
         return Words(start, end, first, np.zeros(0, np.uint64))
