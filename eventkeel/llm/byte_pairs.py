@@ -24,8 +24,8 @@ from eventkeel.llm.tables import read
 
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_CHARS = 4_000_000  # texts whose new words are merged together
-KNOWN_CHARS = 8_000_000  # words whose ids a task remembers
+SLICE_CHARS = 1_000_000  # texts whose new words are merged together
+KNOWN_CHARS = 4_000_000  # words whose ids a task remembers
 
 
 class Vocabulary:
