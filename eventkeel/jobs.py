@@ -12,6 +12,8 @@ place of the folder: events are then read from the ingested tables, and the
 additive rollups from the partials the ingestion keeps.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,12 @@ def stored(spark: SparkSession, source: str | EventStore) -> DataFrame:
     return decode.distinct_records(stored_with_copies(spark, source))
 
 
-def decoded_once(spark: SparkSession, source: str | EventStore) -> DataFrame:
-    """:func:`stored_with_copies` for jobs that pass over it more than once: typed columns, decoded one time."""
-    rows = stored_with_copies(spark, source)
+def decoded_once(spark: SparkSession, source: str | EventStore, *columns: str) -> DataFrame:
+    """:func:`stored_with_copies` for jobs that pass over it more than once, decoded and written one time.
+
+    Holds what tells copies and events apart, and the given columns.
+    """
+    rows = stored_with_copies(spark, source).select(*schemas.COORDINATES, *schemas.DEDUP_KEY, "month", "arrival", *columns)
     return rows if isinstance(source, EventStore) else session.written(rows, "events")
 
 
@@ -93,28 +98,28 @@ def hourly_rollup(source: str | EventStore, rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 def top_products(spark, folder, metric="views", period="24h", limit=10, now=None):
-    rows = decoded_once(spark, folder)
+    rows = decoded_once(spark, folder, "product_id")
     now = latest_timestamp(rows) if now is None else now
-    return analytics.top_products(dedup.dedup_events(rows), metric, period, now, limit)
+    return analytics.top_products(dedup.last_copies(rows), metric, period, now, limit)
 
 
 def top_products_hourly(spark, folder, period="24h", limit=10, now=None):
-    rows = decoded_once(spark, folder)
+    rows = decoded_once(spark, folder, "product_id")
     now = latest_timestamp(rows) if now is None else now
     return analytics.top_products_hourly(hourly_rollup(folder, rows), period, now, limit)
 
 
 def top_products_endpoint(spark, folder, metric="clicks", period="24h", limit="10", now=None):
-    rows = decoded_once(spark, folder)
+    rows = decoded_once(spark, folder, "product_id")
     now = latest_timestamp(rows) if now is None else now
-    return analytics.top_products_endpoint(dedup.dedup_events(rows), hourly_rollup(folder, rows), metric, period,
+    return analytics.top_products_endpoint(dedup.last_copies(rows), hourly_rollup(folder, rows), metric, period,
                                            now, limit)
 
 
 def top_products_all_windows(spark, folder, limit=10, now=None):
-    rows = decoded_once(spark, folder)
+    rows = decoded_once(spark, folder, "product_id")
     now = latest_timestamp(rows) if now is None else now
-    return analytics.top_products_all_windows(dedup.dedup_events(rows), hourly_rollup(folder, rows), now, limit)
+    return analytics.top_products_all_windows(dedup.last_copies(rows), hourly_rollup(folder, rows), now, limit)
 
 
 def _busiest_user(events: DataFrame) -> str:
@@ -126,9 +131,9 @@ def _busiest_user(events: DataFrame) -> str:
 
 def user_activity(spark, folder, user_id=None, start="0001-01-03T00:00:00Z",
                   end="9999-12-31T23:59:59Z", limit=50, offset=0):
-    rows = decoded_once(spark, folder) if user_id is None else stored_with_copies(spark, folder)
+    rows = decoded_once(spark, folder, "product_id") if user_id is None else stored_with_copies(spark, folder)
     user_id = _busiest_user(rows) if user_id is None else user_id
-    return analytics.user_activity(dedup.dedup_events(rows), user_id, start, end, limit, offset)
+    return analytics.user_activity(dedup.last_copies(rows), user_id, start, end, limit, offset)
 
 
 def user_activity_json(spark, folder, user_id=None, start="0001-01-03T00:00:00Z",
@@ -159,10 +164,10 @@ def product_revenue_additive(spark, folder, limit=10):
 
 
 def lookup_event(spark, folder, event_id=None):
-    rows = decoded_once(spark, folder) if event_id is None else stored_with_copies(spark, folder)
+    rows = decoded_once(spark, folder, "product_id") if event_id is None else stored_with_copies(spark, folder)
     if event_id is None:
         event_id = rows.agg(F.min("event_id")).first()[0] or "00000000-0000-0000-0000-000000000000"
-    return analytics.lookup_event(dedup.dedup_events(rows), event_id)
+    return analytics.lookup_event(dedup.last_copies(rows), event_id)
 
 
 # ---------------------------------------------------------------- reports
@@ -289,7 +294,7 @@ def request_rate_by_status_log(spark, folder):
 
 def arrival_delay_percentiles(spark, folder):
     session.ensure_checkpoint_dir(spark)
-    return reports.arrival_delay_percentiles(dedup.dedup_events(decoded_once(spark, folder)))
+    return reports.arrival_delay_percentiles(dedup.last_copies(decoded_once(spark, folder)))
 
 
 # ---------------------------------------------------------------- HTTP ingestion
@@ -300,7 +305,10 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_http_accept(spark, folder):
-    return ingest_http.accepted_records(ingest_http.screen(requests(spark, folder)))
+    """Publish accepted events and write rejected requests; returns the published records."""
+    published = session.workspace(spark, "published")
+    ingest_http.publish(requests(spark, folder), published)
+    return ingest_http.published_records(spark, published).select("request_id", "topic", "key", "event_id", "value")
 
 
 def ingest_http_rejections(spark, folder):
@@ -317,61 +325,59 @@ def stored_rule_violations(spark, folder):
 
 # ---------------------------------------------------------------- store and streams
 
-def _ingested_store(spark: SparkSession, folder: str) -> EventStore:
-    """Ingest the folder's event records through the stream into a fresh store."""
+def ingested(spark: SparkSession, source: str | EventStore, exact_rollups: bool = False) -> EventStore:
+    """``source`` itself if it is a store; else a fresh one, into which the folder's records are streamed."""
+    if isinstance(source, EventStore):
+        return source
     session.configure(spark)
     ws = session.workspace(spark, "ingest")
     store = EventStore(spark, ws + "/store")
-    stream = stream_sources.file_records(spark, folder, table="event_records")
-    ingest.run_available(stream, store, "writer-0", ws + "/checkpoint")
+    stream = stream_sources.file_records(spark, source, table="event_records")
+    ingest.run_available(stream, store, "writer-0", ws + "/checkpoint", partial(ingest.process_batch, exact_rollups=exact_rollups))
     return store
 
 
-def stream_ingest(spark, folder):
-    return _ingested_store(spark, folder).events()
+def stream_ingest(spark, source):
+    return ingested(spark, source).stored_rows()
 
 
-def quarantine_records(spark, folder):
-    return _ingested_store(spark, folder).quarantine().select(*schemas.QUARANTINE.fieldNames())
+def quarantine_records(spark, source):
+    return ingested(spark, source).quarantine().drop("key")
 
 
-def ingest_counters(spark, folder):
-    log = _ingested_store(spark, folder).batch_log()
-    parts = [log.select(F.explode(name).alias("topic", "n")).withColumn("what", F.lit(name))
-             for name in ("consumed", "stored", "quarantined", "skipped")]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    return (union.groupBy("topic")
-            .agg(*[F.sum(F.when(F.col("what") == name, F.col("n")).otherwise(0)).cast("bigint").alias(name)
-                   for name in ("consumed", "stored", "quarantined", "skipped")]))
+def ingest_counters(spark, source):
+    log = ingested(spark, source).batch_log()
+    names = ("consumed", "stored", "quarantined", "skipped")
+    each = [F.coalesce(F.try_element_at(name, "topic"), F.lit(0)).alias(name) for name in names]
+    return (log.select("*", F.explode(F.map_keys("consumed")).alias("topic")).select("topic", *each)
+            .groupBy("topic").agg(*[F.sum(name).alias(name) for name in names]).where("consumed > 0"))
 
 
-def ingest_batch_log(spark, folder):
-    return _ingested_store(spark, folder).batch_log()
+def ingest_batch_log(spark, source):
+    return ingested(spark, source).batch_log()
 
 
-def stream_rollup_hourly(spark, folder):
-    return rollups.merge_hourly(_ingested_store(spark, folder).hourly_partials())
+def stream_rollup_hourly(spark, source):
+    return rollups.merge_hourly(ingested(spark, source).hourly_partials())
 
 
-def stream_rollup_revenue(spark, folder):
-    return rollups.merge_revenue(_ingested_store(spark, folder).revenue_partials())
+def stream_rollup_revenue(spark, source):
+    return rollups.merge_revenue(ingested(spark, source).revenue_partials())
 
 
-def rollup_hourly_exact(spark, folder):
-    store = _ingested_store(spark, folder)
-    store.rebuild_exact_rollups()
-    return store.exact_hourly().select("hour", "product_id", "clicks")
+def rollup_hourly_exact(spark, source):
+    """Clicks of distinct events, as the ingestion has kept them up to date."""
+    return ingested(spark, source, exact_rollups=True).exact_hourly()
 
 
-def rollup_revenue_exact(spark, folder):
-    store = _ingested_store(spark, folder)
-    store.rebuild_exact_rollups()
-    return store.exact_revenue()
+def rollup_revenue_exact(spark, source):
+    """Revenue of distinct events, as the ingestion has kept it up to date."""
+    return ingested(spark, source, exact_rollups=True).exact_revenue()
 
 
-def compact_month(spark, folder, month=None):
+def compact_month(spark, source, month=None):
     """Compact a month (that with the most stored rows if none is given) and return what readers then see of it."""
-    store = _ingested_store(spark, folder)
+    store = ingested(spark, source)
     if month is None:
         row = (store.stored_rows().groupBy("month").count()
                .orderBy(F.col("count").desc(), F.col("month").desc()).first())
@@ -382,7 +388,7 @@ def compact_month(spark, folder, month=None):
 
 def compact_rollups(spark, source):
     """Merge the partials of both streaming rollups and return the merged rows, one table for both."""
-    store = source if isinstance(source, EventStore) else _ingested_store(spark, source)
+    store = ingested(spark, source)
     store.compact_rollups()
     clicks = rollups.merge_hourly(store.hourly_partials()).withColumn("rollup", F.lit("clicks"))
     revenue = rollups.merge_revenue(store.revenue_partials()).withColumn("rollup", F.lit("revenue"))
@@ -392,14 +398,14 @@ def compact_rollups(spark, source):
 
 def erase_users(spark, source, user_ids=None):
     """Erase users (the one with the most events if none is given); returns the stored rows that are left."""
-    store = source if isinstance(source, EventStore) else _ingested_store(spark, source)
+    store = ingested(spark, source)
     user_ids = [_busiest_user(store.events())] if user_ids is None else user_ids
     return erasure.without_users(store, user_ids, session.workspace(spark, "erased")).stored_rows()
 
 
 def serving_table(spark, source, now=None, limit=10):
     """Write the answers of all analytics endpoints, taken from the ingested tables, as one table."""
-    store = source if isinstance(source, EventStore) else _ingested_store(spark, source)
+    store = ingested(spark, source)
     # Every answer passes over the deduplicated events, so they are written once.
     events = session.written(dedup.dedup_events(store.events()).select(
         *schemas.DEDUP_KEY, "product_id", "month"), "distinct-events")
@@ -412,27 +418,27 @@ def stream_minute_counts(spark, folder, watermark="10 minutes"):
     session.configure(spark)
     ws = session.workspace(spark, "minute-counts")
     stream = stream_sources.file_records(spark, folder, table="event_records")
-    query = live_counts.start_minute_counts(stream, ws + "/out", ws + "/checkpoint", watermark,
-                                            {"availableNow": True})
+    query = live_counts.start_minute_counts(stream, ws + "/out", ws + "/checkpoint", watermark, {"availableNow": True})
     query.awaitTermination()
-    return spark.read.schema("minute timestamp, event_type string, events bigint").parquet(ws + "/out")
+    return live_counts.current_counts(spark, ws + "/out")
 
 
 def load_accepted_requests(spark, folder):
-    """Backfill accepted HTTP events into a fresh store; returns the loaded rows."""
+    """Backfill accepted HTTP events into a fresh store; returns the loaded rows as the store has them."""
     accepted = ingest_http.accepted_events(ingest_http.screen(requests(spark, folder)))
-    ws = session.workspace(spark, "backfill")
-    backfill.load(EventStore(spark, ws + "/store"), accepted, "http-backfill")
-    return accepted
+    store = EventStore(spark, session.workspace(spark, "backfill") + "/store")
+    backfill.load(store, accepted, "http-backfill")
+    return store.stored_rows().select(F.col("offset").alias("request_id"), *schemas.EVENT_COLUMNS)
 
 
 def requests_to_store(spark, folder):
     """Validate HTTP events, publish them as topic records, ingest those and return the stored events."""
     session.configure(spark)
     ws = session.workspace(spark, "requests")
-    ingest_http.publish_to_files(stream_sources.file_requests(spark, folder, "ingest_requests"), ws, ws + "/published")
+    ingest_http.publish(stream_sources.file_requests(spark, folder, "ingest_requests"), ws + "/responses", ws + "/published")
     store = EventStore(spark, ws + "/store")
-    ingest.run_available(stream_sources.file_records(spark, ws + "/records"), store, "writer-0", ws + "/ingested")
+    records = stream_sources.file_records(spark, ws + "/responses/accepted=true")
+    ingest.run_available(records, store, "writer-0", ws + "/ingested")
     return store.events().drop("partition", "offset")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventkeel import schemas
 
 
-
 def last_write_first() -> list:
     """Sort order putting the last delivered copy first: (arrival, partition, offset) descending."""
     return [F.col("arrival").desc(), F.col("partition").desc(), F.col("offset").desc()]
@@ -28,11 +27,13 @@ def dedup_events(stored: DataFrame) -> DataFrame:
     ``rn = 1`` lets Spark insert a partial group limit before the shuffle.
     Filters on key columns applied to the result are pushed below the window.
     """
+    return last_copies(stored).select(*schemas.EVENT_COLUMNS)
+
+
+def last_copies(stored: DataFrame) -> DataFrame:
+    """The last delivered copy of every event with all its columns."""
     window = Window.partitionBy(*partition_key(stored)).orderBy(*last_write_first())
-    return (stored
-            .withColumn("_rn", F.row_number().over(window))
-            .where(F.col("_rn") == 1)
-            .select(*schemas.EVENT_COLUMNS))
+    return stored.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedup_keys(stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ and the error text the client receives.  Everything is one pass of built-in
 expressions per request.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel import schemas
@@ -78,14 +78,6 @@ def _wire_value(kind: Column) -> Column:
             .when(kind == "purchase", purchase))
 
 
-def accepted_records(screened: DataFrame, *more: str) -> DataFrame:
-    """Accepted events as topic records: request_id, topic, key (user_id), event_id, value."""
-    topic = F.create_map(*[F.lit(x) for k, t in KIND_TOPICS.items() for x in (k, t)])[F.col("event_type")]
-    return (screened.where(F.col("outcome") == "pass")
-            .select("request_id", topic.alias("topic"), F.col("user_id").alias("key"), "event_id",
-                    _wire_value(F.col("event_type")).alias("value"), *more))
-
-
 def rejections(screened: DataFrame) -> DataFrame:
     """Rejected requests with the first failing field, its reason and the client error."""
     return (screened.where(F.col("outcome") != "pass")
@@ -116,16 +108,21 @@ def stored_rule_violations(stored: DataFrame) -> DataFrame:
             .groupBy("event_type", "field").agg(F.count(F.lit(1)).alias("records")))
 
 
-def topic_records(screened: DataFrame, partitions: int = 12) -> DataFrame:
-    """Accepted events as complete records of their topics.
+def responses(screened: DataFrame, partitions: int = 12) -> DataFrame:
+    """Every event request with what becomes of it, told apart by ``accepted``.
 
-    The key decides the partition, so one user's records on a topic stay
-    together; the request id is the offset, so no coordinates are given twice.
+    Accepted events are complete records of their topics.  The key decides the
+    partition, so one user's records on a topic stay together; the request id is
+    the offset, so no coordinates are given twice.  Rejected requests carry the
+    failing field, its reason and the client's error.
     """
-    return accepted_records(screened, "received_at").select(
-        "topic", "key", "value",
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.col("request_id").alias("offset"), F.col("received_at").alias("timestamp"))
+    passed = F.col("outcome") == "pass"
+    topic = F.create_map(*[F.lit(x) for k, t in KIND_TOPICS.items() for x in (k, t)])[F.col("event_type")]
+    record = {"topic": topic, "key": F.col("user_id"), "event_id": F.col("event_id"), "value": _wire_value(F.col("event_type")),
+              "partition": F.pmod(F.xxhash64("user_id"), F.lit(partitions)).cast("int"), "offset": F.col("request_id"),
+              "timestamp": F.col("received_at")}
+    return screened.select("request_id", *[F.when(passed, value).alias(name) for name, value in record.items()],
+                           "route", "field", "reason", "error", passed.alias("accepted"))
 
 
 def publish_to_kafka(records: DataFrame, servers: str) -> None:
@@ -137,15 +134,22 @@ def publish_to_kafka(records: DataFrame, servers: str) -> None:
      .save())
 
 
-def publish_to_files(requests: DataFrame, folder: str, checkpoint: str) -> None:
-    """Screen a stream of requests; append accepted ones as records and rejected ones with their error.
+def publish(requests: DataFrame, folder: str, checkpoint: str | None = None) -> None:
+    """Screen requests and write accepted ones as records and rejected ones with their error.
 
-    ``folder``/records is what the ingestion's file source reads and
-    ``folder``/rejected the list of refusals.  Handles what is available now;
+    ``folder``/accepted=true is what the ingestion's file source reads.  Of a
+    stream, which needs a ``checkpoint``, this handles what is available now;
     after a stop the next call goes on where this one ended.
     """
-    screened = screen(requests)
-    for name, rows in (("records", topic_records(screened)), ("rejected", rejections(screened))):
-        query = (rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
-                 .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
-        query.awaitTermination()
+    rows = responses(screen(requests))
+    if not requests.isStreaming:
+        return rows.write.partitionBy("accepted").parquet(folder)
+    query = (rows.writeStream.format("parquet").partitionBy("accepted").option("path", folder)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def published_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted records of a folder that :func:`publish` wrote."""
+    schema = "request_id long, topic string, key string, event_id string, value string, partition int, offset long, timestamp timestamp, accepted boolean"
+    return spark.read.schema(schema).parquet(folder).where("accepted").drop("accepted")

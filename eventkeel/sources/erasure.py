@@ -7,12 +7,12 @@ removes it, so a run that fails half-way has changed nothing.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeel.functions.uuids import canonical_uuid
+from eventkeel.operators import rollups
 from eventkeel.plans.params import uuid_text
-from eventkeel.sources.store import EVENT_TABLES, EventStore
+from eventkeel.sources.store import EventStore
 from eventkeel.streaming import consumed
 
 WRITER = "erasure"
@@ -21,40 +21,27 @@ WRITER = "erasure"
 def without_users(store: EventStore, user_ids: Iterable[str], root: str) -> EventStore:
     """A copy of ``store`` under the new folder ``root`` without any event of ``user_ids``.
 
-    Ids may be written in any accepted form.  Event tables, compacted months and
-    the batch log keep their batches; quarantined records go if their key is one
-    of the users.  The rollups are counted anew over the rows left.  All offsets
+    Ids may be written in any accepted form.  One anti-join rewrites the records,
+    merged months included; quarantined records go if their key is one of the
+    users.  The rollups are counted anew over the rows left.  All offsets
     consumed so far count as consumed, so reading the records again brings
     nothing back.  Let the running ingestion finish its batch and stop first.
     """
     spark, new = store.spark, EventStore(store.spark, root)
-    if new.exists(new.root):
-        raise ValueError(f"{root} exists already")
+    if not new.read("records").isEmpty():
+        raise ValueError(f"{root} holds a store already")
     users = spark.createDataFrame([(uuid_text("user_id", user),) for user in user_ids], "_erased string").distinct()
+    user = F.when(F.col("table") == "quarantine", canonical_uuid(F.col("key"))).otherwise(F.col("user_id"))
+    kept = store.read("records").join(users, user == F.col("_erased"), "left_anti")
+    new.put(kept, "records", ("user_id", "timestamp", "event_id"))
+    new.put(store.batch_log(), "batch_log")
+    new.put(store.read("merges").where("table = 'records'"), "merges")
+    # Under a writer of its own: a batch that runs again finds its records consumed.
+    new.write(consumed.merged(store.current("offsets")), "offsets", WRITER, 0)
 
-    def kept(rows: DataFrame, user: Column) -> DataFrame:
-        return rows.join(users, user == F.col("_erased"), "left_anti")
-
-    for table in EVENT_TABLES.values():
-        partitions = ["month", "writer_id", "batch_id"]
-        order = [*partitions, "user_id", "timestamp", "event_id"]
-        rows = kept(store.batch_rows(table), F.col("user_id"))
-        new._overwrite(rows.repartitionByRange(*order).sortWithinPartitions(*order), table, partitions)
-        for month in store.compacted_months(table):
-            for gen in store.complete_generations(table, month)[-1:]:
-                store.coverage(table, month, gen).coalesce(1).write.parquet(new.coverage_path(table, month, gen))
-                rows = kept(store.generation(table, month, gen), F.col("user_id")).drop("month")
-                order = ["user_id", "timestamp", "event_id"]
-                (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .write.parquet(new.generation_path(table, month, gen)))
-
-    quarantine = kept(store.quarantine(), canonical_uuid(F.col("key")))
-    new._overwrite(quarantine.repartitionByRange("writer_id", "batch_id", "topic", "partition", "offset"),
-                   "quarantine", ["writer_id", "batch_id"])
-    new._overwrite(store.batch_log().repartitionByRange("writer_id", "batch_id"), "batch_log", ["writer_id", "batch_id"])
-    new.write_partials(new.stored_rows(), WRITER, 0)
-    if store.exists(store.path("exact_hourly")):
+    left = new.stored_rows()
+    new.write(rollups.hourly_click_partials(left), "rollup_hourly", WRITER, 0, ("hour", "product_id"))
+    new.write(rollups.revenue_partials(left), "rollup_revenue", WRITER, 0, ("product_id", "currency"))
+    if not store.read("exact_hourly").isEmpty():
         new.rebuild_exact_rollups()
-    # Under a writer of its own: a batch that runs again finds its records consumed.
-    new.write_consumed_offsets(consumed.merged(store.consumed_offsets(WRITER, 1)), WRITER, 0)
     return new

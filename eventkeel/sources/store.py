@@ -1,55 +1,56 @@
-"""The event store: month-partitioned Parquet tables written in replay-safe batches.
-
-Layout under one root folder::
-
-    clicks/ views/ purchases/      month=<yyyymm>/writer_id=<w>/batch_id=<b>/
-    quarantine/                    writer_id=<w>/batch_id=<b>/
-    rollup_hourly/                 month=<yyyymm>/writer_id=<w>/batch_id=<b>/
-    rollup_revenue/                writer_id=<w>/batch_id=<b>/
-    offsets/                       writer_id=<w>/slot=<0|1>/   (consumed offset ranges per topic partition)
-    batch_log/                     writer_id=<w>/batch_id=<b>/
-    compacted/<table>/month=<m>/gen=<g>/           deduplicated generations
-    compacted/_coverage/table=<t>/month=<m>/gen=<g>/   batches a generation covers
-    merged/<rollup>/gen=<g>/                       rollup partials merged to one row per key
-    merged/_coverage/table=<t>/gen=<g>/            batches a merged rollup covers
-
-Every batch writes its own ``(writer_id, batch_id)`` partitions with dynamic
-partition overwrite, so a batch that runs again replaces its own output and
-nothing else.  ``writer_id`` names one stream checkpoint: batch ids restart
+"""The event store: Parquet tables that the ingestion appends to batch by batch.
+
+Tables under one root folder, each partitioned by what is named::
+
+    records/         table, month       clicks, views, purchases, quarantine and skipped records
+    rollup_hourly/   month              clicks per hour and product, added by each batch
+    rollup_revenue/                     revenue per product and currency, added by each batch
+    exact_hourly/    month              the same over distinct events, as changes made by each batch
+    exact_revenue/
+    offsets/         span               bitmaps of the offsets that a batch consumed
+    batch_log/                          one row per batch, written last
+    merges/                             one row per merge of small batches
+
+Every table is also partitioned by ``writer_id`` and ``batch_id`` and written with
+dynamic partition overwrite, so a batch that runs again replaces its own output
+and nothing else.  ``writer_id`` names one stream checkpoint: batch ids restart
 at 0 with a new checkpoint, so a new checkpoint needs a new writer id.
 
-Reads union the newest complete compacted generation of each month with the
-batches it does not cover; deduplication at read time makes any overlap
-harmless, and a generation becomes visible only once its ``_SUCCESS`` marker
-exists.
+A merge reads finished batches and writes them as a batch of the writer
+``merged``; its row in ``merges`` says up to which batch of every writer readers
+take that instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventkeel import schemas
+from eventkeel.operators import dedup, rollups
+from eventkeel.streaming import consumed
 
+MERGED = "merged"
 EVENT_TABLES = {"click": "clicks", "view": "views", "purchase": "purchases"}
-BATCH_COLUMNS = [StructField("writer_id", StringType()), StructField("batch_id", LongType())]
-MONTH_COLUMN = [StructField("month", IntegerType())]
-
-_TABLE_FIELDS = [f for f in schemas.STORED_RECORD.fields if f.name != "month"]
-TABLE_SCHEMA = StructType(_TABLE_FIELDS + MONTH_COLUMN + BATCH_COLUMNS)
-COMPACTED_SCHEMA = StructType(_TABLE_FIELDS + MONTH_COLUMN)
-COVERAGE_SCHEMA = StructType([StructField("writer_id", StringType()), StructField("batch_id", LongType())])
-OFFSETS_SCHEMA = StructType([StructField("topic", StringType()), StructField("partition", IntegerType()),
-                             StructField("first", LongType()), StructField("last", LongType()),
-                             StructField("batch_id", LongType()), StructField("writer_id", StringType()),
-                             StructField("slot", IntegerType())])
-HOURLY_SCHEMA = StructType(list(schemas.HOURLY_PARTIAL.fields) + MONTH_COLUMN + BATCH_COLUMNS)
-REVENUE_SCHEMA = StructType(list(schemas.REVENUE_PARTIAL.fields) + BATCH_COLUMNS)
-QUARANTINE_SCHEMA = StructType(list(schemas.QUARANTINE.fields) + [StructField("key", StringType())] + BATCH_COLUMNS)
-# Additive rollups: the schema of each one's partials, and the columns that name a row.
-ROLLUPS = {"rollup_hourly": (HOURLY_SCHEMA, ["month", "hour", "product_id"]),
-           "rollup_revenue": (REVENUE_SCHEMA, ["product_id", "currency"])}
+
+_STORED = [field for field in schemas.STORED_RECORD.fields if field.name != "month"]
+_RECORD = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in _STORED) + ", raw string, reason string, key string"
+_BATCH = "writer_id string, batch_id long"
+# Columns of every table; those that partition it come last.
+TABLES = {
+    "records": f"{_RECORD}, table string, month int, {_BATCH}",
+    "rollup_hourly": f"hour timestamp, product_id string, clicks long, month int, {_BATCH}",
+    "rollup_revenue": f"product_id string, currency string, revenue_cents decimal(38,0), {_BATCH}",
+    "exact_hourly": f"hour timestamp, product_id string, clicks long, month int, {_BATCH}",
+    "exact_revenue": f"product_id string, currency string, revenue_cents decimal(38,0), purchases long, {_BATCH}",
+    "offsets": f"topic string, partition int, bucket long, bits binary, span long, {_BATCH}",
+    "batch_log": ("logged_at timestamp, consumed map<string,long>, stored map<string,long>, quarantined map<string,long>, "
+                  f"skipped map<string,long>, bad_payloads long, rows_written map<string,long>, write_seconds double, {_BATCH}"),
+    "merges": f"table string, month int, through map<string,long>, {_BATCH}",
+}
+PARTITIONS = {"records": ["table", "month"], "rollup_hourly": ["month"], "exact_hourly": ["month"], "offsets": ["span"]}
 
 
 class EventStore:
@@ -59,332 +60,123 @@ class EventStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # ------------------------------------------------------------ paths
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return fs.exists(hpath)
-
-    def list_dirs(self, path: str) -> list[str]:
-        """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-        fs, hpath = self._fs(path)
-        if not fs.exists(hpath):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
-    # ------------------------------------------------------------ writes
+    # ------------------------------------------------------------ batches
 
-    def _overwrite(self, df: DataFrame, table: str, partitions: list[str]) -> None:
-        (df.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions)
-         .parquet(self.path(table)))
+    def write(self, rows: DataFrame, table: str, writer_id: str, batch_id: int, order: tuple[str, ...] = (),
+              observe: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write one batch's rows of a table; see :meth:`put`."""
+        self.put(rows.withColumns({"writer_id": F.lit(writer_id), "batch_id": F.lit(batch_id).cast("long")}), table, order, observe)
 
-    def write_events(self, rows: DataFrame, writer_id: str, batch_id: int) -> None:
-        """Write stored event rows of one batch into the three event tables.
+    def put(self, rows: DataFrame, table: str, order: tuple[str, ...] = (),
+            observe: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Write rows that name their batch, sorted by ``order`` in files of a sensible size.
 
-        Rows are sorted by the deduplication key inside each file so Parquet
-        row-group statistics prune point and range reads on user and time.
+        ``observe`` may attach metrics; they are taken in the tasks that write, which count once.
         """
-        tagged = rows.withColumn("writer_id", F.lit(writer_id)).withColumn("batch_id", F.lit(batch_id))
-        for kind, table in EVENT_TABLES.items():
-            # Range partitioning keeps files month-clustered, spreads a large
-            # month over many tasks, and lets adaptive execution merge a small
-            # batch into few files.
-            part = (tagged.where(F.col("event_type") == kind)
-                    .select(*[f.name for f in TABLE_SCHEMA.fields])
-                    .repartitionByRange("month", "user_id", "timestamp")
-                    .sortWithinPartitions("month", "user_id", "timestamp", "event_id"))
-            self._overwrite(part, table, ["month", "writer_id", "batch_id"])
-
-    def write_batch_table(self, df: DataFrame, table: str, writer_id: str, batch_id: int,
-                          by_month: bool = False, order: list[str] | None = None) -> None:
-        """Write one batch's rows of a bookkeeping table (quarantine, partials, offsets, log).
-
-        ``order`` range-partitions rows that may be many (spread over tasks,
-        merged by adaptive execution when few); without it the rows are known
-        to be few and go to one file.
+        columns = [field.split()[0] for field in TABLES[table].split(", ")]
+        parts = PARTITIONS.get(table, []) + ["writer_id", "batch_id"]
+        # Adaptive execution splits large partitions and merges small ones, without sampling the rows first.
+        laid_out = rows.select(columns).hint("rebalance", *parts).sortWithinPartitions(*parts, *order)
+        (observe(laid_out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("parquet.bloom.filter.enabled#event_id", "true").partitionBy(*parts).parquet(self.path(table)))
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of a table, whichever batch or merge wrote them; none before the first batch."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        if not folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], TABLES[table])
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+
+    # ------------------------------------------------------------ what readers see
+
+    def _merges(self, table: str) -> list:
+        """The newest merge of each month of a table (month 0: of the whole table): a short list."""
+        return (self.read("merges").where(F.col("table") == table).groupBy("month")
+                .agg(F.max("batch_id").alias("merge"), F.max_by("through", "batch_id").alias("through")).collect())
+
+    def current(self, table: str) -> DataFrame:
+        """Rows of a table with merged batches in place of those they cover.
+
+        The condition names partition columns only, so other files are not read.
         """
-        tagged = df.withColumn("writer_id", F.lit(writer_id)).withColumn("batch_id", F.lit(batch_id))
-        parts = (["month"] if by_month else []) + ["writer_id", "batch_id"]
-        keys = (["month"] if by_month else []) + (order or [])
-        laid_out = tagged.repartitionByRange(*keys) if keys else tagged.coalesce(1)
-        self._overwrite(laid_out, table, parts)
-
-    def write_partials(self, rows: DataFrame, writer_id: str, batch_id: int) -> None:
-        """Write what one batch of stored rows adds to both additive rollups."""
-        from eventkeel.operators.rollups import hourly_click_partials, revenue_partials
-
-        self.write_batch_table(hourly_click_partials(rows), "rollup_hourly", writer_id, batch_id,
-                               by_month=True, order=["hour", "product_id"])
-        self.write_batch_table(revenue_partials(rows), "rollup_revenue", writer_id, batch_id,
-                               order=["product_id", "currency"])
-
-    # ------------------------------------------------------------ reads
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        if not self.exists(self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-
-    def batch_rows(self, table: str) -> DataFrame:
-        """All batch-written rows of an event table (no generation applied)."""
-        return self._read(table, TABLE_SCHEMA)
-
-    def complete_generations(self, table: str, month: int) -> list[int]:
-        """Compacted generations of a month whose write completed, oldest first."""
-        base = self.path("compacted", table, f"month={month}")
-        gens = [int(d.split("=", 1)[1]) for d in self.list_dirs(base) if d.startswith("gen=")]
-        return sorted(g for g in gens if self.exists(f"{base}/gen={g}/_SUCCESS"))
-
-    def coverage_path(self, table: str, month: int, gen: int) -> str:
-        return self.path("compacted", "_coverage", f"table={table}", f"month={month}", f"gen={gen}")
-
-    def generation_path(self, table: str, month: int, gen: int) -> str:
-        return self.path("compacted", table, f"month={month}", f"gen={gen}")
-
-    def coverage(self, table: str, month: int, gen: int) -> DataFrame:
-        return self.spark.read.schema(COVERAGE_SCHEMA).parquet(self.coverage_path(table, month, gen))
-
-    def generation(self, table: str, month: int, gen: int) -> DataFrame:
-        """Rows of one compacted generation, columns as :data:`eventkeel.schemas.STORED_COLUMNS`."""
-        rows = self.spark.read.schema(COMPACTED_SCHEMA).parquet(self.generation_path(table, month, gen))
-        return rows.withColumn("month", F.lit(month)).select(*schemas.STORED_COLUMNS)
-
-    def compacted_months(self, table: str) -> list[int]:
-        return sorted(int(d.split("=", 1)[1]) for d in self.list_dirs(self.path("compacted", table))
-                      if d.startswith("month="))
-
-    def table(self, table: str) -> DataFrame:
-        """Rows of one event table as readers see them.
-
-        Per month with a complete generation: that generation plus the batches
-        it does not cover; other months: all batches.  Columns as
-        :data:`eventkeel.schemas.STORED_COLUMNS`.
-        """
-        cols = schemas.STORED_COLUMNS
-        compacted = {month: gens[-1] for month in self.compacted_months(table)
-                     if (gens := self.complete_generations(table, month))}
-        batches = self.batch_rows(table)
-        out = (batches.where(~F.col("month").isin(*compacted)) if compacted else batches).select(*cols)
-        for month, gen in compacted.items():
-            out = out.unionByName(self.generation(table, month, gen))
-            newer = self._uncovered_batches(table, month, gen)
-            if newer:
-                rows = self.spark.read.schema(TABLE_SCHEMA).option("basePath", self.path(table)).parquet(*newer)
-                out = out.unionByName(rows.select(*cols))
-        return out
-
-    def _uncovered_batches(self, table: str, month: int, gen: int) -> list[str]:
-        """Folders of a month's batches that came after a generation, so that only these are scanned."""
-        covered = {(r.writer_id, r.batch_id) for r in self.coverage(table, month, gen).collect()}
-        base = self.path(table, f"month={month}")
-        return [f"{base}/{writer}/{batch}" for writer in self.list_dirs(base) for batch in self.list_dirs(f"{base}/{writer}")
-                if (writer.split("=", 1)[1], int(batch.split("=", 1)[1])) not in covered]
-
-    def stored_rows(self) -> DataFrame:
-        """Every row the ingestion stored, copies included, whether compacted since or not."""
-        tables = [self.batch_rows(table).select(*schemas.STORED_COLUMNS) for table in EVENT_TABLES.values()]
-        return tables[0].unionByName(tables[1]).unionByName(tables[2])
+        merged = F.col("writer_id") == MERGED
+        seen: Column = ~merged
+        for row in self._merges(table):
+            covered = F.create_map(*[F.lit(x) for pair in row.through.items() for x in pair])
+            newest = (merged & (F.col("batch_id") == row.merge)) | (
+                ~merged & (F.col("batch_id") > F.coalesce(F.try_element_at(covered, F.col("writer_id")), F.lit(-1))))
+            seen = newest if row.month == 0 else F.when(F.col("month") == row.month, newest).otherwise(seen)
+        return self.read(table).where(seen)
 
     def events(self) -> DataFrame:
-        """Stored event rows of all three tables."""
-        out = None
-        for table in EVENT_TABLES.values():
-            t = self.table(table)
-            out = t if out is None else out.unionByName(t)
-        return out
+        """Stored events of all three tables, for reads that remove copies themselves."""
+        return self.current("records").where(F.col("table").isin(*EVENT_TABLES.values())).select(*schemas.STORED_COLUMNS)
+
+    def stored_rows(self) -> DataFrame:
+        """Every event row the ingestion stored, copies included, whether merged since or not."""
+        return (self.read("records").where(F.col("table").isin(*EVENT_TABLES.values()) & (F.col("writer_id") != MERGED))
+                .select(*schemas.STORED_COLUMNS))
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA)
+        return self.read("records").where("table = 'quarantine'").select(*schemas.QUARANTINE.fieldNames(), "key")
+
+    def batch_log(self) -> DataFrame:
+        return self.read("batch_log")
 
     def hourly_partials(self) -> DataFrame:
         """Clicks per hour and product, still to be summed over the rows of a key."""
-        return self._partials("rollup_hourly", self.merged_generations("rollup_hourly"))
+        return self.current("rollup_hourly").drop("writer_id", "batch_id")
 
     def revenue_partials(self) -> DataFrame:
         """Revenue per product and currency, still to be summed over the rows of a key."""
-        return self._partials("rollup_revenue", self.merged_generations("rollup_revenue"))
-
-    def offsets(self) -> DataFrame:
-        return self._read("offsets", OFFSETS_SCHEMA)
-
-    def consumed_offsets(self, writer_id: str, before_batch: int) -> DataFrame:
-        """Offset ranges that all writers have consumed: topic, partition, first, last.
-
-        For ``writer_id`` as of the batch before ``before_batch``, so that a batch
-        which runs again finds its own records new.
-        """
-        states = self.offsets().where((F.col("writer_id") != writer_id) | (F.col("batch_id") < before_batch))
-        newest = states.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id"))
-        return states.join(newest, ["writer_id", "batch_id"]).select("topic", "partition", "first", "last")
-
-    def write_consumed_offsets(self, ranges: DataFrame, writer_id: str, batch_id: int) -> None:
-        """Keep the ranges consumed up to ``batch_id``.
-
-        Two slots per writer take turns, so the state of the batch before stays
-        until the next one is complete and the folder doesn't grow.
-        """
-        tagged = (ranges.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                  .withColumn("writer_id", F.lit(writer_id)).withColumn("slot", F.lit(batch_id % 2)))
-        self._overwrite(tagged.coalesce(1), "offsets", ["writer_id", "slot"])
-
-    def batch_log(self) -> DataFrame:
-        from eventkeel.streaming.ingest import BATCH_LOG_SCHEMA
-
-        return self._read("batch_log", StructType(list(BATCH_LOG_SCHEMA.fields) + BATCH_COLUMNS))
-
-    # ------------------------------------------------------------ merged rollups
-
-    def merged_generations(self, rollup: str) -> list[int]:
-        """Merged generations of a rollup whose write completed, oldest first."""
-        base = self.path("merged", rollup)
-        return sorted(int(d.split("=", 1)[1]) for d in self.list_dirs(base)
-                      if d.startswith("gen=") and self.exists(f"{base}/{d}/_SUCCESS"))
-
-    def _merged_coverage(self, rollup: str, gen: int) -> set[tuple[str, int]]:
-        rows = self.spark.read.schema(COVERAGE_SCHEMA).parquet(
-            self.path("merged", "_coverage", f"table={rollup}", f"gen={gen}"))
-        return {(r.writer_id, r.batch_id) for r in rows.collect()}
-
-    def _partials(self, rollup: str, generations: list[int], only: set[tuple[str, int]] | None = None) -> DataFrame:
-        """The newest of ``generations`` and the partials it does not cover (of the batches ``only``, if given)."""
-        schema, _ = ROLLUPS[rollup]
-        columns = [f for f in schema.fields if f not in BATCH_COLUMNS]
-        names = [f.name for f in columns]
-        if not generations and only is None:
-            return self._read(rollup, schema).select(*names)
-        covered = self._merged_coverage(rollup, generations[-1]) if generations else set()
-        root = self.path(rollup)
-        months = [f"{root}/{d}" for d in self.list_dirs(root) if d.startswith("month=")] if "month" in names else [root]
-        folders = [(writer, batch, f"{month}/{writer}/{batch}") for month in months
-                   for writer in self.list_dirs(month) if writer.startswith("writer_id=")
-                   for batch in self.list_dirs(f"{month}/{writer}") if batch.startswith("batch_id=")]
-        newer = [path for writer, batch, path in folders
-                 if (key := (writer.split("=", 1)[1], int(batch.split("=", 1)[1]))) not in covered
-                 and (only is None or key in only)]
-        out = self.spark.createDataFrame([], StructType(columns))
-        if generations:
-            out = self.spark.read.schema(StructType(columns)).parquet(self.path("merged", rollup, f"gen={generations[-1]}"))
-        if newer:
-            out = out.unionByName(self.spark.read.schema(schema).option("basePath", root).parquet(*newer).select(*names))
-        return out
-
-    def compact_rollups(self) -> dict[str, int]:
-        """Merge the partials of both additive rollups to one row per key.
-
-        Only batches with a log row are merged: the log is a batch's last write, so
-        its partials are complete.  The list of covered batches is written first
-        and the merged rows count once their ``_SUCCESS`` marker exists; from then
-        on readers leave the covered partials out.  These stay until an operator
-        removes them.  Returns the new generation number per rollup.
-        """
-        complete = self.batch_log().select("writer_id", "batch_id").distinct()
-        made = {}
-        for rollup, (schema, keys) in ROLLUPS.items():
-            old = self.merged_generations(rollup)
-            coverage = self.path("merged", "_coverage", f"table={rollup}")
-            # Failed attempts have left their coverage behind: their numbers are not used again.
-            gen = max([int(d.split("=", 1)[1]) for d in self.list_dirs(coverage)], default=0) + 1
-            complete.coalesce(1).write.parquet(f"{coverage}/gen={gen}")
-            partials = self._partials(rollup, old, self._merged_coverage(rollup, gen))
-            value = next(name for name in partials.columns if name not in keys)
-            merged = partials.groupBy(*keys).agg(F.sum(value).cast(schema[value].dataType).alias(value))
-            writer = merged.repartitionByRange(*keys).write
-            (writer.partitionBy("month") if "month" in keys else writer).parquet(self.path("merged", rollup, f"gen={gen}"))
-            made[rollup] = gen
-        return made
-
-    # ------------------------------------------------------------ exact rollups
-
-    def rebuild_exact_rollups(self, months: list[int] | None = None) -> None:
-        """Rebuild the exact rollups from deduplicated events.
-
-        The hourly click rollup is written partitioned by month with dynamic
-        overwrite, so only rebuilt months are replaced (all months when
-        ``months`` is None).  The revenue rollup has no time key and is
-        rebuilt whole, replacing the previous rebuild.
-        """
-        from eventkeel.operators.dedup import dedup_events
-        from eventkeel.operators.rollups import hourly_click_partials, revenue_partials
-
-        events = self.events()
-        final = dedup_events(events)
-        hourly_source = final if months is None else final.where(F.col("month").isin(*months))
-        hourly = hourly_click_partials(hourly_source).repartitionByRange("month", "hour", "product_id")
-        (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.path("exact_hourly")))
-        (revenue_partials(final).repartitionByRange("product_id", "currency")
-         .write.mode("overwrite").parquet(self.path("exact_revenue")))
+        return self.current("rollup_revenue").drop("writer_id", "batch_id")
 
     def exact_hourly(self) -> DataFrame:
-        return self._read("exact_hourly", StructType(list(schemas.HOURLY_PARTIAL.fields) + MONTH_COLUMN))
+        """Clicks of distinct events per hour and product."""
+        return rollups.merge_hourly(self.current("exact_hourly")).where("clicks > 0")
 
     def exact_revenue(self) -> DataFrame:
-        return self._read("exact_revenue", schemas.REVENUE_PARTIAL)
+        """Revenue of distinct events per product and currency."""
+        return rollups.merge_exact_revenue(self.current("exact_revenue")).where("purchases > 0").drop("purchases")
 
-    # ------------------------------------------------------------ compaction
+    # ------------------------------------------------------------ merges
 
-    def compact_month(self, month: int) -> dict[str, int]:
-        """Write a deduplicated generation of ``month`` for every event table.
+    def _merge(self, table: str, merge: Callable[[DataFrame], DataFrame], month: int = 0, order: tuple[str, ...] = ()) -> None:
+        """Write what ``merge`` makes of the finished batches of a table, for readers to take instead.
 
-        The generation holds the deduplicated rows of everything readers see
-        for the month now (the previous generation and the batches it does
-        not cover), sorted by user_id, timestamp, event_id.  Its coverage --
-        the previous coverage plus every batch read -- is written first; the
-        data write's ``_SUCCESS`` marker then makes it visible, so readers
-        switch atomically and a crash leaves the previous state intact.  Old
-        batch folders stay until an operator removes them.  Returns the new
-        generation number per table.
+        A batch is finished once it is in the log.  The row in ``merges`` is
+        written last: until then readers see the batches as before.  These stay
+        until an operator removes them.
         """
-        from eventkeel.operators.dedup import dedup_events
-
-        made = {}
-        for table in EVENT_TABLES.values():
-            batches = self.batch_rows(table).where(F.col("month") == month)
-            read_now = batches.select("writer_id", "batch_id").distinct()
-            gens = self.complete_generations(table, month)
-            all_gens = [int(d.split("=", 1)[1]) for d in
-                        self.list_dirs(self.path("compacted", table, f"month={month}")) if d.startswith("gen=")]
-            gen = (max(all_gens) + 1) if all_gens else 1
-            if gens:
-                old_cov = self.coverage(table, month, gens[-1])
-                old_rows = self.generation(table, month, gens[-1])
-                coverage = old_cov.unionByName(read_now).distinct()
-            else:
-                coverage = read_now
-            # Freeze the batch list first: batches landing meanwhile stay uncovered.
-            coverage = coverage.coalesce(1)
-            coverage.write.mode("overwrite").parquet(self.coverage_path(table, month, gen))
-            frozen = self.coverage(table, month, gen)
-            if gens:
-                uncovered_now = batches.join(old_cov, ["writer_id", "batch_id"], "left_anti") \
-                    .join(frozen, ["writer_id", "batch_id"], "left_semi")
-                source = old_rows.unionByName(uncovered_now.select(*schemas.STORED_COLUMNS))
-            else:
-                source = batches.join(frozen, ["writer_id", "batch_id"], "left_semi") \
-                    .select(*schemas.STORED_COLUMNS)
-            kept = self._dedup_keep_coordinates(source)
-            (kept.repartitionByRange("user_id", "timestamp", "event_id")
-             .sortWithinPartitions("user_id", "timestamp", "event_id")
-             .select(*[f.name for f in COMPACTED_SCHEMA.fields if f.name != "month"])
-             .write.mode("overwrite").parquet(self.generation_path(table, month, gen)))
-            made[table] = gen
-        return made
-
-    @staticmethod
-    def _dedup_keep_coordinates(rows: DataFrame) -> DataFrame:
-        from pyspark.sql import Window
-
-        from eventkeel.operators.dedup import last_write_first, partition_key
-
-        window = Window.partitionBy(*partition_key(rows)).orderBy(*last_write_first())
-        return rows.withColumn("_rn", F.row_number().over(window)).where("_rn = 1").drop("_rn")
+        through = {r.writer_id: r.batch_id for r in self.batch_log().groupBy("writer_id").agg(F.max("batch_id").alias("batch_id")).collect()}
+        finished = F.lit(False)
+        for writer, last in through.items():
+            finished = finished | ((F.col("writer_id") == writer) & (F.col("batch_id") <= last))
+        rows = self.current(table).where((F.col("writer_id") == MERGED) | finished)
+        number = 1 + (self.read("merges").agg(F.max("batch_id")).first()[0] or 0)
+        self.write(merge(rows if month == 0 else rows.where(F.col("month") == month)), table, MERGED, number, order)
+        self.write(self.spark.createDataFrame([(table, month, through)], "table string, month int, through map<string,long>"),
+                   "merges", MERGED, number)
+
+    def compact_month(self, month: int) -> None:
+        """Merge a month of the event tables into distinct events, sorted for reads by user and time."""
+        self._merge("records", dedup.last_copies, month, ("user_id", "timestamp", "event_id"))
+
+    def compact_rollups(self) -> None:
+        """Merge what the batches added to each rollup to one row per key."""
+        self._merge("rollup_hourly", lambda rows: rollups.merge_hourly(rows, "month"), order=("hour", "product_id"))
+        self._merge("rollup_revenue", rollups.merge_revenue, order=("product_id", "currency"))
+
+    def compact_offsets(self) -> None:
+        """Merge the bitmaps of consumed offsets to one per bucket."""
+        self._merge("offsets", consumed.merged)
+
+    def rebuild_exact_rollups(self) -> None:
+        """Count the rollups over distinct events anew, instead of what the batches have added so far."""
+        events = dedup.last_copies(self.events()).withColumns({"sign": F.lit(1), "revenue_cents": rollups.line_revenue()})
+        self._merge("exact_hourly", lambda _: rollups.exact_hourly_changes(events), order=("hour", "product_id"))
+        self._merge("exact_revenue", lambda _: rollups.exact_revenue_changes(events), order=("product_id", "currency"))

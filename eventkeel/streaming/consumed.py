@@ -1,48 +1,40 @@
-"""Which record offsets have been consumed, as ranges per topic partition.
+"""Which record offsets have been consumed, as bitmaps.
 
-A range (topic, partition, first, last) says that every offset from first to
-last was consumed.  Records that arrive in offset order leave one range per
-topic partition; records that arrive in any other order leave gaps, and a gap's
-records are still new when they come.
+A bitmap covers a bucket of 32,768 offsets of one topic partition, whatever gaps
+there are between them.  Buckets are grouped into spans by which the table of
+bitmaps is partitioned, so a batch reads and writes only what lies near its own
+offsets.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGES = "topic string, partition int, first bigint, last bigint"
-_PARTITION = ["topic", "partition"]
-_BITS = 16  # 2**16 offsets are numbered, or compared with ranges, together
+_KEY = ["topic", "partition", "bucket"]
+_SPAN_BITS = 5  # buckets in a span
 
 
-def ranges_of(records: DataFrame) -> DataFrame:
-    """Ranges of consecutive offsets among ``records``."""
-    bucket = F.shiftright("offset", _BITS).alias("bucket")
-    offsets = records.select(*_PARTITION, "offset", bucket).distinct()
-    place = F.row_number().over(Window.partitionBy(*_PARTITION, "bucket").orderBy("offset"))
-    return merged(offsets.withColumn("run", F.col("offset").bitwiseAND((1 << _BITS) - 1) - place)
-                  .groupBy(*_PARTITION, "bucket", "run")
-                  .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-                  .select(*_PARTITION, "first", "last"))
+def _placed(records: DataFrame) -> DataFrame:
+    bucket = F.bitmap_bucket_number("offset")
+    return records.withColumns({"bucket": bucket, "span": F.shiftright(bucket, _SPAN_BITS)})
 
 
-def merged(ranges: DataFrame) -> DataFrame:
-    """Join ranges that overlap or touch."""
-    order = Window.partitionBy(*_PARTITION).orderBy("first", "last")
-    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when((F.col("first") > F.col("reached")) & (F.col("first") - 1 > F.col("reached")), 1).otherwise(0)
-    return (ranges.withColumn("reached", reached)
-            .withColumn("run", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*_PARTITION, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .select(*_PARTITION, "first", "last"))
+def bitmaps(records: DataFrame) -> DataFrame:
+    """The offsets of ``records``: topic, partition, bucket, span, bits."""
+    return _placed(records).groupBy(*_KEY, "span").agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+
+
+def merged(consumed: DataFrame) -> DataFrame:
+    """One bitmap per bucket."""
+    return consumed.groupBy(*_KEY, "span").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
 def not_consumed(records: DataFrame, consumed: DataFrame) -> DataFrame:
-    """``records`` whose offset lies in none of the ``consumed`` ranges."""
-    span = records.groupBy(*_PARTITION).agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
-    near = (consumed.join(span, _PARTITION).where("last >= low and first <= high")
-            .select(*_PARTITION, F.greatest("first", "low").alias("first"), F.least("last", "high").alias("last")))
-    near = near.select("*", F.explode(F.sequence(F.shiftright("first", _BITS), F.shiftright("last", _BITS))).alias("bucket")).alias("c")
-    r = records.withColumn("_bucket", F.shiftright("offset", _BITS)).alias("r")
-    same = ((F.col("r.topic") == F.col("c.topic")) & (F.col("r.partition") == F.col("c.partition"))
-            & (F.col("r._bucket") == F.col("c.bucket")))
-    return r.join(near, same & F.col("r.offset").between(F.col("c.first"), F.col("c.last")), "left_anti").drop("_bucket")
+    """``records`` whose offset is in none of the bitmaps ``consumed``."""
+    placed = _placed(records)
+    # One number for about a million offsets: a short list, which prunes the partitions of the table.
+    spans = [row.span for row in placed.select("span").distinct().collect()]
+    near = merged(consumed.where(F.col("span").isin(spans))).drop("span")
+    position = F.bitmap_bit_position("offset")
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    seen = F.coalesce(F.getbit(byte, (position % 8).cast("int")), F.lit(0)) == 1
+    return placed.join(near, _KEY, "left").where(~seen).select(*records.columns)

@@ -2,16 +2,16 @@
 
 Each micro-batch, in ``foreachBatch``:
 
-1. drops records that an earlier batch consumed (their offset lies in a consumed
-   range of their topic partition; a consumer restart re-reads from the last
-   committed offset) and copies inside the batch (equal topic, partition,
-   offset).  Batches may come in any order of offsets;
-2. decodes the rest in one pass into stored rows, quarantined records and
-   records of other topics (counted, skipped);
-3. writes the event tables, quarantine, the two additive rollup partials, the
-   offsets and finally one batch-log row -- all into the batch's own
-   ``(writer_id, batch_id)`` partitions with dynamic overwrite, so a batch that
-   runs again after a failure replaces its own output;
+1. drops records that an earlier batch consumed (a consumer restart re-reads from
+   the last committed offset) and copies inside the batch (equal topic,
+   partition, offset).  Batches may come in any order of offsets;
+2. decodes the rest and writes every record to its table in one pass: clicks,
+   views, purchases, quarantine, or skipped for other topics.  The counts of the
+   batch log are observed during this write;
+3. adds to the rollups and the consumed offsets, from the few columns of the
+   written rows that these need, and finally writes one batch-log row -- all into
+   the batch's own partitions, so a batch that runs again after a failure
+   replaces its own output;
 4. returns, and only then does Spark commit the batch in the checkpoint.
 
 Nothing here uses a watermark: late events are stored and update their old
@@ -25,71 +25,73 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DoubleType, LongType, MapType, StringType, StructField, StructType,
-                               TimestampType)
 
 from eventkeel import schemas
-from eventkeel.operators import decode
-from eventkeel.sources.store import EventStore
+from eventkeel.operators import decode, rollups
+from eventkeel.sources.store import EVENT_TABLES, TABLES, EventStore
 from eventkeel.streaming import consumed
 
-BATCH_LOG_SCHEMA = StructType([
-    StructField("logged_at", TimestampType()),
-    StructField("consumed", MapType(StringType(), LongType())),
-    StructField("stored", MapType(StringType(), LongType())),
-    StructField("quarantined", MapType(StringType(), LongType())),
-    StructField("skipped", MapType(StringType(), LongType())),
-    StructField("bad_payloads", LongType()),
-    StructField("rows_written", MapType(StringType(), LongType())),
-    StructField("write_seconds", DoubleType()),
-])
 
-
-def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, store: EventStore, writer_id: str, exact_rollups: bool = False) -> None:
     """Ingest one micro-batch of records (see the module description)."""
-    before = store.consumed_offsets(writer_id, batch_id)
+    # Without this batch and later ones, so that a batch which runs again finds its own records new.
+    before = store.current("offsets").where((F.col("writer_id") != writer_id) | (F.col("batch_id") < batch_id))
     records = decode.distinct_records(consumed.not_consumed(batch, before))
-    write_batch(decode.classify_records(records), batch_id, store, writer_id, before)
+    write_batch(decode.routed_rows(decode.classify_records(records)), batch_id, store, writer_id, True, exact_rollups)
 
 
-def write_batch(classified: DataFrame, batch_id: int, store: EventStore, writer_id: str,
-                before: DataFrame | None = None) -> None:
-    """Write one batch of decoded records (as of :func:`decode.classify_records`) into all tables of the store.
+def write_batch(rows: DataFrame, batch_id: int, store: EventStore, writer_id: str, keep_offsets: bool = False,
+                exact_rollups: bool = False) -> None:
+    """Write one batch of rows (as of :func:`decode.routed_rows`) and all that follows from them.
 
-    ``before`` holds the offset ranges consumed earlier; without it the records
-    come from no topic and no offsets are kept.
+    ``keep_offsets`` notes their offsets as consumed, for records of a topic.
+    ``exact_rollups`` also maintains the rollups over distinct events; only one
+    batch may then be written at a time, by whichever writer.
     """
     started = time.time()
-    classified = classified.persist()
-    try:
-        stored = decode.stored_rows(classified)
-        store.write_events(stored, writer_id, batch_id)
-        store.write_batch_table(decode.quarantine_rows(classified), "quarantine", writer_id, batch_id,
-                                order=["topic", "partition", "offset"])
-        store.write_partials(stored, writer_id, batch_id)
-        if before is not None:
-            store.write_consumed_offsets(
-                consumed.merged(consumed.ranges_of(classified).unionByName(before)), writer_id, batch_id)
-        counts = (classified.groupBy("topic").agg(
-            F.count(F.lit(1)).alias("consumed"),
-            F.count_if(F.col("event_type").isNotNull() & F.col("decode_error").isNull()).alias("stored"),
-            F.count_if(F.col("event_type").isNotNull() & F.col("decode_error").isNotNull()).alias("quarantined"),
-            F.count_if(F.col("event_type").isNull()).alias("skipped")).collect())
-    finally:
-        classified.unpersist()
-    # Per-topic counts: one row per topic name, a small bounded list.
-    by_topic = {name: {r["topic"]: r[name] for r in counts}
-                for name in ("consumed", "stored", "quarantined", "skipped")}
-    kinds = {t: k for t, k in decode.TOPIC_KINDS.items()}
-    rows_written = {f"{kinds[t]}s": n for t, n in by_topic["stored"].items() if t in kinds}
-    log = store.spark.createDataFrame([(
-        None, by_topic["consumed"], by_topic["stored"], by_topic["quarantined"], by_topic["skipped"],
-        sum(by_topic["quarantined"].values()), rows_written, time.time() - started)],
-        BATCH_LOG_SCHEMA).withColumn("logged_at", F.current_timestamp())
-    store.write_batch_table(log, "batch_log", writer_id, batch_id)
+    counts = Observation()
+    topics = {f"{table}/{topic}": (F.col("table") == table) & (F.col("topic") == topic)
+              for topic, kind in decode.TOPIC_KINDS.items() for table in (EVENT_TABLES[kind], "quarantine")}
+    store.write(rows, "records", writer_id, batch_id, ("user_id", "timestamp", "event_id"), observe=lambda df: df.observe(
+        counts, F.count_if(F.col("table") == "skipped").alias("skipped"), *[F.count_if(at).alias(name) for name, at in topics.items()]))
+    found = counts.get
+    written = store.read("records").where((F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id))
+    events = written.where(F.col("table").isin(*EVENT_TABLES.values()))
+
+    store.write(rollups.hourly_click_partials(events), "rollup_hourly", writer_id, batch_id, ("hour", "product_id"))
+    store.write(rollups.revenue_partials(events), "rollup_revenue", writer_id, batch_id, ("product_id", "currency"))
+    if exact_rollups:
+        update_exact_rollups(events, batch_id, store, writer_id)
+    if keep_offsets:
+        store.write(consumed.bitmaps(written), "offsets", writer_id, batch_id)
+
+    # Names of other topics aren't known beforehand; their records have a partition of their own.
+    skipped = {r.topic: r["count"] for r in written.where("table = 'skipped'").groupBy("topic").count().collect()} if found["skipped"] else {}
+    stored = {topic: found[f"{EVENT_TABLES[kind]}/{topic}"] for topic, kind in decode.TOPIC_KINDS.items()}
+    quarantined = {topic: found[f"quarantine/{topic}"] for topic in decode.TOPIC_KINDS}
+    every = {topic: stored.get(topic, 0) + quarantined.get(topic, 0) + skipped.get(topic, 0) for topic in [*stored, *skipped]}
+    by_table = {EVENT_TABLES[decode.TOPIC_KINDS[topic]]: n for topic, n in stored.items()}
+    log = store.spark.createDataFrame(
+        [(every, stored, quarantined, skipped, sum(quarantined.values()), by_table, time.time() - started)],
+        TABLES["batch_log"].removeprefix("logged_at timestamp, ").split(", writer_id")[0])
+    store.write(log.withColumn("logged_at", F.current_timestamp()), "batch_log", writer_id, batch_id)
+
+
+def update_exact_rollups(events: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
+    """Correct the rollups over distinct events by what the stored ``events`` of one batch change.
+
+    Reads the months that the batch touches, and of these only the rows with an
+    event of the batch go on.
+    """
+    months = [row.month for row in events.select("month").distinct().collect()]
+    other = (F.col("writer_id") != writer_id) | (F.col("batch_id") != batch_id)
+    earlier = store.current("records").where(F.col("table").isin(*EVENT_TABLES.values()) & F.col("month").isin(months) & other)
+    changes = rollups.winner_changes(earlier.select(*schemas.STORED_COLUMNS), events.select(*schemas.STORED_COLUMNS))
+    store.write(rollups.exact_hourly_changes(changes), "exact_hourly", writer_id, batch_id, ("hour", "product_id"))
+    store.write(rollups.exact_revenue_changes(changes), "exact_revenue", writer_id, batch_id, ("product_id", "currency"))
 
 
 def start_ingest(records: DataFrame, store: EventStore, writer_id: str, checkpoint: str,

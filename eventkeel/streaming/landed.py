@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventkeel.functions.uuids import uuid_from_key
 from eventkeel.operators import rules
-from eventkeel.operators.decode import KIND_TOPICS, decode_frame
+from eventkeel.operators.decode import KIND_TOPICS, decode_frame, routed_rows
 from eventkeel.sources.store import EventStore
 from eventkeel.streaming import ingest
 
@@ -71,7 +71,8 @@ def classify_lines(lines: DataFrame, now: Column | None = None) -> DataFrame:
 def process_lines(lines: DataFrame, batch_id: int, store: EventStore, writer_id: str,
                   now: datetime | None = None) -> None:
     """Store one micro-batch of landed lines; a batch that runs again replaces its own rows."""
-    ingest.write_batch(classify_lines(lines, None if now is None else F.lit(now)), batch_id, store, writer_id)
+    classified = classify_lines(lines, None if now is None else F.lit(now))
+    ingest.write_batch(routed_rows(classified), batch_id, store, writer_id)
 
 
 def ingest_available(spark: SparkSession, folder: str, store: EventStore, writer_id: str, checkpoint: str,

@@ -3,17 +3,19 @@
 Unlike the store path, this view trades completeness for bounded state: events
 are deduplicated only within a watermark on event time, and events arriving
 later than the watermark are dropped, as are events dated more than five minutes
-after their arrival.  Each (minute, event_type) count is
-emitted once, when the watermark passes the end of its minute.
+after their arrival.  Every batch writes the counts that it has changed, so the
+minute under way is there at once; counts only grow, so the greatest is current.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventkeel import schemas
 from eventkeel.operators import decode
 
+SCHEMA = "minute timestamp, event_type string, events bigint, batch_id bigint"
+
 
 def minute_counts(records: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Streaming per-minute counts by event type: minute, event_type, events."""
@@ -30,9 +32,17 @@ def minute_counts(records: DataFrame, watermark: str = "10 minutes") -> DataFram
 
 def start_minute_counts(records: DataFrame, output: str, checkpoint: str, watermark: str = "10 minutes",
                         trigger: dict | None = None) -> StreamingQuery:
-    """Append closed minutes to a Parquet folder."""
+    """Keep the counts in a Parquet folder; a batch that runs again replaces its own rows."""
+    def write(counts: DataFrame, batch_id: int) -> None:
+        (counts.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output))
+
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (minute_counts(records, watermark).writeStream
-            .outputMode("append").format("parquet")
-            .option("path", output).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    return (minute_counts(records, watermark).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def current_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts as of the last batch: minute, event_type, events."""
+    return (spark.read.schema(SCHEMA).parquet(output)
+            .groupBy("minute", "event_type").agg(F.max("events").alias("events")))

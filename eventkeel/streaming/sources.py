@@ -12,15 +12,16 @@ from eventkeel.operators.decode import TOPIC_KINDS
 
 
 def file_records(spark: SparkSession, folder: str, table: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int = 4 << 30) -> DataFrame:
     """Records landed as Parquet files in ``folder`` (explicit schema, no inference).
 
+    A backlog arrives in batches of about ``max_bytes_per_trigger``; a single
+    larger file is a batch of its own.
+
     With ``table``, those of the Parquet table of this name in ``folder``, be it
     one file or a folder of part files.
     """
-    reader = spark.readStream.schema(schemas.EVENT_RECORDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.EVENT_RECORDS).option("maxBytesPerTrigger", max_bytes_per_trigger)
     # As a pattern the path may name a file as well as a folder.
     return reader.parquet(f"{folder.rstrip('/')}/{{{table}.parquet}}" if table else folder)
 

@@ -102,5 +102,5 @@ def test_live_counts_go_on_after_an_event_from_the_future(spark, tmp_path):
         land(offset, stamp)
         live_counts.start_minute_counts(sources.file_records(spark, f"{tmp_path}/in"), f"{tmp_path}/out",
                                         f"{tmp_path}/ck", trigger={"availableNow": True}).awaitTermination()
-    got = spark.read.parquet(f"{tmp_path}/out").collect()
-    assert [(r.minute.minute, r.events) for r in got] == [(0, 1)]
+    got = live_counts.current_counts(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.minute.minute, r.events) for r in got) == [(0, 1), (59, 1)]

@@ -63,7 +63,7 @@ def test_errors_and_content_type(spark):
     assert rej[1]["error"] == "invalid event: quantity: must be >= 1"
     assert (rej[2]["field"], rej[2]["error"]) == (None, "Validation error")
     assert set(rej) == {1, 2}
-    accepted = ingest_http.accepted_records(screened).collect()
+    accepted = ingest_http.responses(screened).where("accepted").collect()
     assert [r["request_id"] for r in accepted] == [3]
     counts = {(r["route"], r["outcome"]): r["requests"] for r in ingest_http.reject_counts(screened).collect()}
     assert counts == {(PURCHASE, "quantity"): 1, (CLICK, "malformed"): 1, (CLICK, "pass"): 1}
@@ -76,7 +76,7 @@ def test_accepted_wire_value(spark):
                     timestamp="2026-07-06T15:59:00.123456789+02:00")
     del body["event_id"]
     df = requests(spark, [(7, PURCHASE, body), (8, VIEW, view(referrer=None)), (9, CLICK, click())])
-    rows = {r["request_id"]: r for r in ingest_http.accepted_records(ingest_http.screen(df)).collect()}
+    rows = {r["request_id"]: r for r in ingest_http.responses(ingest_http.screen(df)).where("accepted").collect()}
     p = json.loads(rows[7]["value"])
     assert rows[7]["topic"] == "events.purchases"
     assert rows[7]["key"] == "a1a1a1a1-0000-4000-8000-000000000001" == p["user_id"]

@@ -1,13 +1,18 @@
 """Replay safety, restart and compaction of the event store."""
 
+import random
 import tempfile
+from datetime import timedelta
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventkeel.operators import dedup
+from eventkeel import jobs
+from eventkeel.operators import dedup, rollups
 from eventkeel.sources.store import EventStore
-from eventkeel.streaming import ingest
-from tests.helpers import click, purchase, records, view
+from eventkeel.streaming import ingest, sources
+from tests.helpers import ARRIVAL, click, purchase, records, view
 
 
 def fresh_store(spark):
@@ -69,7 +74,7 @@ def test_compaction_keeps_reads_and_is_repeatable(spark):
     store.compact_month(202607)
     store.compact_month(202607)
     assert dedup.dedup_events(store.events()).count() == 4
-    assert store.complete_generations("clicks", 202607) == [1, 2, 3]
+    assert store.events().count() == 4 and store.stored_rows().count() == 5
 
 
 def test_streaming_ingest_end_to_end(spark, tmp_path):
@@ -86,59 +91,151 @@ def test_streaming_ingest_end_to_end(spark, tmp_path):
 
 def test_failure_between_table_writes_then_rerun(spark):
     store = fresh_store(spark)
-    calls = {"n": 0}
-    original = store.write_batch_table
+    original = store.put
 
-    def failing(df, table, *args, **kwargs):
-        calls["n"] += 1
-        if table == "rollup_hourly" and calls["n"] < 10:
+    def failing(rows, table, *args):
+        if table == "rollup_revenue":
             raise RuntimeError("injected failure after the event tables were written")
-        return original(df, table, *args, **kwargs)
+        original(rows, table, *args)
 
-    store.write_batch_table = failing
-    try:
+    store.put = failing
+    with pytest.raises(RuntimeError):
         ingest.process_batch(batch_a(spark), 0, store, "w1")
-    except RuntimeError:
-        pass
-    assert store.events().count() == 3          # first writes landed
-    calls["n"] = 100                              # the re-run succeeds
+    assert store.events().count() == 3 and store.batch_log().count() == 0
+    store.put = original
     ingest.process_batch(batch_a(spark), 0, store, "w1")
     assert store.events().count() == 3
     assert store.hourly_partials().agg(F.sum("clicks")).collect()[0][0] == 1
     assert store.batch_log().count() == 1
 
 
-def test_exact_rollups_rebuild_replaces_months(spark):
-    store = fresh_store(spark)
-    ingest.process_batch(batch_a(spark), 0, store, "w1")
-    retry = records(spark, [("events.clicks", click(), 0, 2)])   # client retry: same event again
-    ingest.process_batch(retry, 1, store, "w1")
-    store.rebuild_exact_rollups()
-    store.rebuild_exact_rollups([202607])
-    assert [r["clicks"] for r in store.exact_hourly().collect()] == [1]
-    assert store.hourly_partials().agg(F.sum("clicks")).collect()[0][0] == 2
-    assert [int(r["revenue_cents"]) for r in store.exact_revenue().collect()] == [4999]
-
-
-def test_reads_skip_what_a_compaction_covers(spark):
+def test_reads_skip_what_a_merge_covers(spark):
     store = fresh_store(spark)
     ingest.process_batch(batch_a(spark), 0, store, "w1")
     ingest.process_batch(records(spark, [("events.clicks", click(), 0, 2)]), 1, store, "w1")
     stored = store.stored_rows().count()
     store.compact_month(202607)
     ingest.process_batch(records(spark, [("events.clicks", click(), 0, 3)]), 2, store, "w1")
-    newer = store._uncovered_batches("clicks", 202607, 1)
-    assert len(newer) == 1 and newer[0].endswith("month=202607/writer_id=w1/batch_id=2")
-    read = {r[0] for r in store.table("clicks").select(F.input_file_name()).collect()}
-    assert len(read) == 2 and not any("batch_id=0" in f or "batch_id=1" in f for f in read)
+    read = {r[0] for r in store.events().select(F.input_file_name()).collect()}
+    assert not any("writer_id=w1/batch_id=0" in f or "writer_id=w1/batch_id=1" in f for f in read)
+    assert any("writer_id=w1/batch_id=2" in f for f in read) and any("writer_id=merged" in f for f in read)
     assert store.stored_rows().count() == stored + 1
 
 
-def test_jobs_answer_alike_from_a_folder_and_from_its_store(spark, data_dir):
-    from eventkeel import jobs
+def test_a_merge_counts_only_once_it_is_complete(spark):
+    store = fresh_store(spark)
+    ingest.process_batch(batch_a(spark), 0, store, "w1")
+    before = snapshot(store)
+    original = store.put
+
+    def failing(rows, table, *args):
+        if table == "merges":
+            raise RuntimeError("injected failure after the merged rows were written")
+        original(rows, table, *args)
+
+    store.put = failing
+    with pytest.raises(RuntimeError):
+        store.compact_month(202607)
+    assert snapshot(store) == before
+    store.put = original
+    store.compact_month(202607)
+    assert snapshot(store) == before
+
+
+def random_batches(seed):
+    """Made-up batches with retries whose body has changed, late copies of old events and free purchases."""
+    draw, offset, sent = random.Random(seed), 0, []
+    for _ in range(5):
+        batch = []
+        for _ in range(12):
+            n = draw.randint(1, 9)
+            month = draw.choice((6, 7))
+            own = {"event_id": f"{n:08d}-0000-4000-8000-000000000000", "product_id": f"{draw.randint(1, 3):08d}-0000-4000-8000-000000000000",
+                   "timestamp": f"2026-{month:02d}-06T13:0{n}:00Z"}
+            offset += 1
+            arrival = ARRIVAL + timedelta(seconds=draw.randint(0, 50))
+            if draw.random() < 0.5:
+                batch.append(("events.clicks", click(**own), 0, offset, arrival))
+            else:
+                own |= {"currency": draw.choice(("USD", "EUR")), "unit_price_cents": draw.choice((0, 5, 2**64 - 1))}
+                batch.append(("events.purchases", purchase(**own), 0, offset, arrival))
+        sent += batch
+        yield batch + draw.sample(sent, 2)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_exact_rollups_equal_a_rebuild_after_every_batch(spark, seed):
+    store = fresh_store(spark)
+
+    def check():
+        final = dedup.dedup_events(store.stored_rows())
+        clicks = rollups.merge_hourly(rollups.hourly_click_partials(final))
+        assert sorted(map(tuple, store.exact_hourly().collect())) == sorted(map(tuple, clicks.collect()))
+        assert sorted(map(tuple, store.exact_revenue().collect())) == sorted(map(tuple, rollups.revenue_partials(final).collect()))
 
+    for number, batch in enumerate(random_batches(seed)):
+        ingest.process_batch(records(spark, batch), number, store, "w1", exact_rollups=True)
+        check()
+        if number == 2:
+            ingest.process_batch(records(spark, batch), number, store, "w1", exact_rollups=True)   # runs again
+            store.compact_month(202607)
+            store.rebuild_exact_rollups()
+            check()
+
+
+def test_exact_rollups_read_only_the_months_of_a_batch(spark):
+    store = fresh_store(spark)
+    for number, month in enumerate(("05", "06", "07")):
+        ingest.process_batch(records(spark, [("events.clicks", click(timestamp=f"2026-{month}-06T13:00:00Z"), 0, number)]), number, store, "w1")
+    changed, original = [], rollups.winner_changes
+
+    def watching(earlier, batch):
+        changed.append({name.split("month=")[1][:6] for name in (r[0] for r in earlier.select(F.input_file_name()).collect())})
+        return original(earlier, batch)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rollups, "winner_changes", watching)
+        late = records(spark, [("events.clicks", click(timestamp="2026-06-06T13:00:00Z"), 0, 9)])
+        ingest.process_batch(late, 3, store, "w1", exact_rollups=True)
+    assert changed == [{"202606"}]
+
+
+def test_a_lookup_skips_files_without_the_event(spark):
+    store = fresh_store(spark)
+    for batch in range(3):
+        # Without an id of their own, events get random-looking ones, so the ranges of the files overlap.
+        anonymous = {name: value for name, value in click().items() if name != "event_id"}
+        ingest.process_batch(records(spark, [("events.clicks", anonymous, 0, 500 * batch + k) for k in range(500)]), batch, store, "w1")
+    wanted = store.events().where("offset = 700").first().event_id
+    found = jobs.lookup_event(spark, store, wanted)
+    assert [r.event_id for r in found.collect()] == [wanted]
+    read = store.events().where(F.col("event_id") == wanted)
+    read.collect()
+    plan, scanned = read._jdf.queryExecution().executedPlan(), []
+    leaves = plan.collectLeaves()
+    for k in range(leaves.size()):
+        leaf = leaves.apply(k)
+        scanned.append(leaf.metrics().apply("numOutputRows").value())
+    assert sum(scanned) == 500
+
+
+def test_a_backlog_arrives_in_bounded_batches(spark, data_dir, tmp_path):
+    source = spark.read.parquet(f"{data_dir}/sf0.001/event_records.parquet")
+    source.repartition(4).write.parquet(f"{tmp_path}/records")
+    stream = sources.file_records(spark, f"{tmp_path}/records", max_bytes_per_trigger=1)
+    store = EventStore(spark, f"{tmp_path}/store")
+    ingest.run_available(stream, store, "w", f"{tmp_path}/checkpoint", partial(ingest.process_batch, exact_rollups=True))
+    assert store.batch_log().count() == 4
+    whole = jobs.ingested(spark, f"{data_dir}/sf0.001")
+    for rows in (EventStore.stored_rows, EventStore.quarantine):
+        assert sorted(map(str, rows(store).collect())) == sorted(map(str, rows(whole).collect()))
+    assert sorted(jobs.ingest_counters(spark, store).collect()) == sorted(jobs.ingest_counters(spark, whole).collect())
+    assert sorted(jobs.rollup_hourly_exact(spark, store).collect()) == sorted(jobs.rollup_hourly_exact(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_jobs_answer_alike_from_a_folder_and_from_its_store(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    store = jobs._ingested_store(spark, folder)
+    store = jobs.ingested(spark, folder)
     for job in (jobs.top_products, jobs.top_products_hourly, jobs.top_products_all_windows, jobs.user_activity,
                 jobs.realtime_stats, jobs.product_revenue, jobs.product_revenue_additive, jobs.conversion_rate):
         assert sorted(map(str, job(spark, folder).collect())) == sorted(map(str, job(spark, store).collect())), job.__name__

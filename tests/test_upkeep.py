@@ -50,9 +50,8 @@ def rows(df):
 def test_merged_rollups_replace_the_partials_they_cover(spark, store):
     before = totals(store)
     assert list(before[0].values()) == [4] and before[1] == {(PRODUCT, "USD"): 4999, (PRODUCT, "EUR"): 0}
-    assert store.compact_rollups() == {"rollup_hourly": 1, "rollup_revenue": 1}
-    assert totals(store) == before
-    assert store.hourly_partials().count() == 1 and "writer_id=" not in str(store.hourly_partials().inputFiles())
+    store.compact_rollups()
+    assert totals(store) == before and store.hourly_partials().count() == 1
     ingest.process_batch(records(spark, [("events.clicks", click(), 0, 9)]), 2, store, "w1")
     assert list(totals(store)[0].values()) == [5] and store.hourly_partials().count() == 2
     store.compact_rollups()
@@ -62,7 +61,8 @@ def test_merged_rollups_replace_the_partials_they_cover(spark, store):
 
 
 def test_a_batch_that_is_still_being_written_is_merged_later(spark, store):
-    store.write_partials(store.stored_rows().where("offset = 3"), "w1", 7)   # no log row yet
+    late = rollups.hourly_click_partials(store.stored_rows().where("offset = 3"))
+    store.write(late, "rollup_hourly", "w1", 7)   # no log row yet
     store.compact_rollups()
     assert list(totals(store)[0].values()) == [5] and store.hourly_partials().count() == 2
 
