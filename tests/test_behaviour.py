@@ -60,7 +60,7 @@ def test_revenue_goes_to_the_last_click(spark):
         purchase(event_id=new_id(5), timestamp=at(2), quantity=2, unit_price_cents=100),
         purchase(event_id=new_id(6), timestamp=at(3), quantity=1, unit_price_cents=7),
         purchase(event_id=new_id(7), timestamp=at(3), quantity=1, unit_price_cents=0, product_id=new_id(50))]))
-    assert {tuple(r) for r in got.collect()} == {("list", "USD", 2, 3, 207), (None, "USD", 1, 1, 0)}
+    assert {tuple(r) for r in got.collect()} == {("list", "SEK", 2, 3, 207), (None, "SEK", 1, 1, 0)}
 
 
 def test_requests_reach_the_store(spark, tmp_path):

@@ -117,7 +117,7 @@ def test_revenue_exact_and_additive(spark):
         ("events.purchases", purchase(currency="usd", unit_price_cents=0), 0, 3)])
     exact = analytics.product_revenue(rollups.revenue_partials(dedup.dedup_events(rows))).collect()
     additive = analytics.product_revenue(rollups.revenue_partials(rows)).collect()
-    assert [(r["currency"], int(r["revenue_cents"])) for r in exact] == [("USD", 2 * 18446744073709551615),
+    assert [(r["currency"], int(r["revenue_cents"])) for r in exact] == [("SEK", 2 * 18446744073709551615),
                                                                         ("usd", 0)]
     assert int(additive[0]["revenue_cents"]) == 4 * 18446744073709551615
 

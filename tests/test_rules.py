@@ -1,5 +1,7 @@
 """Validation rules through the HTTP ingestion screen, with now = receive time."""
 
+import random
+import string
 from datetime import datetime, timedelta, timezone
 
 from eventkeel.plans import ingest_http
@@ -35,8 +37,6 @@ CASES = [
     (PURCHASE, purchase(quantity=0), "quantity"),
     (PURCHASE, purchase(unit_price_cents=0), "pass"),
     (PURCHASE, purchase(currency="EUR"), "pass"),
-    *[(PURCHASE, purchase(currency=c), "currency")
-      for c in ["", "EU", "EURO", "eur", "gBP", "G8P", "E.R", "£££", "ÅÄÖ", " EU"]],
     (PURCHASE, purchase(quantity=0, currency="usd"), "quantity"),
     (PURCHASE, "not json", "malformed"),
     (PURCHASE, click(), "malformed"),
@@ -50,6 +50,18 @@ def test_first_failing_rule(spark):
         assert got[i] == expected, (i, body)
 
 
+def test_currencies_are_three_capitals(spark):
+    draw = random.Random(4)
+    codes = ["".join(draw.choice("ABYZabz@[09 é\t\n") for _ in range(draw.choice((0, 2, 3, 3, 3, 4)))) for _ in range(400)]
+    codes += ["".join(draw.choices(string.ascii_uppercase, k=3)) for _ in range(20)]
+    codes.append(codes[-1] + "\n")   # a line feed at the end is not overlooked
+    df = requests(spark, [(k, PURCHASE, purchase(currency=code)) for k, code in enumerate(codes)])
+    got = {r.request_id: r.outcome for r in ingest_http.screen(df).collect()}
+    for k, code in enumerate(codes):
+        good = len(code) == 3 and all(letter in string.ascii_uppercase for letter in code)
+        assert got[k] == ("pass" if good else "currency"), code
+
+
 def test_errors_and_content_type(spark):
     df = requests(spark, [
         (1, PURCHASE, purchase(quantity=0)),
@@ -82,7 +94,7 @@ def test_accepted_wire_value(spark):
     assert rows[7]["key"] == "a1a1a1a1-0000-4000-8000-000000000001" == p["user_id"]
     assert p["payment_method"] == "paypal" and p["event_id"] == rows[7]["event_id"]
     assert p["timestamp"] == "2026-07-06T13:59:00.123456789Z"
-    assert p["unit_price_cents"] == 4999 and p["quantity"] == 1
+    assert p["unit_price_cents"] == 1250 and p["quantity"] == 3
     v = json.loads(rows[8]["value"])
     assert "referrer" in v and v["referrer"] is None and v["duration_ms"] == 1113
     c = json.loads(rows[9]["value"])

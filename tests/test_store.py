@@ -44,7 +44,7 @@ def test_batch_rerun_replaces_itself(spark):
     assert store.quarantine().count() == 1
     log = store.batch_log().collect()
     assert len(log) == 1 and log[0]["skipped"]["events.signups"] == 1
-    assert store.revenue_partials().agg(F.sum("revenue_cents")).collect()[0][0] == 4999
+    assert store.revenue_partials().agg(F.sum("revenue_cents")).collect()[0][0] == 3750
 
 
 def test_restart_rereads_without_duplicates(spark):

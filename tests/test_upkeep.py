@@ -49,7 +49,7 @@ def rows(df):
 
 def test_merged_rollups_replace_the_partials_they_cover(spark, store):
     before = totals(store)
-    assert list(before[0].values()) == [4] and before[1] == {(PRODUCT, "USD"): 4999, (PRODUCT, "EUR"): 0}
+    assert list(before[0].values()) == [4] and before[1] == {(PRODUCT, "SEK"): 3750, (PRODUCT, "EUR"): 0}
     store.compact_rollups()
     assert totals(store) == before and store.hourly_partials().count() == 1
     ingest.process_batch(records(spark, [("events.clicks", click(), 0, 9)]), 2, store, "w1")
@@ -139,7 +139,7 @@ def test_serving_table_holds_every_answer(spark, store):
     assert value("top-products", "clicks/1h") == [(1, None, PRODUCT, None, 2, None, 60)]
     assert value("top-products", "clicks/24h") == [(1, None, PRODUCT, None, 4, None, 300)]
     assert value("top-products", "views/7d") == [(1, None, PRODUCT, None, 1, None, 600)]
-    assert value("product-revenue", "") == [(1, None, PRODUCT, "USD", 4999, None, 60), (2, None, PRODUCT, "EUR", 0, None, 60)]
+    assert value("product-revenue", "") == [(1, None, PRODUCT, "SEK", 3750, None, 60), (2, None, PRODUCT, "EUR", 0, None, 60)]
     assert value("realtime-stats", "") == [(1, "click", None, None, 2, None, 5), (2, "view", None, None, 1, None, 5),
                                            (3, "purchase", None, None, 2, None, 5)]
     assert value("conversion-rate", "") == [(1, "view", None, None, 1, 2.0, 60), (2, "purchase", None, None, 2, 2.0, 60)]

@@ -44,7 +44,7 @@ def test_row_counts_by_month_and_type(spark, folder):
 
 def test_daily_revenue_keeps_currencies_apart(spark, folder):
     day = date(2026, 7, 6)
-    assert rows(jobs.daily_revenue_by_currency(spark, folder)) == [(day, "EUR", 4999, 1, 1, 1), (day, "USD", 9998, 1, 1, 2)]
+    assert rows(jobs.daily_revenue_by_currency(spark, folder)) == [(day, "EUR", 3750, 1, 1, 3), (day, "SEK", 2500, 1, 1, 2)]
 
 
 def test_lookup_takes_any_spelling_of_an_id(spark, folder):
