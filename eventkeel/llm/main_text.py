@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,41 +22,70 @@ from eventkeel.llm.tables import read
 
 # Elements whose content is never text of the page.
 _SILENT = "script|style|noscript|template|svg|iframe|object|canvas|title|select|textarea|button|math|video|audio"
+# The attributes of a tag; possessive, and ended by the next tag, so that broken markup is passed over once.
+_REST = r"(?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})(?=[\s/>]){_REST}(?:(?<=/)>|>.*?(?:</(?P=silent)\s*+>|\Z))"
+    rf"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>{_REST})>|<[!?][^<>]*+>", re.S | re.I)
 # Elements inside a line of text; every other element starts a new block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("nav footer aside form menu dialog fieldset".split())
 _MAIN = frozenset("article main".split())
-_HINT = re.compile(
-    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|foot(?:er)?|gdpr|login|masthead|menu|"
-    r"modal|nav(?:bar|igation)?|newsletter|notice|pager|pagination|popup|promo\w*|recommend\w*|related|replies|respond|"
-    r"search|share|sharing|side(?:bar)?|signup|skip|social|sponsor\w*|subscribe|tags|toolbar|topbar|widget)(?=$|[\s_-])", re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HEAD = frozenset(["header"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Parts of the names that pages give to what surrounds an article, and parts that say nothing about it.
+_APART = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+                   "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+                   "promotion recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored "
+                   "subscribe toolbar topbar widget".split())
+_NEUTRAL = frozenset("area articles bar block body bottom box buttons column container content form global group header inner item left "
+                     "links list main outer page panel posts primary right secondary section site slot stories thread top unit widgets wrap "
+                     "wrapper".split())
+_NAMED = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_PART = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
 _LABEL = "data-main"
 
 
+def _names_surroundings(rest: str) -> bool:
+    """Whether a class, id or role among the attributes names surroundings as a whole, as in "site-footer"."""
+    if "=" not in rest:
+        return False
+    for found in _NAMED.findall(rest):
+        for name in "".join(found).split():
+            parts = {part.lower().rstrip("0123456789") for part in _PART.split(name)} - {""}
+            if parts & _APART and parts <= _APART | _NEUTRAL:
+                return True
+    return False
+
+
 class Block(NamedTuple):
-    """Text of a block, words, words in links, whether in an article, whether set apart, and its label in examples."""
+    """A block's text, words, words in links, whether in an article and a heading, what sets it apart, its label in examples."""
 
     text: str
     words: int
     linked: int
     main: bool
-    apart: bool
+    heading: bool
+    apart: int  # number of the outermost element that sets it apart, 0 for none
     label: bool
 
 
+class _Element(NamedTuple):
+    name: str = ""
+    main: bool = False
+    heading: bool = False
+    apart: int = 0
+    label: bool = False
+
+
 def blocks(page: str) -> list[Block]:
     """Flat text blocks of a page in their order; broken markup is read as far as it goes."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # name, in an article, set apart, labelled
+    stack = [_Element()]
+    unclosed: Counter[str] = Counter()
     parts: list[str] = []
-    linked = links = position = 0
+    linked = links = position = elements = 0
 
     def text_until(end: int) -> None:
         nonlocal linked
@@ -70,11 +100,15 @@ def blocks(page: str) -> list[Block]:
         if parts:
             words = "".join(parts).split()
             if words:
-                _, main, apart, label = stack[-1] if stack else ("", False, False, False)
-                found.append(Block(" ".join(words), len(words), min(linked, len(words)), main, apart, label))
+                found.append(Block(" ".join(words), len(words), min(linked, len(words)), *stack[-1][1:]))
             parts.clear()
         linked = 0
 
+    def leave() -> str:
+        name = stack.pop().name
+        unclosed[name] -= 1
+        return name
+
     for token in _TOKEN.finditer(page):
         text_until(token.start())
         position = token.end()
@@ -89,32 +123,44 @@ def blocks(page: str) -> list[Block]:
             continue
         finish()
         if token["close"]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            while unclosed[name] and leave() != name:
+                pass
             continue
         if name in _VOID or token["rest"].endswith("/"):
             continue
-        if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
-            stack.pop()  # these end where the next one begins
-        _, main, apart, label = stack[-1] if stack else ("", False, False, False)
-        hint = any(_HINT.search(a or b or c) for a, b, c in _NAMED.findall(token["rest"])) if "=" in token["rest"] else False
-        hint = hint and name not in ("html", "body")
-        stack.append((name, main or name in _MAIN, apart or hint or name in _ASIDE or (name in _HEAD and not main),
-                      label or _LABEL in token["rest"]))
+        if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1].name == name:
+            leave()  # these end where the next one begins
+        around, elements = stack[-1], elements + 1
+        sets_apart = name in _ASIDE or (name == "header" and not around.main) or (
+            name not in ("html", "body") and _names_surroundings(token["rest"]))
+        stack.append(_Element(name, around.main or name in _MAIN, around.heading or name in _HEADINGS,
+                              around.apart or (elements if sets_apart else 0), around.label or _LABEL in token["rest"]))
+        unclosed[name] += 1
     text_until(len(page))
     finish()
     return found
 
 
+def _around_the_page(found: list[Block]) -> set[int]:
+    """Elements that seem to set blocks apart but hold most of the page's text and a heading, like a form around it all."""
+    words, headings = Counter(), set()
+    for block in found:
+        words[block.apart] += block.words
+        if block.heading:
+            headings.add(block.apart)
+    return {apart for apart in headings if 2 * words[apart] > words.total()}
+
+
 def features(found: list[Block]) -> np.ndarray:
-    """Per block: words and link density of itself, the one before and the one after; outside the article; set apart."""
+    """Per block: words and link density of itself, the one before and the one after; where it lies; set apart; heading.
+
+    It lies in an article (0), on a page without one (1), or outside the page's article (2).
+    """
     own = np.array([(b.words, b.linked / b.words) for b in found], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    has_main = any(b.main for b in found)
-    place = np.array([(has_main and not b.main, b.apart) for b in found], float).reshape(-1, 2)
-    return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), place]) if len(own) else np.zeros((0, 8))
+    has_main, pages = any(b.main for b in found), _around_the_page(found)
+    place = np.array([(0 if b.main else 1 + has_main, b.apart > 0 and b.apart not in pages, b.heading) for b in found], float).reshape(-1, 3)
+    return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), place]) if len(own) else np.zeros((0, 9))
 
 
 class Node(NamedTuple):
@@ -183,14 +229,29 @@ EXAMPLES = (
     <p>Another paragraph that closes the text with a few more words than before.</p></article>
     <div class="related"><p>You may also like these long and interesting articles from our archive of the past ten years.</p></div>
     <div>Made with care in the valley by a small team of friends and volunteers.</div>""",
+    """<form id="page"><div class="layout-sidebar-right"><div data-main><h1><a href="/p">Paint that lasts</a></h1>
+    <p>Wood that stands outside needs a new coat every few years, or it turns grey and begins to crack.</p>
+    <p>Sand it first.</p><p>Then put on two thin coats and let each one dry for a day, as thick ones never dry.</p></div>
+    <p><a href="/q">How to choose the right brush for every kind of paint</a></p><p><a href="/r">Doors</a></p></div></form>""",
+    """<p><a href="/t">Ten quiet places for a walk with your dog this weekend</a></p>
+    <article class="post category-social" data-main><h2><a href="/w">Where the path ends</a></h2><p>The path ends at a gate that has been shut since the storm.</p>
+    <p><a href="/m">See the map</a></p><p>Walkers can go round by the mill, which takes half an hour more.</p></article>
+    <p><a href="/u">What to pack when you stay out overnight in the hills</a></p><p>Copyright of the hiking club</p>""",
+    """<div class="entry"><div data-main><h2><a href="/s">Soup for cold days</a></h2><p>Cut the onions and fry them slowly in butter until they are soft and
+    golden, then add the flour, stir for a minute, pour in the stock and let everything simmer for at least half an hour.</p>
+    <p>Serve hot.</p></div><p><a href="/b">Bread that needs no kneading</a></p><p><a href="/j">Plum jam</a></p></div>
+    <p><a href="/all">All recipes from this kitchen in one long list</a></p>""",
 )
 
 
 def train(pages: tuple[str, ...] = EXAMPLES) -> Node:
     """Learn the tree from pages whose main text is marked."""
     found = [blocks(page) for page in pages]
-    return grow(np.vstack([features(own) for own in found]),
-                np.array([b.label and not b.apart for own in found for b in own], float))
+    x = np.vstack([features(own) for own in found])
+    y = np.array([b.label and (not b.apart or b.apart in _around_the_page(own)) for own in found for b in own], float)
+    # Every block is also shown between neighbours of other blocks, or chance neighbours on a few pages would become rules.
+    mixed = [np.hstack([x[:, :2], np.roll(x[:, 2:6], shift, axis=0), x[:, 6:]]) for shift in range(0, len(x), 5)]
+    return grow(np.vstack(mixed), np.tile(y, len(mixed)))
 
 
 def main_text(page: str, tree: Node) -> str:

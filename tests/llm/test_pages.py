@@ -1,8 +1,10 @@
 """Web archives and main-text extraction on small made-up pages."""
 
 import hashlib
+import time
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventkeel.llm import archives, main_text
@@ -48,3 +50,32 @@ def test_main_text(spark):
     got = main_text.extract(rows.withColumn("text", F.lit(1))).collect()
     assert [(r.page_id, r.text, r.n_chars) for r in got] == [
         (1, "A & B\nFirst line goes on.\nYes.", 30), (2, "", 0), (3, "", 0), (4, "open < end bold", 15), (4, "x", 1)]
+
+
+TITLE = "Bridge reopens"
+STORY = ["The old bridge over the river opened again on Monday after two years of work.", "Traffic returns to normal within a week."]
+ARTICLE = f"<h1>{TITLE}</h1>" + "".join(f"<p>{text}</p>" for text in STORY)
+
+
+@pytest.mark.parametrize("page", [
+    '<article class="post category-social">{}</article>', '<div class="post tag-search">{}</div>', '<div id="search-engines-explained">{}</div>',
+    '<div class="layout-sidebar-right"><article>{}</article><div class="sidebar">Older stories from the valley</div></div>',
+    '<div class="elementor-widget-container">{}</div>', '<div class="node comments-enabled">{}</div>',
+    '<form action="/"><nav><a href="/">Home</a></nav>{}</form>', '<svg/>{}', '<article><svg width="1" />{}</article>',
+    '<article>{}</article><p><a href="/x">Nine words of a linked teaser outside the article</a></p>',
+    '<div>{}</div><p><a href="/x">Nine words of a linked teaser below the text</a></p><div id="cookieNotice">We use cookies on this site.</div>',
+    '<main>{}</main><div class="site-footer">All rights reserved.</div><ol class="comment-list2"><li>I do not agree at all with this.</ol>'])
+def test_articles_survive_what_surrounds_them(page):
+    tree = main_text.train()
+    want = "\n".join([TITLE, *STORY])
+    assert main_text.main_text(page.replace("{}", ARTICLE), tree) == want
+    linked = ARTICLE.replace(TITLE, f'<a href="/bridge">{TITLE}</a>')
+    assert main_text.main_text(page.replace("{}", linked), tree) == want
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a href="', "<b \"<i '", "<!", "<!-", "<", "</div>", "<p class=", "<script ", "<title>", "&amp"])
+def test_a_megabyte_of_broken_markup_is_read_once(piece):
+    tree, start = main_text.train(), time.process_time()
+    main_text.main_text(piece * (1_000_000 // len(piece)), tree)
+    main_text.main_text("<div>" * 100_000 + "</p>" * 100_000, tree)
+    assert time.process_time() - start < 2
