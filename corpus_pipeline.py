@@ -26,8 +26,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def blank_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    model = credentials.train(credentials.labelled_findings(spark))
-    return credentials.redact(docs, credentials.findings(docs, model))
+    return credentials.without_credentials(docs, credentials.labelled_findings(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
