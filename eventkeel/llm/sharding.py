@@ -2,22 +2,24 @@
 
 The bytes in the old shards and the capacities of the new ones form a small
 transport network; a minimum-cost flow says how many bytes go from where to
-where.  Staying costs nothing, so the fewest bytes move.  Each transfer is a block
-of rows that follow one another in the old shard; only shards that give or take a
-block are written again.
+where.  Staying costs nothing, so the fewest bytes move.  Each transfer is a
+block: a run of rows that follow one another in the files of the old shard.  The
+plan is a short table of row ranges per file.  Texts are shuffled once, on their
+way into the new files; files that give no rows away are left where they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from eventkeel import session
 from eventkeel.llm.tables import materialise, read
 
 SHARDS = 16
 MOST_OLD_SHARDS = 256
-ROWS_PER_BUCKET = 1_000_000
-ROWS_PER_FILE = 20_000
+FILE_BYTES = 64 << 20
+ROWS_PER_STEP = 100_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[float]]) -> dict[tuple[int, int], int]:
@@ -61,125 +63,135 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[float]
     return {pair: units for pair, units in flow.items() if units}
 
 
-def _running(rows: DataFrame, keys: list[str], buckets: int, value: Column, name: str) -> DataFrame:
-    """Sum ``value`` over the rows before each row of a key, without bringing a key's rows together in one task."""
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(buckets))).withColumn("value", value)
-    earlier = (Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*keys, "bucket").agg(F.sum("value").alias("n"))
-    others = F.sum("n").over(Window.partitionBy(*keys).orderBy("bucket").rowsBetween(*earlier))
-    sums = sums.select(*keys, "bucket", F.coalesce(others, F.lit(0)).alias("others"))
-    own = F.sum("value").over(Window.partitionBy(*keys, "bucket").orderBy("doc_id", "text_crc32").rowsBetween(*earlier))
-    return (rows.withColumn("own", F.coalesce(own, F.lit(0))).join(sums, [*keys, "bucket"])
-            .withColumn(name, F.col("others") + F.col("own")).drop("bucket", "value", "own", "others"))
+def _size() -> Column:
+    """Bytes of a document in its shard."""
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
 
 
-def _transfer(rows: DataFrame, supply: list[int], room: list[int], buckets: int) -> DataFrame:
-    """Add ``shard`` to ``rows``: cut every old shard's bytes into the runs that the cheapest flow asks for."""
-    cost = [[float(i != j) for j in range(len(room))] for i in range(len(supply))]
-    runs, start = [], dict.fromkeys(range(len(supply)), 0)
-    for (i, j), size in sorted(cheapest_flow(supply, room, cost).items()):
-        runs.append((i, start[i], start[i] + size, j))
-        start[i] += size
-    runs = rows.sparkSession.createDataFrame(runs, "old_shard int, first long, stop long, shard int")
-    middle = F.col("place") + F.floor(F.col("size") / 2)
-    # At most MOST_OLD_SHARDS x shards runs.
-    return (_running(rows, ["old_shard"], buckets, F.col("size"), "place").join(F.broadcast(runs), "old_shard")
-            .filter((middle >= F.col("first")) & (middle < F.col("stop"))).drop("place", "first", "stop"))
+def _file() -> Column:
+    return F.col("_metadata.file_path")
 
 
-def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Assign ``rows`` (doc_id, size, text_crc32, old_shard) to ``shards`` shards of nearly equal bytes.
+def present_rows(docs: DataFrame) -> DataFrame:
+    """File, row and size of every document of a table of files, and its old shard: the number of its file.
 
-    Returns the rows with ``shard`` and ``slot`` (gapless from 0 in each shard).
-    Old shards are numbered from 0; one with the number of a new shard is its
-    predecessor.  Sizes are positive.  Large rows go first and small ones, at
-    least a tenth of all bytes, then even out what large rows left uneven.
-    Repeated rows and rows without an id are placed like others.
+    With more than ``MOST_OLD_SHARDS`` files, neighbouring ones make up one old shard.
     """
-    magnitude = F.floor(F.log2("size")).cast("int")
-    groups = rows.groupBy("old_shard", magnitude.alias("magnitude")).agg(
-        F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    if not groups:
-        return rows.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    total = sum(g.size for g in groups)
-    buckets = 16 + sum(g.n for g in groups) // ROWS_PER_BUCKET
-    limit = next(m for m in range(64) if 10 * sum(g.size for g in groups if g.magnitude < m) >= total)
-
-    def supply(small: bool) -> list[int]:
-        return [sum(g.size for g in groups if g.old_shard == i and (g.magnitude < limit) == small)
-                for i in range(1 + max(g.old_shard for g in groups))]
-
-    large = -(-sum(supply(False)) // shards)
-    placed = materialise(_transfer(rows.filter(magnitude >= limit), supply(False), [large] * shards, buckets), "large")
-    taken = {r.shard: r.size for r in placed.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
-    room = [max(0, -(-total // shards) - taken.get(j, 0)) for j in range(shards)]
-    room[room.index(max(room))] += max(0, sum(supply(True)) - sum(room))
-    rest = materialise(_transfer(rows.filter(magnitude < limit), supply(True), room, buckets), "small")
-    return _running(placed.union(rest), ["shard"], buckets, F.lit(1), "slot")
-
-
-def _size_and_checksum() -> list[Column]:
-    """Bytes of a document in its shard and the checksum of its text."""
-    return [(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")]
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``file`` and ``row``, the place of each row of a file table: unlike an id it is never null or repeated."""
-    return docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-
-
-def with_present_shard(docs: DataFrame) -> DataFrame:
-    """Row keys, sizes and checksums of documents (``with_row_key``), with the number of the file each lies in.
-
-    Tables of more than MOST_OLD_SHARDS files have several files to a shard.
-    """
-    rows = materialise(docs.select(F.col("doc_id").cast("long"), *_size_and_checksum(), "file", "row"), "sizes")
+    rows = materialise(docs.select(_file().alias("file"), F.col("_metadata.row_index").alias("row"), _size().alias("size")), "sizes")
     files = rows.select("file").distinct()
-    files = files.select("file", ((F.row_number().over(Window.orderBy("file")) - 1) % MOST_OLD_SHARDS).alias("old_shard"))
-    return rows.join(files, "file")
+    number = F.row_number().over(Window.orderBy("file")) - 1
+    step = max(1.0, files.count() / MOST_OLD_SHARDS)
+    return rows.join(files.select("file", F.floor(number / step).cast("int").alias("old_shard")), "file")
 
 
-def rewrite(docs: DataFrame, placed: DataFrame, target: str) -> DataFrame:
-    """Write the shards whose rows change, as folders shard=N of ``target``; leave the others where they are.
+def _ranges(rows: DataFrame, supply: list[int], room: list[int]) -> DataFrame:
+    """Cut the rows of every old shard into the runs that the cheapest flow asks for.
 
-    ``placed`` is what ``reshard`` returned for ``docs``, written once; both have
-    ``file`` and ``row``.  Returns (shard, rows, written).
+    Returns one row per file and new shard: file, old_shard, shard, first, last, size.
+    """
+    cost = [[float(i != j) for j in range(len(room))] for i in range(len(supply))]
+    runs, start = [], [0] * len(supply)
+    for (i, j), size in sorted(cheapest_flow(supply, room, cost).items()):
+        runs.append((i, start[i], start[i] + size, j))
+        start[i] += size
+    runs = rows.sparkSession.createDataFrame(runs, "old_shard int, begin long, stop long, shard int")
+    # The bytes before each row are summed up in steps, so that no task holds all rows of a shard.
+    rows = rows.withColumn("step", F.floor(F.col("row") / ROWS_PER_STEP))
+    earlier = (Window.unboundedPreceding, -1)
+    before = F.sum("bytes").over(Window.partitionBy("old_shard").orderBy("file", "step").rowsBetween(*earlier))
+    steps = (rows.groupBy("old_shard", "file", "step").agg(F.sum("size").alias("bytes"))
+             .select("file", "step", F.coalesce(before, F.lit(0)).alias("before")))
+    own = F.sum("size").over(Window.partitionBy("file", "step").orderBy("row").rowsBetween(*earlier))
+    places = rows.withColumn("own", F.coalesce(own, F.lit(0))).join(steps, ["file", "step"])
+    middle = F.col("before") + F.col("own") + F.floor(F.col("size") / 2)
+    return (places.withColumn("middle", middle).join(F.broadcast(runs), "old_shard")  # at most MOST_OLD_SHARDS + shards runs
+            .filter((F.col("middle") >= F.col("begin")) & (F.col("middle") < F.col("stop")))
+            .groupBy("file", "old_shard", "shard").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.sum("size").alias("size")))
+
+
+def plan(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Divide ``rows`` (file, row, size, old_shard) into ``shards`` shards of nearly equal bytes.
+
+    Returns ranges of rows: file, old_shard, is_large, least_large, first, last,
+    shard, size.  A range holds the file's rows from ``first`` to ``last`` whose size
+    is at least ``least_large`` if it ``is_large``, and smaller otherwise.  An old
+    shard with the number of a new one is its predecessor.  Large rows go first;
+    small ones, at least a tenth of all bytes, then even out what large rows left
+    uneven.
     """
-    changed = placed.filter("old_shard <> shard")
-    affected = changed.select("shard").union(changed.select("old_shard")).distinct()
-    rows = placed.join(affected, "shard", "left_semi").select("file", "row", "shard", "slot")
-    # Documents are joined with their places alike at every size, so by merging.
-    (docs.join(rows.hint("merge"), ["file", "row"]).drop("file", "row")
-     .repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE))
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target))
-    return (placed.groupBy("shard").agg(F.count("*").alias("rows"))
-            .join(affected.withColumn("written", F.lit(True)), "shard", "left").fillna(False, ["written"]))
-
-
-def read_back(docs: DataFrame, placed: DataFrame, report: DataFrame, target: str) -> DataFrame:
-    """Documents as they lie after ``rewrite``: doc_id, size, text_crc32, shard, slot, old_shard.
-
-    Sizes and checksums come from the texts in the new shards, and from the old
-    files where a shard was left as it is.
+    magnitude = F.floor(F.log2("size")).cast("int")
+    groups = rows.groupBy("old_shard", magnitude.alias("magnitude")).agg(F.sum("size").alias("size")).collect()
+    schema = "file string, old_shard int, is_large boolean, least_large long, first long, last long, shard int, size long"
+    if not groups:
+        return rows.sparkSession.createDataFrame([], schema)
+    total = sum(g.size for g in groups)
+    limit = next(m for m in range(64) if 10 * sum(g.size for g in groups if g.magnitude < m) >= total)
+    least_large = F.lit(1 << limit).cast("long")
+    old = range(max(shards, 1 + max(g.old_shard for g in groups)))
+    large, small = ([sum(g.size for g in groups if g.old_shard == i and (g.magnitude >= limit) == is_large) for i in old]
+                    for is_large in (True, False))
+
+    # Every shard keeps room for its own small rows and for an even part of those that have to move.
+    even = -(-total // shards)
+    staying = [min(n, even * n // max(1, n + large[j])) for j, n in enumerate(small[:shards])]
+    moving = (sum(small) - sum(staying)) // shards
+    room = [max(0, even - own - moving) for own in staying]
+    room[room.index(max(room))] += max(0, sum(large) - sum(room))
+    first = materialise(_ranges(rows.filter(F.col("size") >= least_large), large, room), "large")
+    taken = {r.shard: r.size for r in first.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+    room = [max(0, even - taken.get(j, 0)) for j in range(shards)]
+    room[room.index(max(room))] += max(0, sum(small) - sum(room))
+    second = _ranges(rows.filter(F.col("size") < least_large), small, room)
+    ranges = first.withColumn("is_large", F.lit(True)).union(second.withColumn("is_large", F.lit(False)))
+    return materialise(ranges.withColumn("least_large", least_large).select(*[field.split()[0] for field in schema.split(", ")]), "ranges")
+
+
+def moving_files(ranges: DataFrame) -> DataFrame:
+    """Files with a row that has to leave its shard."""
+    return ranges.filter("shard <> old_shard").select("file").distinct()
+
+
+def rewrite(docs: DataFrame, ranges: DataFrame, target: str) -> None:
+    """Write the rows of all files that give rows away into new files, in folders _shard=N of ``target``."""
+    own = ranges.join(moving_files(ranges), "file", "left_semi")
+    files = {r.shard: -(-r.size // FILE_BYTES) for r in own.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
+    if not files:
+        return
+    number = F.create_map(*[F.lit(x) for pair in files.items() for x in pair])[F.col("_range.shard")]
+    # The table's own columns stay in a struct until they are written, apart from those of the plan.
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), _size().alias("_size"), _file().alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = ((F.col("_file") == F.col("_range.file")) & F.col("_row").between(F.col("_range.first"), F.col("_range.last"))
+             & ((F.col("_size") >= F.col("_range.least_large")) == F.col("_range.is_large")))
+    (rows.join(own.select(F.struct("*").alias("_range")), place)
+     .repartition(F.col("_range.shard"), F.pmod(F.xxhash64("_file", "_row"), number))
+     .select("_doc.*", F.col("_range.shard").alias("_shard")).write.partitionBy("_shard").parquet(target))
+
+
+def read_back(docs: DataFrame, ranges: DataFrame, target: str) -> DataFrame:
+    """Documents as they lie after ``rewrite``: doc_id, size, text_crc32, shard, slot.
+
+    Sizes and checksums come from the texts in the new files, and in the old ones
+    that were left where they are.  ``slot`` numbers the rows of a shard file by file.
     """
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), *_size_and_checksum()]
-    schema = docs.drop("file", "row").schema.add("slot", "long").add("shard", "integer")
-    new = docs.sparkSession.read.schema(schema).parquet(target).select(*columns, "shard", "slot")
-    found = new.join(placed.select("shard", "slot", "old_shard"), ["shard", "slot"])
-    left = placed.join(report.filter("not written"), "shard", "left_semi")
-    files = [r.file for r in left.select("file").distinct().collect()]
-    if files:
-        old = docs.filter(F.col("file").isin(files)).select(*columns, "file", "row")
-        found = found.unionByName(old.join(left.select("file", "row", "shard", "slot", "old_shard"), ["file", "row"]).drop("file", "row"))
-    return found
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), _size().alias("size"), checksum, _file().alias("file"), F.col("_metadata.row_index").alias("row")]
+    moving = moving_files(ranges)
+    kept = ranges.join(moving, "file", "left_anti").select("file", F.col("shard")).distinct()
+    found = docs.select(*columns).join(kept, "file")
+    if not moving.isEmpty():
+        schema = StructType([*docs.schema.fields, StructField("_shard", IntegerType())])
+        new = docs.sparkSession.read.schema(schema).parquet(target)
+        found = found.unionByName(new.select(*columns, F.col("_shard").alias("shard")))
+    earlier = F.sum("n").over(Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    files = found.groupBy("shard", "file").agg(F.count("*").alias("n")).select("file", F.coalesce(earlier, F.lit(0)).alias("before"))
+    return found.join(files, "file").select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("row")).alias("slot"))
 
 
 def sharded_documents(spark, folder: str) -> DataFrame:
     """Move the ``documents`` table, sharded as its files are now, into sixteen even shards and read these back."""
-    docs = with_row_key(read(spark, folder, "documents"))
-    placed = materialise(reshard(with_present_shard(docs)), "placed")
+    docs = read(spark, folder, "documents")
+    ranges = plan(present_rows(docs))
     target = session.workspace(spark, "shards") + "/table"
-    now = read_back(docs, placed, rewrite(docs, placed, target), target)
-    return now.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                      F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    rewrite(docs, ranges, target)
+    return read_back(docs, ranges, target).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                                  F.lit(None).cast("int").alias("grown_shard"))
