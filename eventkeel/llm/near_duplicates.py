@@ -14,13 +14,15 @@ The join works in three steps.
    overlap from above, and the sorted arrays of the pairs that remain are
    intersected exactly.  Sets already known to be connected are not compared.
 
-Large tiles are split into blocks that share the tile's smallest document;
-whatever stays apart from the tile's main component is then compared with all
-blocks, so splitting loses no link.
+Large tiles are split by size band and then into blocks that share the tile's
+smallest document, which usually connects them.  Whatever stays apart from the
+tile's main component is then compared block by block, two blocks to a task, so
+splitting loses no link and no task holds more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,7 @@ WIDTH = 5
 THRESHOLD_PERCENT = 80
 ORDERS, KEYS, ORDERS_PER_KEY = 144, 48, 5
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 4096, 4_000_000
+BANDS = 1 << 20  # numbers for the blocks of a size band
 
 _random = np.random.Generator(np.random.PCG64(11))
 _ORDERS = _random.integers(0, 2**63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,8 +82,11 @@ def linked(common: int, size_a: int, size_b: int) -> bool:
     return 100 * common >= THRESHOLD_PERCENT * (size_a + size_b - common)
 
 
-def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links (pairs of positions) that connect all sets which links of any kind connect."""
+def link_sets(sets: list[np.ndarray], known: list[int] | None = None) -> list[tuple[int, int]]:
+    """Links (pairs of positions) that connect all sets which links of any kind connect.
+
+    Sets with equal numbers in ``known`` are connected already.
+    """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
@@ -93,7 +99,7 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
         flags = np.zeros(bits, bool)
         flags[sets[i] & np.uint64(bits - 1)] = True
         maps[k] = np.packbits(flags).view(np.uint64)
-    component = np.arange(len(sets))
+    component = np.arange(len(sets)) if known is None else np.unique(known, return_inverse=True)[1][order]
     found = []
     for k in range(len(sets) - 1):
         last = int(np.searchsorted(sizes, 100 * sizes[k] // THRESHOLD_PERCENT, "right"))
@@ -114,33 +120,68 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links inside each run of rows with equal (tile, block); rows arrive sorted by these."""
-    tile, ids, sets = None, [], []
+    tile, ids, known, sets = None, [], [], []
 
     def links() -> pa.RecordBatch:
-        pairs = [(ids[i], ids[j]) for i, j in link_sets(sets)] if len(ids) > 1 else []
+        pairs = [(ids[i], ids[j]) for i, j in link_sets(sets, known)] if len(ids) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     for batch in batches:
         own = []
-        for _, data, offsets in words.chunks(batch.column(3)):
+        for _, data, offsets in words.chunks(batch.column(4)):
             own += words.shingle_sets(words.find(data, offsets, fold_case=True), WIDTH)
-        for at, block, doc, codes in zip(*(batch.column(k).to_pylist() for k in range(3)), own):
+        for at, block, doc, component, codes in zip(*(batch.column(k).to_pylist() for k in range(4)), own):
             if (at, block) != tile:
                 yield links()
-                tile, ids, sets = (at, block), [], []
+                tile, ids, known, sets = (at, block), [], [], []
             ids.append(doc)
+            known.append(component)
             sets.append(codes)
     yield links()
 
 
 def _links(texts: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Links within the rows of each (tile, block) of ``tiles`` (tile, block, id)."""
+    """Links within the rows of each (tile, block) of ``tiles`` (tile, block, id, component)."""
     # Tiles grow with the corpus: a merge join at every size, never a broadcast.
-    rows = tiles.hint("merge").join(texts, "id").select("tile", "block", "id", "text")
+    rows = tiles.hint("merge").join(texts, "id").select("tile", "block", "id", "component", "text")
     rows = rows.repartition("tile", "block").sortWithinPartitions("tile", "block", "id")
     return rows.mapInArrow(_link_tiles, "a long, b long")
 
 
+def _blocks(tiles: DataFrame) -> DataFrame:
+    """Add ``block`` to ``tiles`` (tile, id, n_shingles): 0 in a small tile, else a positive number within the size band.
+
+    Sets can only be linked within a band or with the next one.
+    """
+    need = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    large = tiles.groupBy("tile").agg(need.alias("need")).filter("need > 1").select("tile")
+    band = F.floor(F.log(F.col("n_shingles")) / math.log(100 / THRESHOLD_PERCENT) + 1e-9) + 1
+    inside = tiles.join(large, "tile").withColumn("band", band)
+    parts = materialise(inside.groupBy("tile", "band").agg(need.alias("parts")), "parts")
+    number = F.col("band") * BANDS + F.pmod(F.xxhash64("id"), F.col("parts"))
+    numbered = inside.join(parts, ["tile", "band"]).select("tile", "id", "n_shingles", number.alias("block"))
+    return tiles.join(large, "tile", "left_anti").withColumn("block", F.lit(0).cast("long")).unionByName(numbered)
+
+
+def _between_blocks(split: DataFrame) -> DataFrame:
+    """Pairs of blocks with a document apart from its tile's main component, as new blocks of at most two old ones.
+
+    ``split`` holds tile, block, id and component of the large tiles.
+    """
+    main = (split.groupBy("tile", "component").count()
+            .groupBy("tile").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    split = materialise(split.join(main, "tile").withColumn("apart", F.col("component") != F.col("main")).drop("main"), "split")
+    blocks = materialise(split.groupBy("tile", "block").agg(F.max("apart").alias("apart")), "block-list")
+    a, b = blocks.alias("a"), blocks.alias("b")
+    pairs = a.join(b, (F.col("a.tile") == F.col("b.tile")) & (F.col("a.block") < F.col("b.block"))).filter(
+        (F.floor(F.col("b.block") / BANDS) - F.floor(F.col("a.block") / BANDS) <= 1) & (F.col("a.apart") | F.col("b.apart")))
+    pair = F.shiftleft(F.col("a.block"), 32) + F.col("b.block")
+    # From each block all documents, or only those apart if the other block has none such.
+    sides = pairs.select(F.col("a.tile").alias("tile"), pair.alias("pair"), F.inline(F.array(
+        F.struct(F.col("a.block").alias("block"), F.col("b.apart").alias("all")), F.struct(F.col("b.block").alias("block"), F.col("a.apart").alias("all")))))
+    return split.join(sides, ["tile", "block"]).filter(F.col("all") | F.col("apart")).select("tile", F.col("pair").alias("block"), "id", "component")
+
+
 def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that links of at least 80 % n-gram similarity connect.
 
@@ -165,26 +206,17 @@ def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared = (postings.groupBy("key").agg(F.min("id").alias("tile"), F.max("id").alias("last"))
               .filter("tile <> last").select("key", "tile"))
     tiles = materialise(postings.join(shared, "key").select("tile", "id").distinct().join(leading, "id"), "tiles")
-    blocks = materialise(tiles.groupBy("tile").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
-    tiles = tiles.join(blocks, "tile").withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
-    everywhere = F.explode(F.expr("sequence(0, blocks - 1)"))
-    first = (tiles.filter("id <> tile").select("tile", F.col("own").alias("block"), "id")
-             .union(tiles.filter("id = tile").select("tile", everywhere.alias("block"), "id")))
+    tiles = materialise(_blocks(tiles), "blocks")
+    # The smallest document of a tile is in all its blocks.
+    smallest = tiles.filter("block > 0").select("tile", "block").distinct().withColumn("id", F.col("tile"))
+    first = tiles.select("tile", "block", "id").union(smallest).distinct().withColumn("component", F.col("id"))
     links = materialise(_links(texts, first), "links")
     labels = connected_components(links)
 
-    split = tiles.filter("blocks > 1")
+    split = tiles.filter("block > 0")
     if not split.isEmpty():
-        split = (split.join(labels, F.col("id") == F.col("node"), "left")
-                 .select("tile", "id", "own", "blocks", F.coalesce("component", "id").alias("component")))
-        main = (split.groupBy("tile", "component").count()
-                .groupBy("tile").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        apart = split.join(main, "tile").filter("component <> main")
-        second = (split.select("tile", F.col("own").alias("block"), "id")
-                  .union(apart.select("tile", everywhere.alias("block"), "id")).distinct()
-                  .join(apart.select("tile").distinct(), "tile", "left_semi"))
-        labels = connected_components(links.union(_links(texts, second)))
+        split = split.join(labels, F.col("id") == F.col("node"), "left").select("tile", "block", "id", F.coalesce("component", "id").alias("component"))
+        labels = connected_components(links.union(_links(texts, _between_blocks(split))))
 
     grouped = (members.join(labels, F.col("leader") == F.col("node"), "left")
                .select("id", F.coalesce("component", "leader").alias("component_id")).distinct())
@@ -193,10 +225,16 @@ def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def one_per_component(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every component, all columns unchanged."""
-    kept = components(docs).filter("doc_id <=> component_id").select("doc_id").distinct()
-    without_id = docs.filter("doc_id is null")
-    return docs.join(kept.filter("doc_id is not null"), "doc_id", "left_semi").unionByName(without_id)
+    """Keep the document with the smallest id of every component, all columns unchanged.
+
+    A document without an id comes after those with one, and of equal ones without an id one stays.
+    """
+    beyond = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), beyond))
+    kept = components(keyed, "_key").filter("_key = component_id").select("_key").distinct()
+    keyed = keyed.join(kept, "_key", "left_semi")
+    without_id = keyed.filter("doc_id is null").dropDuplicates(["_key"])
+    return keyed.filter("doc_id is not null").unionByName(without_id).select(*docs.columns)
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:
