@@ -153,9 +153,11 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
 
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
-    block = F.floor(F.col("offset") / TASK_BYTES)
+    block = F.floor(F.col("offset") / READ_BYTES)
+    # By the bytes to read: the index itself is so small that Spark would take one task for it.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
     return (index.select("file", "offset", "length").withColumn("block", block)
-            .repartition("file", "block").sortWithinPartitions("file", "offset")
+            .repartition(tasks, "file", "block").sortWithinPartitions("file", "offset")
             .select("file", "offset", "length").mapInArrow(run, RECORD))
 
 

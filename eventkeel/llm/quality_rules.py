@@ -3,7 +3,8 @@
 Fixed rules reject what is too short or repeats itself too much.  For the rest,
 quantile sketches of a few ratios are built per language and source; a document
 is rejected where a ratio lies far outside the middle half of its own group.
-Sketches merge, so a small group borrows the sketch of its whole language.
+Sketches merge, so every group's limits lean on those of its whole language, the
+more the smaller the group is.
 """
 
 from __future__ import annotations
@@ -19,15 +20,14 @@ WINDOW = 3
 
 # Distance from the middle half of a group, in its widths, that is still accepted.
 FENCE = 4.0
-# A group with fewer documents uses its language's sketch.
-LEAST_GROUP = 200
-# Ratio: (numerator, denominator, least width of the middle half, whether low values are also rejected).
-# The least widths keep a short text with one repeated heading where hardly any text repeats anything.
+# Documents with which a group's own limits count as much as those of its language.
+HALF_OWN = 200
+# Ratio: (numerator, denominator, distance accepted even where all documents are alike, whether low values are also rejected).
 RATIOS = {
-    "word_length": ("word_chars", "n_words", 0.5, True),
-    "symbols": ("n_symbols", "n_words", 0.05, False),
-    "repeated_words": ("n_repeat_words", "n_words", 0.1, False),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.1, False),
+    "word_length": ("word_chars", "n_words", 2.0, True),
+    "symbols": ("n_symbols", "n_words", 0.1, False),
+    "repeated_words": ("n_repeat_words", "n_words", 0.35, False),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.25, False),
 }
 
 
@@ -65,12 +65,12 @@ def word_statistics(docs: DataFrame) -> DataFrame:
     return rows.select(*counts, F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def _fences(sketch: str, name: str) -> list[Column]:
+def _limits(sketch: str, name: str) -> tuple[Column, Column]:
     """Lower and upper limit of a ratio from its sketch."""
     _, _, least, low = RATIOS[name]
     first, third = (F.kll_sketch_get_quantile_double(f"{sketch}.{name}", F.lit(q)) for q in (0.25, 0.75))
-    width = FENCE * F.greatest(third - first, F.lit(least))
-    return [(first - width if low else F.lit(float("-inf"))).alias(f"least_{name}"), (third + width).alias(f"most_{name}")]
+    distance = F.greatest(FENCE * (third - first), F.lit(least))
+    return first - distance if low else F.lit(float("-inf")), third + distance
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
@@ -79,11 +79,13 @@ def thresholds(measured: DataFrame) -> DataFrame:
     groups = materialise(measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in names)), "sketches")
     languages = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(name) for name in names))
-    languages = languages.select("lang", F.struct(*names).alias("language"))
-    both = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    chosen = both.select("g.lang", "g.source", F.when(F.col("n") >= LEAST_GROUP, F.struct(*names))
-                         .otherwise(F.col("language")).alias("sketch"))
-    return chosen.select("lang", "source", *(limit for name in names for limit in _fences("sketch", name)))
+    both = groups.alias("own").join(languages.alias("language"), F.col("own.lang").eqNullSafe(F.col("language.lang")))
+    share = F.col("n") / (F.col("n") + HALF_OWN)
+    limits = []
+    for name in names:
+        for bound, own, language in zip(("least", "most"), _limits("own", name), _limits("language", name)):
+            limits.append((share * own + (1 - share) * language).alias(f"{bound}_{name}"))
+    return both.select("own.lang", "own.source", *limits)
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -99,6 +101,8 @@ def judge(docs: DataFrame) -> DataFrame:
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = materialise(word_statistics(docs).withColumn("base_failed", failed), "statistics")
     ratio = {name: F.col(part) / F.greatest(F.col(whole), F.lit(1)) for name, (part, whole, *_) in RATIOS.items()}
+    # One line may return, such as a heading: in a short text it would be a large share.
+    ratio["repeated_lines"] = F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest(F.col("n_lines"), F.lit(1))
     rows = rows.withColumns(ratio)
     limits = thresholds(rows.filter("not base_failed"))
     rows, limits = rows.alias("r"), limits.alias("t")
