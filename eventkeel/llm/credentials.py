@@ -90,7 +90,8 @@ def frequent_words(docs: DataFrame, most: int = FREQUENT_WORDS) -> list[str]:
     """The ``most`` words of at least three letters that most texts have."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z])[a-z]{3,20}+(?![a-z])"), F.lit(0)))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count().filter("count > 1")
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    # Written first: collected at once, every task would send as many words to the driver.
+    return [row.word for row in materialise(counts.orderBy(F.desc("count"), "word").limit(most), "words").collect()]
 
 
 def describe(found: DataFrame, dictionary: list[str]) -> DataFrame:

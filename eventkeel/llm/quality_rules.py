@@ -21,7 +21,7 @@ WINDOW = 3
 # Distance from the middle half of a group, in its widths, that is still accepted.
 FENCE = 4.0
 # Documents with which a group's own limits count as much as those of its language.
-HALF_OWN = 200
+HALF_OWN = 10
 # Ratio: (numerator, denominator, distance accepted even where all documents are alike, whether low values are also rejected).
 RATIOS = {
     "word_length": ("word_chars", "n_words", 2.0, True),
