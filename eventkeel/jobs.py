@@ -142,8 +142,12 @@ def user_activity_json(spark, folder, user_id=None, start="0001-01-03T00:00:00Z"
         user_activity(spark, folder, user_id, start, end, limit, offset))
 
 
-def conversion_rate(spark, folder, start="0001-01-03T00:00:00Z", end="9999-12-31T23:59:59Z"):
-    return analytics.conversion_rate(final_keys(spark, folder), start, end)
+def conversion_rate(spark, source, start="0001-01-03T00:00:00Z", end="9999-12-31T23:59:59Z"):
+    """A store that keeps exact rollups answers whole hours from these."""
+    events = final_keys(spark, source)
+    if isinstance(source, EventStore) and not (hours := source.exact_types()).isEmpty():
+        events = analytics.with_whole_hours(events, hours, start, end)
+    return analytics.conversion_rate(events, start, end)
 
 
 def realtime_stats(spark, folder, now=None):

@@ -83,6 +83,11 @@ def exact_hourly_changes(changes: DataFrame) -> DataFrame:
             .groupBy(to_hour(F.col("timestamp")).alias("hour"), "product_id", "month").agg(F.sum("sign").alias("clicks")))
 
 
+def exact_type_changes(changes: DataFrame) -> DataFrame:
+    """What the changes of :func:`winner_changes` add to the events per (hour, event_type)."""
+    return (changes.groupBy(to_hour(F.col("timestamp")).alias("hour"), "event_type", "month").agg(F.sum("sign").alias("events")))
+
+
 def exact_revenue_changes(changes: DataFrame) -> DataFrame:
     """What the changes of :func:`winner_changes` add to revenue and purchase lines per (product_id, currency)."""
     return (changes.where(F.col("event_type") == "purchase").groupBy("product_id", "currency")

@@ -195,18 +195,33 @@ def activity_json(page: DataFrame) -> DataFrame:
             .select("ordinal", body.alias("json")))
 
 
+def with_whole_hours(events: DataFrame, hours: DataFrame, start, end) -> DataFrame:
+    """Views and purchases between two bounds as rows of event_type, timestamp and events, for :func:`conversion_rate`.
+
+    Whole hours come from ``hours`` (hour, event_type, events), so that of
+    ``events`` only those in the first and the last hour are read.
+    """
+    lo, hi = bound(start), bound(end)
+    first, last = to_hour(lo), to_hour(hi)
+    inside = hours.where((F.col("hour") > first) & (F.col("hour") < last)).select("event_type", F.col("hour").alias("timestamp"), "events")
+    month = [F.year(at) * 100 + F.month(at) for at in (first, last)]
+    edges = events.where(F.col("month").isin(*month) & (to_hour(F.col("timestamp")).isin(first, last)))
+    return inside.unionByName(edges.select("event_type", "timestamp", F.lit(1).cast("long").alias("events")))
+
+
 def conversion_rate(events: DataFrame, start, end) -> DataFrame:
     """Views, purchases and purchases per view between two bounds; one row.
 
-    ``events`` may be full deduplicated rows or just distinct keys.
+    ``events`` may be full deduplicated rows, distinct keys, or counts in a column ``events``.
     conversion_rate is 0.0 when there are no views and may exceed 1.
     """
     lo, hi = bound(start), bound(end)
+    count = F.col("events") if "events" in events.columns else F.lit(1)
     counts = (events
               .where(F.col("event_type").isin("view", "purchase")
                      & F.col("timestamp").between(lo, hi) & in_months(events, start, end))
-              .agg(F.count_if(F.col("event_type") == "view").alias("views"),
-                   F.count_if(F.col("event_type") == "purchase").alias("purchases")))
+              .agg(*[F.coalesce(F.sum(F.when(F.col("event_type") == kind, count)), F.lit(0)).cast("long").alias(f"{kind}s")
+                     for kind in ("view", "purchase")]))
     return counts.select(
         "views", "purchases",
         F.when(F.col("views") == 0, F.lit(0.0))

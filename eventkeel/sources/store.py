@@ -7,6 +7,7 @@ Tables under one root folder, each partitioned by what is named::
     rollup_revenue/                     revenue per product and currency, added by each batch
     exact_hourly/    month              the same over distinct events, as changes made by each batch
     exact_revenue/
+    exact_types/     month              distinct events per hour and type, likewise
     offsets/         span               bitmaps of the offsets that a batch consumed
     batch_log/                          one row per batch, written last
     merges/                             one row per merge of small batches
@@ -45,12 +46,13 @@ TABLES = {
     "rollup_revenue": f"product_id string, currency string, revenue_cents decimal(38,0), {_BATCH}",
     "exact_hourly": f"hour timestamp, product_id string, clicks long, month int, {_BATCH}",
     "exact_revenue": f"product_id string, currency string, revenue_cents decimal(38,0), purchases long, {_BATCH}",
+    "exact_types": f"hour timestamp, event_type string, events long, month int, {_BATCH}",
     "offsets": f"topic string, partition int, bucket long, bits binary, span long, {_BATCH}",
     "batch_log": ("logged_at timestamp, consumed map<string,long>, stored map<string,long>, quarantined map<string,long>, "
                   f"skipped map<string,long>, bad_payloads long, rows_written map<string,long>, write_seconds double, {_BATCH}"),
     "merges": f"table string, month int, through map<string,long>, {_BATCH}",
 }
-PARTITIONS = {"records": ["table", "month"], "rollup_hourly": ["month"], "exact_hourly": ["month"], "offsets": ["span"]}
+PARTITIONS = {"records": ["table", "month"], "rollup_hourly": ["month"], "exact_hourly": ["month"], "exact_types": ["month"], "offsets": ["span"]}
 
 
 class EventStore:
@@ -143,6 +145,22 @@ class EventStore:
         """Revenue of distinct events per product and currency."""
         return rollups.merge_exact_revenue(self.current("exact_revenue")).where("purchases > 0").drop("purchases")
 
+    def exact_types(self) -> DataFrame:
+        """Distinct events per hour and type."""
+        return (self.current("exact_types").groupBy("hour", "event_type", "month").agg(F.sum("events").alias("events"))
+                .where("events > 0"))
+
+    def bucketed_events(self, name: str, buckets: int) -> DataFrame:
+        """Save what :meth:`events` gives as the catalog table ``name``, bucketed by event_id, and return that table.
+
+        Copies of an event lie in one bucket, so deduplication needs no shuffle, for
+        as many queries as read the table.  A bucket is read by one task: take about
+        as many as the events have times 128 MB.
+        """
+        (self.events().repartition(buckets, "event_id").sortWithinPartitions("month", "event_id")
+         .write.mode("overwrite").partitionBy("month").bucketBy(buckets, "event_id").saveAsTable(name))
+        return self.spark.table(name).select(*schemas.STORED_COLUMNS)
+
     # ------------------------------------------------------------ merges
 
     def _merge(self, table: str, merge: Callable[[DataFrame], DataFrame], month: int = 0, order: tuple[str, ...] = ()) -> None:
@@ -180,3 +198,4 @@ class EventStore:
         events = dedup.last_copies(self.events()).withColumns({"sign": F.lit(1), "revenue_cents": rollups.line_revenue()})
         self._merge("exact_hourly", lambda _: rollups.exact_hourly_changes(events), order=("hour", "product_id"))
         self._merge("exact_revenue", lambda _: rollups.exact_revenue_changes(events), order=("product_id", "currency"))
+        self._merge("exact_types", lambda _: rollups.exact_type_changes(events), order=("hour",))

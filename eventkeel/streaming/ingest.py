@@ -92,6 +92,7 @@ def update_exact_rollups(events: DataFrame, batch_id: int, store: EventStore, wr
     changes = rollups.winner_changes(earlier.select(*schemas.STORED_COLUMNS), events.select(*schemas.STORED_COLUMNS))
     store.write(rollups.exact_hourly_changes(changes), "exact_hourly", writer_id, batch_id, ("hour", "product_id"))
     store.write(rollups.exact_revenue_changes(changes), "exact_revenue", writer_id, batch_id, ("product_id", "currency"))
+    store.write(rollups.exact_type_changes(changes), "exact_types", writer_id, batch_id, ("hour",))
 
 
 def start_ingest(records: DataFrame, store: EventStore, writer_id: str, checkpoint: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventkeel import jobs
 from eventkeel.operators import dedup, rollups
+from eventkeel.plans import analytics
 from eventkeel.sources.store import EventStore
 from eventkeel.streaming import ingest, sources
 from tests.helpers import ARRIVAL, click, purchase, records, view
@@ -219,6 +220,42 @@ def test_a_lookup_skips_files_without_the_event(spark):
     assert sum(scanned) == 500
 
 
+def test_conversion_from_whole_hours_equals_counting_events(spark):
+    store = fresh_store(spark)
+    draw = random.Random(6)
+    stamps = [f"2026-0{draw.choice((6, 7))}-06T{draw.randint(0, 9):02d}:{draw.choice((0, 0, 30, 59)):02d}:{draw.choice((0, 59)):02d}Z" for _ in range(80)]
+    batch = [("events.views", view(event_id=f"{k % 60:08d}-0000-4000-8000-000000000000", timestamp=stamp), 0, k) if k % 3 else
+             ("events.purchases", purchase(event_id=f"{k % 60:08d}-0000-4000-8000-000000000000", timestamp=stamp), 0, k) for k, stamp in enumerate(stamps)]
+    for number in range(2):
+        ingest.process_batch(records(spark, batch[number::2] + batch[:5]), number, store, "w1", exact_rollups=True)
+    distinct = dedup.dedup_keys(store.events()).cache()
+    for _ in range(6):
+        start, end = sorted(draw.sample(stamps, 2))
+        assert jobs.conversion_rate(spark, store, start, end).collect() == analytics.conversion_rate(distinct, start, end).collect()
+    assert jobs.conversion_rate(spark, store, stamps[0], stamps[0]).collect() == analytics.conversion_rate(distinct, stamps[0], stamps[0]).collect()
+    assert jobs.conversion_rate(spark, store).collect() == jobs.conversion_rate(spark, fresh_copy(store)).collect()
+
+
+def fresh_copy(store):
+    """The same records in a store without exact rollups."""
+    copy = fresh_store(store.spark)
+    copy.put(store.read("records"), "records")
+    return copy
+
+
+def test_bucketed_events_are_deduplicated_without_a_shuffle(spark, tmp_path):
+    store = fresh_store(spark)
+    ingest.process_batch(batch_a(spark), 0, store, "w1")
+    ingest.process_batch(records(spark, [("events.clicks", click(), 0, 2)]), 1, store, "w1")
+    name = f"events_{tmp_path.name}".replace("-", "_")
+    try:
+        final = dedup.dedup_events(store.bucketed_events(name, 4))
+        assert "Exchange" not in final._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, final.collect())) == sorted(map(str, dedup.dedup_events(store.events()).collect()))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def test_a_backlog_arrives_in_bounded_batches(spark, data_dir, tmp_path):
     source = spark.read.parquet(f"{data_dir}/sf0.001/event_records.parquet")
     source.repartition(4).write.parquet(f"{tmp_path}/records")
