@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel import schemas, session
+from eventkeel.functions.timestamps import bound
 from eventkeel.operators import dedup, decode, rollups
 from eventkeel.operators import metrics as M
-from eventkeel.plans import (analytics, audit, backfill, behaviour, dashboards, ingest_http, reports, request_log,
-                             serving)
+from eventkeel.plans import (analytics, audit, backfill, behaviour, dashboards, ingest_http, products, reports,
+                             request_log, serving)
 from eventkeel.sources import erasure, tables
 from eventkeel.sources.store import EventStore
-from eventkeel.streaming import ingest, live_counts
+from eventkeel.streaming import ingest, live_counts, recovery
 from eventkeel.streaming import sources as stream_sources
 
 
@@ -208,6 +209,26 @@ def weekly_retention(spark, folder):
     return behaviour.weekly_retention(stored_with_copies(spark, folder))
 
 
+def bot_users(spark, source):
+    return behaviour.bot_users(dedup.dedup_keys(decoded_once(spark, source)))
+
+
+def product_funnel(spark, source):
+    """Passes over the events once per step, so they are written once."""
+    events = dedup.last_copies(stored_with_copies(spark, source)).select("event_type", "user_id", "product_id", "timestamp")
+    return products.product_funnel(session.written(events, "distinct-events"))
+
+
+def bought_together(spark, source):
+    events = final(spark, source).where("event_type = 'purchase'").select("event_type", "order_id", "product_id")
+    return products.bought_together(session.written(events, "order-lines"))
+
+
+def traffic_forecast(spark, source, start="2026-08-25T00:00:00Z"):
+    """``start`` is a full hour; the week from there on is forecast."""
+    return reports.traffic_forecast(dedup.dedup_keys(decoded_once(spark, source)), bound(start))
+
+
 def revenue_by_click_source(spark, folder):
     return behaviour.revenue_by_click_source(final(spark, folder))
 
@@ -288,6 +309,11 @@ def percentile_index(spark, folder):
     return request_log.percentile_index(log_lines(spark, folder))
 
 
+def target_breaches(spark, folder):
+    session.ensure_checkpoint_dir(spark)
+    return request_log.target_breaches(log_lines(spark, folder))
+
+
 def load_summary(spark, folder):
     return request_log.load_summary(log_lines(spark, folder))
 
@@ -361,6 +387,10 @@ def ingest_batch_log(spark, source):
     return ingested(spark, source).batch_log()
 
 
+def recover_misrouted_events(spark, source):
+    return recovery.store_misrouted(ingested(spark, source))
+
+
 def stream_rollup_hourly(spark, source):
     return rollups.merge_hourly(ingested(spark, source).hourly_partials())
 

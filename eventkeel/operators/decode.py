@@ -216,7 +216,8 @@ def routed_rows(classified: DataFrame) -> DataFrame:
     """Every record as a row of the table it belongs to, named by ``table``.
 
     Decodable events go to clicks, views or purchases; undecodable ones, with
-    text and reason, to quarantine; records of other topics to skipped.
+    their reason, to quarantine; records of other topics to skipped.  The latter
+    two keep their text.
     """
     is_event, failed = F.col("event_type").isNotNull(), F.col("decode_error").isNotNull()
     good = is_event & ~failed
@@ -225,7 +226,7 @@ def routed_rows(classified: DataFrame) -> DataFrame:
     decoded = [F.when(good, F.col(name)).alias(name) for name in schemas.STORED_COLUMNS if name not in own + ["month"]]
     return classified.select(
         *own, *decoded,
-        F.when(bad, F.col("raw")).alias("raw"), F.when(bad, F.col("decode_error")).alias("reason"),
+        F.when(~good, F.col("raw")).alias("raw"), F.when(bad, F.col("decode_error")).alias("reason"),
         F.when(good, F.concat("event_type", F.lit("s"))).when(bad, F.lit("quarantine")).otherwise(F.lit("skipped")).alias("table"),
         F.when(good, month_of(F.col("timestamp"))).otherwise(F.lit(0)).cast("int").alias("month"))
 

@@ -53,3 +53,20 @@ def revenue_by_click_source(events: DataFrame) -> DataFrame:
     return credited.groupBy(F.col("click.source").alias("source"), "currency").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum(F.col("quantity").cast(exact)).cast(exact).alias("units"),
         F.sum(line_revenue()).cast(exact).alias("revenue_cents"))
+
+
+def bot_users(events: DataFrame, times_busy: float = 5.0, per_minute: int = 30) -> DataFrame:
+    """Users whose events come from machines, with what gives them away.
+
+    They send ``times_busy`` times as many events as a busy user, one busier than
+    99 % of all, or ``per_minute`` within a minute.  ``hours_of_day`` tells in how
+    many different hours of the day they have been active on their longest day.
+    """
+    minutes = events.groupBy("user_id", F.date_trunc("minute", "timestamp").alias("minute")).agg(F.count("*").alias("events"))
+    days = minutes.groupBy("user_id", F.to_date("minute").alias("day")).agg(
+        F.sum("events").alias("events"), F.max("events").alias("busiest_minute"), F.count_distinct(F.hour("minute")).alias("hours"))
+    users = days.groupBy("user_id").agg(F.sum("events").alias("events"), F.max("busiest_minute").alias("busiest_minute"),
+                                        F.max("hours").alias("hours_of_day"))
+    busy = users.agg(F.percentile_approx("events", 0.99)).scalar()
+    return (users.withColumn("times_busy", F.col("events") / busy)
+            .where((F.col("times_busy") >= times_busy) | (F.col("busiest_minute") >= per_minute)))

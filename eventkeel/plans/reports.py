@@ -1,6 +1,6 @@
 """Reports over deduplicated events: daily, hourly and per-user views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkeel import schemas
@@ -100,3 +100,30 @@ def arrival_delay_percentiles(events: DataFrame) -> DataFrame:
     return ranks.join(extra, "event_type").select(
         "event_type", F.col("n").cast("bigint"), "p50_ms", "p90_ms", "p99_ms", "max_ms",
         "future_events", "late_hour_events")
+
+
+def traffic_forecast(events: DataFrame, start: Column, weeks: int = 4) -> DataFrame:
+    """Expected and actual events per hour and type for the week from ``start``, a full hour.
+
+    The forecast learns from the ``weeks`` before only: half of it is the mean of
+    the same hour of the week, half that of the same hour on all days, which
+    steadies rare hours.  Hours before the first event don't count.
+    """
+    counts = events.groupBy(to_hour(F.col("timestamp")).alias("hour"), "event_type").agg(F.count("*").alias("events"))
+    spark = events.sparkSession
+    week = (spark.range(168).select((start + F.make_dt_interval(hours="id")).alias("hour"))
+            .select("hour", F.explode(F.array(*map(F.lit, ("click", "view", "purchase")))).alias("event_type")))
+    before = counts.where(F.col("hour") < start)
+    age = F.floor((F.unix_seconds(start) - F.unix_seconds("hour") - 1) / 3600)  # whole hours before the start
+    known = before.agg(F.min("hour")).scalar()
+    hours = F.least(F.lit(168 * weeks), F.coalesce((F.unix_seconds(start) - F.unix_seconds(known)) / 3600, F.lit(0)))
+    past = before.withColumn("age", age).where(F.col("age") < 168 * weeks)
+    # The last hour before the start has age 0 and is the hour of week 167.
+    weekly = past.groupBy("event_type", (167 - F.col("age") % 168).alias("at")).agg(F.sum("events").alias("weekly"))
+    daily = past.groupBy("event_type", (23 - F.col("age") % 24).alias("of_day")).agg(F.sum("events").alias("daily"))
+    at = ((F.unix_seconds("hour") - F.unix_seconds(start)) / 3600).cast("long")
+    mean = lambda name, period: F.coalesce(F.col(name) / F.greatest(hours / period, F.lit(1.0)), F.lit(0.0))
+    return (week.withColumns({"at": at, "of_day": at % 24}).join(weekly, ["event_type", "at"], "left").join(daily, ["event_type", "of_day"], "left")
+            .join(counts, ["hour", "event_type"], "left")
+            .select("hour", "event_type", ((mean("weekly", 168) + mean("daily", 24)) / 2).alias("expected"),
+                    F.coalesce("events", F.lit(0)).alias("actual")))

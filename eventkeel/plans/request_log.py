@@ -1,6 +1,6 @@
 """Reports over the per-request API log (service, path template, status, seconds)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkeel.operators.percentiles import nearest_rank
@@ -99,3 +99,33 @@ SELECT service, path, any_value(n) AS n,
        max(seconds) FILTER (WHERE i = least(floor(n * 0.99), n - 1)) AS p99
 FROM r GROUP BY service, path
 """
+
+
+# Per service: the paths that its targets cover, and the greatest p99 latency in seconds still within target.
+TARGETS = {"ingestion-api": ("/api/v1/events/", 0.150), "analytics-api": ("/api/v1/analytics/", 0.100)}
+SUCCESS_PERCENT = 99
+
+
+def target_breaches(log: DataFrame) -> DataFrame:
+    """Unbroken runs of minutes in which a service missed its latency or success target.
+
+    A minute breaches if its p99 reaches the service's limit or if no more than
+    ``SUCCESS_PERCENT`` of its lines succeeded.
+    """
+    covered, limit = F.lit(False), None
+    for service, (path, seconds) in TARGETS.items():
+        own = F.col("service") == service
+        covered = covered | (own & F.col("path").startswith(path))
+        limit = F.when(own, seconds) if limit is None else limit.when(own, seconds)
+    lines = distinct_lines(log).where(covered).withColumn("minute", F.date_trunc("minute", "ts"))
+    key = ["service", "minute"]
+    failed = F.count_if(~F.coalesce(F.col("status").between(200, 299), F.lit(False)))
+    minutes = (lines.groupBy(*key).agg(F.count("*").alias("requests"), failed.alias("failed"))
+               .join(nearest_rank(lines, key, "seconds", {"p99": 0.99}).drop("n"), key, "left")
+               .where((F.col("p99") >= limit) | (100 * (F.col("requests") - F.col("failed")) <= SUCCESS_PERCENT * F.col("requests"))))
+    # Minutes that follow one another keep their distance to their number.
+    number = F.row_number().over(Window.partitionBy("service").orderBy("minute"))
+    runs = minutes.withColumn("run", F.unix_seconds("minute") / 60 - number)
+    return runs.groupBy("service", "run").agg(
+        F.min("minute").alias("started"), F.count("*").alias("minutes"), F.sum("requests").alias("requests"),
+        F.sum("failed").alias("failed"), F.max("p99").alias("worst_p99")).drop("run")

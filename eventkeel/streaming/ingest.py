@@ -61,8 +61,7 @@ def write_batch(rows: DataFrame, batch_id: int, store: EventStore, writer_id: st
     written = store.read("records").where((F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id))
     events = written.where(F.col("table").isin(*EVENT_TABLES.values()))
 
-    store.write(rollups.hourly_click_partials(events), "rollup_hourly", writer_id, batch_id, ("hour", "product_id"))
-    store.write(rollups.revenue_partials(events), "rollup_revenue", writer_id, batch_id, ("product_id", "currency"))
+    add_to_rollups(events, batch_id, store, writer_id)
     if exact_rollups:
         update_exact_rollups(events, batch_id, store, writer_id)
     if keep_offsets:
@@ -80,6 +79,12 @@ def write_batch(rows: DataFrame, batch_id: int, store: EventStore, writer_id: st
     store.write(log.withColumn("logged_at", F.current_timestamp()), "batch_log", writer_id, batch_id)
 
 
+def add_to_rollups(events: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
+    """Write what the stored ``events`` of one batch add to the additive rollups."""
+    store.write(rollups.hourly_click_partials(events), "rollup_hourly", writer_id, batch_id, ("hour", "product_id"))
+    store.write(rollups.revenue_partials(events), "rollup_revenue", writer_id, batch_id, ("product_id", "currency"))
+
+
 def update_exact_rollups(events: DataFrame, batch_id: int, store: EventStore, writer_id: str) -> None:
     """Correct the rollups over distinct events by what the stored ``events`` of one batch change.
 
