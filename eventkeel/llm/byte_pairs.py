@@ -25,7 +25,7 @@ from eventkeel.llm.tables import read
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 1_000_000  # texts whose new words are merged together
-KNOWN_CHARS = 4_000_000  # words whose ids a task remembers
+KNOWN_CHARS = 8_000_000  # words whose ids a task remembers
 
 
 class Vocabulary:
@@ -36,7 +36,9 @@ class Vocabulary:
 
         with open(path, "rb") as lines:
             self.rank = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-        self.token = {rank: token for token, rank in self.rank.items()}
+        self.token = [b""] * (1 + max(self.rank.values()))
+        for token, rank in self.rank.items():
+            self.token[rank] = token
         self.words = regex.compile(SPLIT).findall
         self.of_byte = np.array([self.rank[bytes([b])] for b in range(256)])
         self.of_two = np.array([self.rank.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
@@ -82,46 +84,53 @@ class Vocabulary:
             after[end - 1] = -1
             if end < len(data):
                 before[end] = -1
-        text, ranks = self.token, self.rank.get
+        text, ranks, positions = self.token, self.rank.get, where.get
         heap = list(where)
         heapq.heapify(heap)
         while heap:
             rank = heapq.heappop(heap)
+            whole = text[rank]
             spots = where.pop(rank)
             spots.sort()
+            earlier = False  # whether a new pair comes before this one
             for done, at in enumerate(spots, 1):
                 if pair[at] != rank:
                     continue  # a neighbour's merge has changed this pair
                 gone = after[at]
                 following, previous = after[gone], before[at]
-                token[at], after[at], token[gone], pair[gone], pair[at] = rank, following, -1, -1, -1
-                lowest = rank
+                token[at] = rank
+                after[at] = following
+                token[gone] = pair[gone] = pair[at] = -1
                 if following >= 0:
                     before[following] = at
-                    made = ranks(text[rank] + text[token[following]])
+                    made = ranks(whole + text[token[following]])
                     if made is not None:
                         pair[at] = made
-                        lowest = min(lowest, made)
-                        if made in where:
-                            where[made].append(at)
-                        else:
+                        found = positions(made)
+                        if found is None:
                             where[made] = [at]
                             heapq.heappush(heap, made)
+                        else:
+                            found.append(at)
+                        earlier = made < rank
                 if previous >= 0:
-                    made = ranks(text[token[previous]] + text[rank])
-                    pair[previous] = -1
-                    if made is not None:
+                    made = ranks(text[token[previous]] + whole)
+                    if made is None:
+                        pair[previous] = -1
+                    else:
                         pair[previous] = made
-                        lowest = min(lowest, made)
-                        if made in where:
-                            where[made].append(previous)
-                        else:
+                        found = positions(made)
+                        if found is None:
                             where[made] = [previous]
                             heapq.heappush(heap, made)
-                if lowest < rank and done < len(spots):
-                    # The new pair comes first; the other positions wait for their turn.
-                    where[rank] = spots[done:]
-                    heapq.heappush(heap, rank)
+                        else:
+                            found.append(previous)
+                        earlier = earlier or made < rank
+                if earlier:
+                    # The other positions wait for their turn.
+                    if done < len(spots):
+                        where[rank] = spots[done:]
+                        heapq.heappush(heap, rank)
                     break
         token = np.array(token)
         left = np.concatenate(([0], np.cumsum(token >= 0)[ends - 1])).tolist()

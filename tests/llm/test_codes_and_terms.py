@@ -51,7 +51,7 @@ def test_a_pair_of_lower_rank_interrupts_the_replay():
     vocabulary = byte_pairs.Vocabulary(RANKS)
     tokens = [bytes([b]) for b in range(256)] + [b"bab", b"abb", b"ab", b"ba"]
     vocabulary.rank = {token: rank for rank, token in enumerate(tokens)}
-    vocabulary.token = dict(enumerate(tokens))
+    vocabulary.token = tokens
     vocabulary.of_byte = np.arange(256)
     vocabulary.of_two = np.array([vocabulary.rank.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
     for word in ("abbab", "ababab", "abbabbab", "babab", "bbabbaab"):
