@@ -2,6 +2,9 @@
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
+from eventkeel import session
 from eventkeel.streaming import live_counts, sources
 from tests.helpers import click, records
 
@@ -31,3 +34,18 @@ def test_the_minute_under_way_is_counted_at_once(spark, tmp_path):
     assert counts == {0: 3, 1: 1, 40: 1} and kept == 2   # the event and its minute; the older ones have expired
     ahead = event(6, 55, 7, at(40) + timedelta(seconds=1))   # dated far after its arrival
     assert run(event(7, 0, 8), ahead)[0] == counts           # and one too late
+
+
+def test_many_tasks_count_a_backlog(spark, tmp_path):
+    """A task that counted for the others would hold the memory of all of them."""
+    days = [("events.clicks", click(event_id=f"{day:08d}-0000-4000-8000-000000000000", timestamp=f"2026-07-{day:02d}T13:00:10Z"), 0, day,
+             datetime(2026, 7, day, 13, 0, 20, tzinfo=timezone.utc)) for day in range(1, 31)]
+    records(spark, days).write.parquet(f"{tmp_path}/in")
+    session.configure(spark)
+    query = live_counts.start_minute_counts(sources.file_records(spark, f"{tmp_path}/in"), f"{tmp_path}/out",
+                                            f"{tmp_path}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    assert live_counts.current_counts(spark, f"{tmp_path}/out").count() == 30
+    assert spark.read.parquet(f"{tmp_path}/out").select(F.input_file_name()).distinct().count() > 1
+    # State lies on disk, where it may outgrow the memory.
+    assert all("rocksdbCommitFlushLatency" in operator.customMetrics for operator in query.lastProgress.stateOperators)
