@@ -11,7 +11,7 @@ from eventkeel.operators import rollups
 from eventkeel.plans.params import InvalidParameter
 from eventkeel.sources import erasure
 from eventkeel.sources.store import EventStore
-from eventkeel.streaming import ingest, landed
+from eventkeel.streaming import consumed, ingest, landed
 from tests.helpers import ARRIVAL, PRODUCT, USER, click, purchase, records, text, view
 
 OTHER = "b1b1b1b1-0000-4000-8000-000000000001"
@@ -93,6 +93,24 @@ def test_erasing_nobody_changes_nothing(spark, store):
         erasure.without_users(store, ["nobody"], new_folder() + "/new")
 
 
+def test_a_first_batch_and_an_erasure_move_no_records_to_join_them(spark, store, monkeypatch):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    batch = records(spark, [("events.clicks", click(), 0, 1)])
+    fresh = consumed.not_consumed(batch, EventStore(spark, new_folder() + "/new").current("offsets"))
+    assert fresh.count() == 1 and shuffles(fresh) == 0
+    put, moved = EventStore.put, {}
+
+    def watched(self, rows, table, *args, **options):
+        moved.setdefault(table, shuffles(rows) + (not options.get("gathered")))
+        put(self, rows, table, *args, **options)
+
+    monkeypatch.setattr(EventStore, "put", watched)
+    erasure.without_users(store, [USER, USER], new_folder() + "/new")
+    assert moved["records"] == 0
+
+
 def land(folder, **files):
     """Write made-up lines: kind_name=[body, ...]."""
     for name, bodies in files.items():
